@@ -89,7 +89,7 @@ def located(lat: str, lon: str) -> str:
 
 def tokens(c: str) -> str:
     """Blank-separated non-empty tokens of text, as a list."""
-    return f"list_filter(string_split_regex({c}, ' +'), t -> t <> '')"
+    return f"list_filter(string_split_regex({c}, ' +'), lambda t: t <> '')"
 
 
 def code_part(c: str) -> str:
