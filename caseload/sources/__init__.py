@@ -10,17 +10,20 @@ from caseload.sources.csv_text import (
     table_from_csv_lines,
 )
 from caseload.sources.tables import (
+    INCIDENT_SCHEMA,
     PERIOD_TABLES,
     clean_names,
     incident_reports,
     read_table,
     select_or_null,
+    stack,
     trim_values,
     write_table,
 )
 from caseload.sources.workspace import work_path
 
 __all__ = [
+    "INCIDENT_SCHEMA",
     "PERIOD_TABLES",
     "clean_names",
     "drop_header_lines",
@@ -32,6 +35,7 @@ __all__ = [
     "read_lines",
     "read_table",
     "select_or_null",
+    "stack",
     "table_from_csv_lines",
     "trim_values",
     "work_path",

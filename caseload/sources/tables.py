@@ -6,11 +6,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # The two period files of incident reports and the source label each one carries.
 PERIOD_TABLES = {"2010s": "incidents_2010s", "2020s": "incidents_2020s"}
 
+# Declared schema of a stored incident table: the report number as bigint, all else text.
+INCIDENT_COLUMNS = (
+    "dr_no", "date_rptd", "date_occ", "time_occ", "area", "area_name", "rpt_dist_no", "crm_cd", "crm_cd_desc",
+    "mocodes", "vict_age", "vict_sex", "vict_descent", "premis_desc", "weapon_used_cd", "weapon_desc", "status",
+    "status_desc", "location", "cross_street", "lat", "lon",
+)
+INCIDENT_SCHEMA = StructType(
+    [StructField(c, LongType() if c == "dr_no" else StringType(), True) for c in INCIDENT_COLUMNS]
+)
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base`` (as ``<base>/<name>.parquet``)."""
