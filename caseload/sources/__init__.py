@@ -2,6 +2,7 @@
 
 from caseload.sources.csv_text import (
     drop_header_lines,
+    find_header,
     first_line,
     parse_csv_lines,
     pick_fields,
@@ -27,6 +28,7 @@ __all__ = [
     "PERIOD_TABLES",
     "clean_names",
     "drop_header_lines",
+    "find_header",
     "first_line",
     "incident_reports",
     "parse_csv_lines",

@@ -94,6 +94,31 @@ def pick_fields(
     return parsed.select(*[F.col(f"_p{p}").alias(n) for p, n in zip(positions, names)])
 
 
+def find_header(lines: DataFrame, names: Sequence[str], sep: str = ",", column: str = "value") -> str:
+    """The header line: the first line when it holds every name in ``names``, else the line that does.
+
+    A file whose rows were reordered may not start with its header; the header is then the
+    one distinct line whose fields include all the wanted names. Only candidate lines reach
+    the driver (at most two distinct values).
+    """
+    first = first_line(lines, column)
+    if first is None:
+        raise ValueError("no header line")
+    if set(names) <= set(split_header(first, sep)):
+        return first
+    candidates = lines.where(F.col(column).contains(names[0])) if names else lines
+    for n in names[1:]:
+        candidates = candidates.where(F.col(column).contains(n))
+    found = [
+        r[0]
+        for r in candidates.select(column).distinct().limit(16).collect()
+        if set(names) <= set(split_header(r[0], sep))
+    ]
+    if len(found) != 1:
+        raise ValueError(f"no single header line holds columns {list(names)}: found {len(found)}")
+    return found[0]
+
+
 def table_from_csv_lines(
     lines: DataFrame,
     columns: dict[str, str] | None = None,
@@ -102,12 +127,11 @@ def table_from_csv_lines(
 ) -> DataFrame:
     """Turn a table of raw CSV lines into a table of text columns found by header name.
 
-    The first line is the header and every later copy of it is dropped. ``columns`` maps
-    header names to output names (all header columns, names unchanged, when omitted).
+    The header is the first line (see :func:`find_header` for files that do not start
+    with it) and every copy of it is dropped, wherever it recurs. ``columns`` maps header
+    names to output names (all header columns, names unchanged, when omitted).
     """
-    header = first_line(lines, column)
-    if header is None:
-        raise ValueError("no header line")
+    header = find_header(lines, list(columns or {}), sep, column)
     names = split_header(header, sep)
     body = drop_header_lines(lines, header, column)
     wanted = columns or {n: n for n in names}
