@@ -28,7 +28,7 @@ AA = "AGGRAVATED ASSAULT - BLUNT OBJECT"
 TS = "{} 12:00:00 AM"
 
 
-def _incident(dr_no, occ, rptd, area, area_name, desc, mocodes, age, status, lat, lon, crm_cd="230", weapon=None):
+def _incident(dr_no, rptd, occ, area, area_name, desc, mocodes, age, status, lat, lon, crm_cd="230", weapon=None):
     return {
         "dr_no": dr_no, "date_rptd": rptd, "date_occ": occ, "time_occ": "1930", "area": area,
         "area_name": area_name, "rpt_dist_no": "0101", "crm_cd": crm_cd, "crm_cd_desc": desc, "mocodes": mocodes,
