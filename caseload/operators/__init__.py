@@ -3,6 +3,7 @@
 from caseload.operators.lookup import (
     DEFAULT_MAX_BROADCAST_ROWS,
     bounded_row_count,
+    flag_tokens,
     lookup_array,
     semi_join_tokens,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "add_counts",
     "bounded_row_count",
     "collect_sorted",
+    "flag_tokens",
     "flag_totals",
     "flatten_first",
     "lookup_array",

@@ -63,3 +63,43 @@ def semi_join_tokens(
         .distinct()
     )
     return with_id.join(hits, on="_row_id", how="left_semi").drop("_row_id")
+
+
+def flag_tokens(
+    df: DataFrame,
+    tokens: Column,
+    lookup: DataFrame,
+    key: str,
+    name: str,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Add the boolean column ``name``: true when any token of the row's list is a value of ``lookup[key]``.
+
+    Every row is kept (a null list gives false). Null and empty lookup values are ignored.
+    """
+    values = lookup.select(F.col(key).alias("_code")).where(
+        F.col("_code").isNotNull() & (F.col("_code") != "")
+    ).distinct()
+    n = bounded_row_count(values, max_broadcast_rows)
+    if n == 0:
+        return df.withColumn(name, F.lit(False))
+    if n <= max_broadcast_rows:
+        codes = lookup_array(values, F.col("_code"), "_codes")
+        return (
+            df.crossJoin(F.broadcast(codes))
+            .withColumn(name, F.coalesce(F.arrays_overlap(tokens, F.col("_codes")), F.lit(False)))
+            .drop("_codes")
+        )
+    with_id = df.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
+    hits = (
+        with_id.select("_row_id", F.explode(F.array_distinct(tokens)).alias("_code"))
+        .join(values, on="_code", how="left_semi")
+        .select("_row_id")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    return (
+        with_id.join(hits, on="_row_id", how="left")
+        .withColumn(name, F.coalesce(F.col("_hit"), F.lit(False)))
+        .drop("_row_id", "_hit")
+    )

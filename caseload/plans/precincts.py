@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseload.functions import event_timestamp, event_year, is_closed, percent
-from caseload.operators import flag_totals, top_k
+from caseload.functions import event_timestamp, event_year, has_phrase, is_closed, percent, tokens
+from caseload.operators import flag_tokens, flag_totals, top_k
 from caseload.plans import reference_sql as R
+from caseload.plans.victims import AGGRAVATED_ASSAULT
 from caseload.sources import incident_reports, read_table
 
 _READ = ["dr_no", "date_occ", "date_rptd", "area_name", "status_desc", "crm_cd", "weapon_desc"]
@@ -207,6 +208,36 @@ def late_filings_by_year(spark: SparkSession, tables_dir: str, period_start_year
     )
 
 
+def precinct_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, closed reports, aggravated assaults and weapon-coded reports per (year, precinct).
+
+    The weapon flag tests each row's code tokens against the size-checked, broadcast set
+    of weapon codes; the four counts then come from one map-side-combined aggregation.
+    """
+    from caseload.plans.stations import weapon_codes
+
+    reports = incident_reports(spark, tables_dir, columns=["date_occ", "area_name", "status_desc", "crm_cd_desc", "mocodes"])
+    codes = weapon_codes(read_table(spark, tables_dir, "mo_code_lines"))
+    flagged = flag_tokens(reports, tokens("mocodes"), codes, "mo_code", "_weapon")
+    rows = flagged.select(
+        event_year("date_occ").alias("year"),
+        F.trim("area_name").alias("precinct"),
+        is_closed("status_desc").alias("_closed"),
+        F.coalesce(has_phrase("crm_cd_desc", AGGRAVATED_ASSAULT), F.lit(False)).alias("_assault"),
+        "_weapon",
+    )
+
+    def count_if(c: str):
+        return F.sum(F.when(F.col(c), 1).otherwise(0)).cast("bigint")
+
+    return rows.groupBy("year", "precinct").agg(
+        F.count(F.lit(1)).alias("reports"),
+        count_if("_closed").alias("closed_reports"),
+        count_if("_assault").alias("assault_reports"),
+        count_if("_weapon").alias("weapon_reports"),
+    )
+
+
 _ROWS = R.reports("dr_no, date_occ, date_rptd, area_name, status_desc, crm_cd, weapon_desc")
 _TOTALS = (
     f"SELECT {R.strict_year('date_occ')} AS year, trim(area_name) AS precinct, count(*) AS total_cases, "
@@ -269,3 +300,13 @@ LATE_FILINGS_BY_YEAR_SQL = (
     f"(SELECT CAST(year({R.either_ts('date_occ')}) AS INTEGER) AS year, dr_no FROM incidents_2020s) "
     "WHERE year < 2020 GROUP BY ALL"
 )
+_SUMMARY_ROWS = R.reports("date_occ, area_name, status_desc, crm_cd_desc, mocodes")
+PRECINCT_YEAR_SUMMARY_SQL = (
+    "SELECT year, precinct, count(*) AS reports, CAST(sum(closed) AS BIGINT) AS closed_reports, "
+    "CAST(sum(assault) AS BIGINT) AS assault_reports, CAST(sum(weapon) AS BIGINT) AS weapon_reports FROM "
+    f"(SELECT {R.strict_year('date_occ')} AS year, trim(area_name) AS precinct, "
+    f"CASE WHEN {R.closed('status_desc')} THEN 1 ELSE 0 END AS closed, "
+    "CASE WHEN coalesce(lower(crm_cd_desc) LIKE '%aggravated assault%', false) THEN 1 ELSE 0 END AS assault, "
+    f"CASE WHEN EXISTS (SELECT 1 FROM {R.WEAPON_CODES} w WHERE list_contains({R.tokens('r.mocodes')}, w.mo_code)) "
+    f"THEN 1 ELSE 0 END AS weapon FROM {_SUMMARY_ROWS} r) GROUP BY ALL"
+)

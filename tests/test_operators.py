@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caseload.operators import (
     add_counts,
     collect_sorted,
+    flag_tokens,
     flag_totals,
     flatten_first,
     merge_partials,
@@ -82,6 +83,15 @@ def test_semi_join_tokens_shuffle_path_equals_broadcast_path(spark, coded):
     assert normalized(small.collect()) == normalized(large.collect())
 
 
+def test_flag_tokens_keeps_every_row_on_both_paths(spark, coded):
+    lookup = spark.createDataFrame([("0416",), ("2004",)], "mo_code string")
+    small = flag_tokens(coded, tokens("mocodes"), lookup, "mo_code", "hit")
+    large = flag_tokens(coded, tokens("mocodes"), lookup, "mo_code", "hit", max_broadcast_rows=1)
+    want = {1: True, 2: True, 3: False, 4: False, 5: True, 6: False}
+    assert {r["id"]: r["hit"] for r in small.collect()} == want
+    assert {r["id"]: r["hit"] for r in large.collect()} == want
+
+
 def test_semi_join_tokens_with_empty_lookup_keeps_nothing(spark, coded):
     lookup = spark.createDataFrame([("",)], "mo_code string")
     assert semi_join_tokens(coded, tokens("mocodes"), lookup, "mo_code").count() == 0

@@ -32,6 +32,7 @@ CASES = {
     ),
     "precinct_closure_ranking": (precincts.precinct_closure_ranking, precincts.PRECINCT_CLOSURE_RANKING_SQL),
     "precinct_rank_trend": (precincts.precinct_rank_trend, precincts.PRECINCT_RANK_TREND_SQL),
+    "precinct_year_summary": (precincts.precinct_year_summary, precincts.PRECINCT_YEAR_SUMMARY_SQL),
     "closure_rate_by_crime_type": (precincts.closure_rate_by_crime_type, precincts.CLOSURE_RATE_BY_CRIME_TYPE_SQL),
     "weapon_type_counts": (precincts.weapon_type_counts, precincts.WEAPON_TYPE_COUNTS_SQL),
     "report_delay_by_precinct": (precincts.report_delay_by_precinct, precincts.REPORT_DELAY_BY_PRECINCT_SQL),
