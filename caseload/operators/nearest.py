@@ -1,23 +1,38 @@
 """Nearest-site assignment on latitude/longitude points.
 
-Sites (police stations) are a small lookup. They are checked for size, folded into one
-broadcast row, and every point takes the minimum of ``struct(distance, key)`` over that
-array, so the nearest site and the tie-break (smallest key) come from one ``array_min``.
-Points are never shuffled or paired into rows: each point produces exactly one row.
-Above the broadcast bound the sites are split by hash into chunks that each fit, and
-the per-chunk minima are combined with ``least``; the answer is the same.
+Sites (police stations) are a small lookup, checked for size before use. Every point
+takes the minimum of ``struct(distance, key)`` over all sites, so the nearest site and
+the tie-break (smallest key) come from one comparison. Points are never shuffled or
+paired into rows: each point produces exactly one row, in the task that read it.
+
+* Up to ``max_inline_sites`` sites (a few dozen stations) travel with the task as
+  constants of an Arrow-batched pandas function that computes a points-by-sites
+  distance matrix per batch with numpy and takes each row's minimum.
+* Above that, sites are folded into one broadcast row and each point takes the
+  ``array_min`` over the array, JVM-side (higher-order functions run interpreted, so
+  this is the slower path, meant for lookups too large to ship as constants).
+* Above the broadcast bound the sites are split by hash into chunks that each fit, and
+  the per-chunk minima are combined with ``least``; the answer is the same.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from caseload.functions.geo import haversine_km
+from caseload.functions.geo import EARTH_RADIUS_KM, haversine_km
 from caseload.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, lookup_array
 
+# Most sites shipped as constants of the vectorised nearest-site function; a batch then
+# holds a 10,000-by-64 distance matrix (5 MB). Larger site sets go through a broadcast array.
+DEFAULT_MAX_INLINE_SITES = 64
+
 
 def _located_sites(sites: DataFrame, lat: str, lon: str, key: str) -> DataFrame:
     return sites.select(
@@ -36,6 +51,41 @@ def _best_in(array_col: str, lat: Column, lon: Column) -> Column:
     )
 
 
+def _nearest_of_few(site_rows) -> Callable[[Column, Column], Column]:
+    """A vectorised ``(lat, lon) -> struct<k, d>`` over a few sites held in the closure.
+
+    Whole-stage code generation of one distance expression per site grows past the size
+    the JVM compiles once there are more than a handful of sites, and the higher-order
+    array form runs interpreted; an Arrow-batched pandas function computes the same
+    haversine formula as a points-by-sites matrix per batch instead. Sites are sorted by
+    key and ``argmin`` returns the first minimum, so equal distances go to the smaller
+    key. A point lacking a coordinate gets a null distance.
+    """
+    ordered = sorted(site_rows, key=lambda r: (r["key"] is None, r["key"]))
+    keys = np.array([r["key"] for r in ordered], dtype=object)
+    s_lat = np.radians(np.array([r["lat"] for r in ordered], dtype="float64"))
+    s_lon = np.radians(np.array([r["lon"] for r in ordered], dtype="float64"))
+    s_cos = np.cos(s_lat)
+
+    @pandas_udf("struct<k: string, d: double>")
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        p_lat = np.radians(lat.to_numpy(dtype="float64", na_value=np.nan))[:, None]
+        p_lon = np.radians(lon.to_numpy(dtype="float64", na_value=np.nan))[:, None]
+        a = np.sin((s_lat - p_lat) / 2) ** 2 + np.cos(p_lat) * s_cos * np.sin((s_lon - p_lon) / 2) ** 2
+        d = 2.0 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(a), 1.0))
+        missing = np.isnan(p_lat[:, 0]) | np.isnan(p_lon[:, 0])
+        best = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
+        dist = d[np.arange(len(best)), best]
+        return pd.DataFrame(
+            {
+                "k": np.where(missing, None, keys[best]),
+                "d": pd.Series(np.where(missing, np.nan, dist)).where(~missing, None),
+            }
+        )
+
+    return nearest
+
+
 def nearest_site(
     points: DataFrame,
     sites: DataFrame,
@@ -47,6 +97,7 @@ def nearest_site(
     key_name: str | None = None,
     distance_name: str = "distance_km",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_inline_sites: int = DEFAULT_MAX_INLINE_SITES,
 ) -> DataFrame:
     """Attach to each point its nearest site (haversine km) and the distance, with no radius limit.
 
@@ -62,6 +113,12 @@ def nearest_site(
             *points.columns, F.lit(None).cast("string").alias(key_name), F.lit(None).cast("double").alias(distance_name)
         )
     lat, lon = F.col(point_lat), F.col(point_lon)
+    if n <= max_inline_sites:
+        best = _nearest_of_few(located.collect())(lat, lon)
+        out = points.withColumn("_best", best)
+        return out.where(F.col("_best.d").isNotNull()).select(
+            *points.columns, F.col("_best.k").alias(key_name), F.col("_best.d").alias(distance_name)
+        )
     if n <= max_broadcast_rows:
         arrays = [lookup_array(located, F.struct("lat", "lon", "key"), "_sites0")]
     else:

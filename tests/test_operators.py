@@ -43,8 +43,10 @@ def sites(spark):
 
 
 def test_nearest_site_chunked_equals_single_broadcast(points, sites):
-    one = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name")
-    chunked = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_broadcast_rows=4)
+    one = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0)
+    chunked = nearest_site(
+        points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0, max_broadcast_rows=4
+    )
     assert normalized(one.collect()) == normalized(chunked.collect())
     assert one.count() == points.count()
     got = {r["id"]: r["name"] for r in one.where("id >= 1000").collect()}
@@ -56,10 +58,26 @@ def test_nearest_site_with_no_usable_site_is_empty(spark, points):
     assert nearest_site(points, empty, "lat", "lon", "s_lat", "s_lon", "name").count() == 0
 
 
-def test_nearest_site_plan_does_not_shuffle_points(points, sites):
-    plan = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
-    assert "Exchange hashpartitioning" not in plan.replace("BroadcastExchange", "")
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nearest_site_plans_never_shuffle_points(points, sites):
+    few = _plan(nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name"))
+    assert "ArrowEvalPython" in few and "Exchange" not in few
+    many = _plan(nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0))
+    assert "BroadcastExchange" in many
+    assert "Exchange hashpartitioning" not in many and "Exchange RoundRobin" not in many
+
+
+def test_nearest_site_paths_agree(points, sites):
+    few = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name")
+    many = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0)
+    a = {r["id"]: (r["name"], r["distance_km"]) for r in few.collect()}
+    b = {r["id"]: (r["name"], r["distance_km"]) for r in many.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-9)
 
 
 def test_site_pairs_counts_every_ordered_pair(sites):
