@@ -48,8 +48,7 @@ def tokens(c: Column | str) -> Column:
 
     Null text gives a null array, which ``explode`` turns into no rows.
     """
-    parts = F.split(as_col(c), " +")
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.array_remove(F.split(as_col(c), " +"), "")
 
 
 def normalize_blanks(c: Column | str) -> Column:

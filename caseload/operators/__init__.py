@@ -2,10 +2,12 @@
 
 from caseload.operators.lookup import (
     DEFAULT_MAX_BROADCAST_ROWS,
+    DEFAULT_MAX_INLINE_VALUES,
     bounded_row_count,
     flag_tokens,
     lookup_array,
     semi_join_tokens,
+    small_values,
 )
 from caseload.operators.nearest import nearest_site, site_pairs
 from caseload.operators.relational import (
@@ -21,6 +23,7 @@ from caseload.operators.relational import (
 
 __all__ = [
     "DEFAULT_MAX_BROADCAST_ROWS",
+    "DEFAULT_MAX_INLINE_VALUES",
     "add_counts",
     "bounded_row_count",
     "collect_sorted",
@@ -33,6 +36,7 @@ __all__ = [
     "rank_with_ties_bounded",
     "semi_join_tokens",
     "site_pairs",
+    "small_values",
     "stack",
     "top_k",
 ]

@@ -1,9 +1,15 @@
-"""Lookups against small tables, broadcast only after their size is checked.
+"""Lookups against small tables, used only after their size is checked.
 
-A lookup of at most ``max_rows`` rows is folded into a one-row DataFrame holding an
-array, and that single row is broadcast to every task. The large side is then filtered
-or enriched where it lies: no shuffle, no join keys, and a hot key cannot create a hot
-task. Above the bound each operator switches to a shuffle-based plan.
+Three sizes, three plans, all giving the same answer:
+
+* up to ``max_inline_values`` distinct values (a code list) are fetched once, bounded,
+  and written into the plan as a constant array: the large side is filtered where it
+  lies, in generated code, with no join at all;
+* up to ``max_broadcast_rows`` values are folded into one row holding an array and that
+  row is broadcast to every task;
+* above that the operators switch to a shuffle join on distinct tokens.
+
+No plan shuffles the large side by a lookup key, so a hot key cannot create a hot task.
 """
 
 from __future__ import annotations
@@ -12,9 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup folded into one broadcast row. An array of this many short strings or
-# small structs stays well below Spark's default 8 GB broadcast limit and the 10 MB
-# auto-broadcast default is the usual size at which it is a few MB.
+# small structs is a few MB, well below Spark's broadcast limits.
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
+# Largest lookup written into the plan as a constant array (fetched to the driver once).
+DEFAULT_MAX_INLINE_VALUES = 10_000
+
+
+def small_values(df: DataFrame, column: str, limit: int) -> list | None:
+    """The values of ``column`` when ``df`` has at most ``limit`` rows, else None.
+
+    At most ``limit + 1`` rows reach the driver, so the fetch is bounded whatever the
+    table's size.
+    """
+    rows = df.select(column).limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
 
 
 def bounded_row_count(df: DataFrame, limit: int) -> int:
@@ -28,25 +45,41 @@ def lookup_array(values: DataFrame, column: Column, name: str, distinct: bool =
     return values.agg(F.coalesce(agg, F.array()).alias(name))
 
 
+def _lookup_values(lookup: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null, non-empty values of ``lookup[key]`` as ``_code``."""
+    return (
+        lookup.select(F.col(key).alias("_code"))
+        .where(F.col("_code").isNotNull() & (F.col("_code") != ""))
+        .distinct()
+    )
+
+
+def _overlaps_constant(tokens: Column, values: list) -> Column:
+    """True when the token list shares a value with the constant ``values``; never null."""
+    if not values:
+        return F.lit(False)
+    constant = F.array(*[F.lit(v) for v in sorted(values)])
+    return F.coalesce(F.arrays_overlap(tokens, constant), F.lit(False))
+
+
 def semi_join_tokens(
     df: DataFrame,
     tokens: Column,
     lookup: DataFrame,
     key: str,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_inline_values: int = DEFAULT_MAX_INLINE_VALUES,
 ) -> DataFrame:
     """Keep each row of ``df``, once, when any token of its list is a value of ``lookup[key]``.
 
     Null and empty lookup values are ignored; an empty lookup keeps no rows. Rows with a
     null list are dropped.
     """
-    values = lookup.select(F.col(key).alias("_code")).where(
-        F.col("_code").isNotNull() & (F.col("_code") != "")
-    ).distinct()
-    n = bounded_row_count(values, max_broadcast_rows)
-    if n == 0:
-        return df.where(F.lit(False))
-    if n <= max_broadcast_rows:
+    values = _lookup_values(lookup, key)
+    inline = small_values(values, "_code", max_inline_values)
+    if inline is not None:
+        return df.where(_overlaps_constant(tokens, inline))
+    if bounded_row_count(values, max_broadcast_rows) <= max_broadcast_rows:
         codes = lookup_array(values, F.col("_code"), "_codes")
         return (
             df.crossJoin(F.broadcast(codes))
@@ -72,18 +105,17 @@ def flag_tokens(
     key: str,
     name: str,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_inline_values: int = DEFAULT_MAX_INLINE_VALUES,
 ) -> DataFrame:
     """Add the boolean column ``name``: true when any token of the row's list is a value of ``lookup[key]``.
 
     Every row is kept (a null list gives false). Null and empty lookup values are ignored.
     """
-    values = lookup.select(F.col(key).alias("_code")).where(
-        F.col("_code").isNotNull() & (F.col("_code") != "")
-    ).distinct()
-    n = bounded_row_count(values, max_broadcast_rows)
-    if n == 0:
-        return df.withColumn(name, F.lit(False))
-    if n <= max_broadcast_rows:
+    values = _lookup_values(lookup, key)
+    inline = small_values(values, "_code", max_inline_values)
+    if inline is not None:
+        return df.withColumn(name, _overlaps_constant(tokens, inline))
+    if bounded_row_count(values, max_broadcast_rows) <= max_broadcast_rows:
         codes = lookup_array(values, F.col("_code"), "_codes")
         return (
             df.crossJoin(F.broadcast(codes))

@@ -101,24 +101,28 @@ def nearest_site(
 ) -> DataFrame:
     """Attach to each point its nearest site (haversine km) and the distance, with no radius limit.
 
-    Points must have non-null coordinates (filter with ``is_located``). Sites lacking a
-    coordinate are ignored. Equal distances go to the smallest site key. With no usable
-    site the result is empty. Coordinates are degrees.
+    Points should have non-null coordinates (filter with ``is_located``); a point
+    lacking one gets a null key and distance. Sites lacking a coordinate are ignored.
+    Equal distances go to the smallest site key. With no usable site the result is
+    empty. Coordinates are degrees.
     """
     key_name = key_name or site_key
     located = _located_sites(sites, site_lat, site_lon, site_key)
-    n = located.limit(max_broadcast_rows + 1).count()
+    lat, lon = F.col(point_lat), F.col(point_lon)
+    few = located.limit(max_inline_sites + 1).collect() if max_inline_sites > 0 else None
+    if few is not None and 0 < len(few) <= max_inline_sites:
+        # No filter on the result: a filter on the function's output would be pushed
+        # below joins and filters on the points and evaluate the function on rows that
+        # they drop.
+        best = _nearest_of_few(few)(lat, lon)
+        return points.withColumn("_best", best).select(
+            *points.columns, F.col("_best.k").alias(key_name), F.col("_best.d").alias(distance_name)
+        )
+    n = len(few) if few is not None and len(few) == 0 else located.limit(max_broadcast_rows + 1).count()
     if n == 0:
         return points.where(F.lit(False)).select(
             *points.columns, F.lit(None).cast("string").alias(key_name), F.lit(None).cast("double").alias(distance_name)
         )
-    lat, lon = F.col(point_lat), F.col(point_lon)
-    if n <= max_inline_sites:
-        best = _nearest_of_few(located.collect())(lat, lon)
-        out = points.withColumn("_best", best)
-        return out.where(F.col("_best.d").isNotNull()).select(
-            *points.columns, F.col("_best.k").alias(key_name), F.col("_best.d").alias(distance_name)
-        )
     if n <= max_broadcast_rows:
         arrays = [lookup_array(located, F.struct("lat", "lon", "key"), "_sites0")]
     else:

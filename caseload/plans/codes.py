@@ -1,9 +1,9 @@
 """Modus-operandi code reports: code tokens per report, their frequency and coverage.
 
-Tokens are the blank-separated codes of ``mocodes``. Counting happens per distinct token
-inside each row first (an array expression), so one exploded row per distinct code of a
-report carries both its citation count and a one-report mark; the shuffle then carries
-map-side partial sums only.
+Tokens are the blank-separated codes of ``mocodes``. Each token becomes one exploded row
+that also marks whether it is the code's first occurrence in its list, so one
+aggregation gives both citations and citing reports; the shuffle carries map-side
+partial sums only, whatever share of all rows one code or precinct holds.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ _READ = ["dr_no", "area_name", "mocodes"]
 
 
 def code_mentions(reports: DataFrame, *keys) -> DataFrame:
-    """One row per (row, distinct code) with ``n``, the code's occurrences in that row's list."""
+    """One row per code token of each row, with ``first``: 1 on a code's first occurrence in its list.
+
+    Summing rows gives citations; summing ``first`` gives the rows citing the code at
+    least once. Plain explode and array lookups, so the stage stays in generated code.
+    """
     t = tokens("mocodes")
-    per_code = F.transform(
-        F.array_distinct(t), lambda x: F.struct(x.alias("mo_code"), F.size(F.filter(t, lambda y: y == x)).alias("n"))
-    )
-    return reports.select(*keys, F.explode(per_code).alias("_m")).select(*keys, "_m.mo_code", "_m.n")
+    exploded = reports.select(*keys, t.alias("_t"), F.posexplode(t).alias("_pos", "mo_code"))
+    first = (F.array_position("_t", F.col("mo_code")) == F.col("_pos") + 1).cast("int")
+    return exploded.select(*keys, "mo_code", first.alias("first"))
 
 
 def defined_codes(code_lines: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def mo_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citations and citing reports per code token, and whether the code list defines it."""
     reports = incident_reports(spark, tables_dir, columns=_READ)
     freq = code_mentions(reports).groupBy("mo_code").agg(
-        F.sum("n").cast("bigint").alias("citations"), F.count(F.lit(1)).alias("reports")
+        F.count(F.lit(1)).alias("citations"), F.sum("first").cast("bigint").alias("reports")
     )
     known = defined_codes(read_table(spark, tables_dir, "mo_code_lines")).withColumn("known", F.lit(True))
     return (
@@ -59,7 +62,7 @@ def mo_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_mo_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code tokens cited in reports that the code list does not define, with their citations."""
     reports = incident_reports(spark, tables_dir, columns=_READ)
-    freq = code_mentions(reports).groupBy("mo_code").agg(F.sum("n").cast("bigint").alias("citations"))
+    freq = code_mentions(reports).groupBy("mo_code").agg(F.count(F.lit(1)).alias("citations"))
     return freq.join(defined_codes(read_table(spark, tables_dir, "mo_code_lines")), on="mo_code", how="left_anti")
 
 
@@ -67,7 +70,7 @@ def top_mo_codes_per_precinct(spark: SparkSession, tables_dir: str, k: int = 3)
     """The k most cited codes in each trimmed precinct, ties kept."""
     reports = incident_reports(spark, tables_dir, columns=_READ).withColumn("precinct", F.trim("area_name"))
     counts = code_mentions(reports, "precinct").groupBy("precinct", "mo_code").agg(
-        F.sum("n").cast("bigint").alias("citations")
+        F.count(F.lit(1)).alias("citations")
     )
     return top_k(counts, ["precinct"], [F.col("citations").desc()], k, ties=True).select(
         "precinct", "mo_code", "citations", F.col("rank").cast("int")
@@ -79,7 +82,7 @@ def approx_distinct_mo_codes_by_precinct(spark: SparkSession, tables_dir: str, r
     reports = incident_reports(spark, tables_dir, columns=_READ).withColumn("precinct", F.trim("area_name"))
     mentions = code_mentions(reports, "precinct")
     return mentions.groupBy("precinct").agg(
-        F.sum("n").cast("bigint").alias("citations"),
+        F.count(F.lit(1)).alias("citations"),
         F.approx_count_distinct("mo_code", rsd).cast("bigint").alias("distinct_codes"),
     )
 

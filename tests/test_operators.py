@@ -93,21 +93,29 @@ def coded(spark):
     return spark.createDataFrame(rows, "id long, mocodes string")
 
 
-def test_semi_join_tokens_shuffle_path_equals_broadcast_path(spark, coded):
+# Lookup sizes that select each plan: constant array, broadcast row, shuffle join.
+LOOKUP_PATHS = [{}, {"max_inline_values": 0}, {"max_inline_values": 0, "max_broadcast_rows": 1}]
+
+
+@pytest.mark.parametrize("limits", LOOKUP_PATHS)
+def test_semi_join_tokens_every_path(spark, coded, limits):
     lookup = spark.createDataFrame([("0416",), ("2004",), ("",), (None,)], "mo_code string")
-    small = semi_join_tokens(coded, tokens("mocodes"), lookup, "mo_code")
-    large = semi_join_tokens(coded, tokens("mocodes"), lookup, "mo_code", max_broadcast_rows=1)
-    assert sorted(r["id"] for r in small.collect()) == [1, 2, 5]
-    assert normalized(small.collect()) == normalized(large.collect())
+    kept = semi_join_tokens(coded, tokens("mocodes"), lookup, "mo_code", **limits)
+    assert sorted(r["id"] for r in kept.collect()) == [1, 2, 5]
 
 
-def test_flag_tokens_keeps_every_row_on_both_paths(spark, coded):
+@pytest.mark.parametrize("limits", LOOKUP_PATHS)
+def test_flag_tokens_keeps_every_row_on_every_path(spark, coded, limits):
     lookup = spark.createDataFrame([("0416",), ("2004",)], "mo_code string")
-    small = flag_tokens(coded, tokens("mocodes"), lookup, "mo_code", "hit")
-    large = flag_tokens(coded, tokens("mocodes"), lookup, "mo_code", "hit", max_broadcast_rows=1)
+    flagged = flag_tokens(coded, tokens("mocodes"), lookup, "mo_code", "hit", **limits)
     want = {1: True, 2: True, 3: False, 4: False, 5: True, 6: False}
-    assert {r["id"]: r["hit"] for r in small.collect()} == want
-    assert {r["id"]: r["hit"] for r in large.collect()} == want
+    assert {r["id"]: r["hit"] for r in flagged.collect()} == want
+
+
+def test_small_lookup_becomes_a_constant_filter(spark, coded):
+    lookup = spark.createDataFrame([("0416",)], "mo_code string")
+    plan = _plan(semi_join_tokens(coded, tokens("mocodes"), lookup, "mo_code"))
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_semi_join_tokens_with_empty_lookup_keeps_nothing(spark, coded):
