@@ -10,12 +10,14 @@ from caseload.functions.labels import (
     percent,
 )
 from caseload.functions.parse import (
+    cast_columns,
     event_timestamp,
     event_year,
     money,
     number,
     whole_number,
 )
+from caseload.functions.udf import map_column
 from caseload.functions.text import (
     code_part,
     description_part,
@@ -31,6 +33,7 @@ __all__ = [
     "AGE_GROUP_LABELS",
     "OPEN_STATUSES",
     "age_group",
+    "cast_columns",
     "code_part",
     "description_part",
     "event_timestamp",
@@ -40,6 +43,7 @@ __all__ = [
     "haversine_km",
     "is_closed",
     "is_located",
+    "map_column",
     "money",
     "normalize_blanks",
     "number",

@@ -6,7 +6,9 @@ of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions._util import as_col
@@ -66,3 +68,22 @@ def event_year(c: Column | str, lenient: bool = False) -> Column:
     ``lenient`` falls back to the first blank-separated token read as month/day/year.
     """
     return F.year(event_timestamp(c, lenient=lenient, first_token=True))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast text columns to the given types in one projection; text that does not parse is null.
+
+    Integer types accept only optionally signed whole numbers (``24.5`` is null rather
+    than truncated); other types use Spark's ``try_cast``. Outer blanks are ignored.
+    Columns not named in ``types`` are kept as they are.
+    """
+    integer = {"int", "integer", "bigint", "long", "smallint", "tinyint"}
+
+    def cast(name: str, type_: str) -> Column:
+        if type_.lower() in integer:
+            return whole_number(name, type_)
+        return F.trim(F.col(f"`{name}`")).try_cast(type_)
+
+    return df.select(
+        *[cast(c, types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns]
+    )

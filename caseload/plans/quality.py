@@ -33,7 +33,12 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
 
 def defect_counts(table: DataFrame, source: str) -> DataFrame:
-    """``source, check, rows`` for each defect check of one period table (0 when none fail)."""
+    """``source, check, rows`` for each defect check of one period table (0 when none fail).
+
+    Identical rows are grouped first (one shuffle of whole rows, combined map-side), then
+    every check is counted on the groups weighted by their copies, so the table is read
+    once for all eight checks.
+    """
     status = F.trim("status_desc")
     flags = {
         "date_occ_unparsed": event_timestamp("date_occ").isNull(),
@@ -44,11 +49,12 @@ def defect_counts(table: DataFrame, source: str) -> DataFrame:
         "mocodes_null": F.col("mocodes").isNull(),
         "unlocated": ~F.coalesce(is_located(number("lat"), number("lon")), F.lit(False)),
     }
-    sums = table.agg(
-        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
+    groups = repeated_rows(table)
+    sums = groups.agg(
+        *[F.sum(F.when(cond, F.col("copies")).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()],
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"),
     )
-    extra = repeated_rows(table).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"))
-    wide = sums.crossJoin(extra).select(
+    wide = sums.select(
         F.lit(source).alias("source"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS]
     )
     return wide.unpivot("source", list(QUALITY_CHECKS), "check", "rows")

@@ -35,9 +35,14 @@ WEAPON_WORDS = ("gun", "weapon")
 _READ = ["dr_no", "date_occ", "area_name", "mocodes", "lat", "lon"]
 
 
+def split_code_text(code_lines: DataFrame, column: str = "value") -> DataFrame:
+    """Split raw code-list lines at the first space into ``mo_code`` and ``description``, both trimmed."""
+    return code_lines.select(code_part(column).alias("mo_code"), description_part(column).alias("description"))
+
+
 def code_table(code_lines: DataFrame) -> DataFrame:
     """Split raw code-list lines at the first space into ``mo_code`` and ``description``."""
-    return code_lines.select(code_part("value").alias("mo_code"), description_part("value").alias("description"))
+    return split_code_text(code_lines)
 
 
 def weapon_codes(code_lines: DataFrame, words: Sequence[str] = WEAPON_WORDS) -> DataFrame:

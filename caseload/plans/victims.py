@@ -11,12 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from caseload.functions import age_group, event_year, has_phrase, whole_number
+from caseload.functions import age_group, event_year, has_phrase, map_column, whole_number
 from caseload.plans import reference_sql as R
 from caseload.sources import incident_reports
 
@@ -76,13 +74,8 @@ def classify_age(text: str | None) -> str:
 
 
 def classifier_column(classify: Callable[[str | None], str]) -> Callable[[Column], Column]:
-    """Wrap a Python ``text -> label`` function as an Arrow-batched pandas UDF."""
-
-    @pandas_udf("string")
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: classify(None if v is None or v is pd.NA else v))
-
-    return apply
+    """Wrap a Python ``text -> label`` function as an Arrow-batched column function; errors give Unknown."""
+    return lambda c: map_column(c, classify, "string", fallback="Unknown")
 
 
 def age_group_counts_with(

@@ -135,3 +135,20 @@ def test_percent_guards_an_empty_total(spark):
 
 def test_normalize_blanks_keeps_non_ascii(spark):
     assert one(spark, C.normalize_blanks("v"), "  AGGRAVATED  ASSAULT – X ") == "aggravated assault – x"
+
+
+def test_map_column_applies_a_python_function_with_fallback(spark):
+    df = spark.createDataFrame([("3",), (None,), ("x",)], "v string")
+
+    def double(v):
+        return None if v is None else str(int(v) * 2)
+
+    got = [r[0] for r in df.select(C.map_column("v", double, "string", fallback="bad")).collect()]
+    assert got == ["6", None, "bad"]
+
+
+def test_cast_columns_reads_text_null_safely(spark):
+    df = spark.createDataFrame([(" 12 ", "24.5", "1.5", "keep")], "a string, b string, c string, d string")
+    got = C.cast_columns(df, {"a": "int", "b": "int", "c": "double"})
+    assert got.dtypes == [("a", "int"), ("b", "int"), ("c", "double"), ("d", "string")]
+    assert tuple(got.first()) == (12, None, 1.5, "keep")
