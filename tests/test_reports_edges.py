@@ -11,7 +11,7 @@ import pytest
 from helpers import STATIONS, normalized, write_tables
 from pyspark.sql import functions as F
 
-from caseload.plans import codes, income, ingest, precincts, quality, stations, victims
+from caseload.plans import codes, income, ingest, precincts, quality, stations, trends, victims
 from caseload.sources import read_table
 
 
@@ -286,3 +286,17 @@ def test_run_all_reports_writes_whole_results(spark, built, tmp_path):
         "income_per_person": income.income_per_person(spark, built).count(),
         "weapon_crimes_by_station": stations.weapon_crimes_by_station(spark, built).count(),
     }
+
+
+def test_monthly_counts_and_profiles_cover_every_row(spark, built):
+    monthly = rows(trends.monthly_report_counts(spark, built))
+    assert sum(r[3] for r in monthly) == 21
+    assert (2015, 1, "Central", 3, 3) in monthly  # three copies of report 1001
+    profile = rows(trends.victim_profile_by_offence(spark, built))
+    assert sum(r[3] for r in profile) == 21
+
+
+def test_repeat_locations_normalise_addresses(spark, built):
+    got = rows(trends.repeat_locations(spark, built))
+    assert {r[1] for r in got} == {"100 MAIN ST"}
+    assert all(r[3] == 1 for r in got)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from helpers import duck_views, normalized, write_tables
 
-from caseload.plans import codes, income, ingest, precincts, quality, stations, victims
+from caseload.plans import codes, income, ingest, precincts, quality, stations, trends, victims
 from caseload.streaming import incidents as streams
 
 CASES = {
@@ -77,6 +77,9 @@ CASES = {
         stations.WEAPON_CRIMES_BY_STATION_SQL,
     ),
     "incremental_incident_ingest": (streams.incremental_incident_ingest, streams.INCREMENTAL_INCIDENT_INGEST_SQL),
+    "monthly_report_counts": (trends.monthly_report_counts, trends.MONTHLY_REPORT_COUNTS_SQL),
+    "victim_profile_by_offence": (trends.victim_profile_by_offence, trends.VICTIM_PROFILE_BY_OFFENCE_SQL),
+    "repeat_locations": (trends.repeat_locations, trends.REPEAT_LOCATIONS_SQL),
 }
 
 
