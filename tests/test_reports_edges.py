@@ -300,3 +300,12 @@ def test_repeat_locations_normalise_addresses(spark, built):
     got = rows(trends.repeat_locations(spark, built))
     assert {r[1] for r in got} == {"100 MAIN ST"}
     assert all(r[3] == 1 for r in got)
+
+
+def test_command_line_writes_whole_reports(spark, built, tmp_path, capsys):
+    from caseload.__main__ import main
+
+    assert main(["--tables", built, "--out", str(tmp_path), "top_precincts", "repeat_locations"]) == 0
+    written = spark.read.parquet(str(tmp_path / "top_precincts.parquet"))
+    assert written.count() == precincts.top_precincts(spark, built).count()
+    assert "repeat_locations" in capsys.readouterr().out
