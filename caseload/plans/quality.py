@@ -35,9 +35,9 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 def defect_counts(table: DataFrame, source: str) -> DataFrame:
     """``source, check, rows`` for each defect check of one period table (0 when none fail).
 
-    Identical rows are grouped first (one shuffle of whole rows, combined map-side), then
-    every check is counted on the groups weighted by their copies, so the table is read
-    once for all eight checks.
+    The seven value checks are summed in the scan stage, where every input split is its
+    own task; the repeat check groups identical rows (one shuffle of whole rows,
+    combined map-side). Both give one row, joined without a shuffle.
     """
     status = F.trim("status_desc")
     flags = {
@@ -49,12 +49,11 @@ def defect_counts(table: DataFrame, source: str) -> DataFrame:
         "mocodes_null": F.col("mocodes").isNull(),
         "unlocated": ~F.coalesce(is_located(number("lat"), number("lon")), F.lit(False)),
     }
-    groups = repeated_rows(table)
-    sums = groups.agg(
-        *[F.sum(F.when(cond, F.col("copies")).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()],
-        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"),
+    sums = table.agg(
+        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
     )
-    wide = sums.select(
+    extra = repeated_rows(table).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"))
+    wide = sums.crossJoin(extra).select(
         F.lit(source).alias("source"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS]
     )
     return wide.unpivot("source", list(QUALITY_CHECKS), "check", "rows")
@@ -69,18 +68,21 @@ def revised_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report numbers present in both period tables, with row counts and which fields changed.
 
     A field changed when the set of its trimmed values (null included) differs between
-    the two tables: some value appears on one side only.
+    the two tables: some value appears on one side only. Only the report numbers of
+    both tables are examined in detail: the distinct numbers of each table are joined
+    first (a shuffle of one bigint column, deduplicated map-side), and only the rows of
+    shared numbers, usually a small share, go on to the per-value comparison.
     """
     fields = ["status_desc", "area_name", "date_occ"]
-    parts = []
-    for side, table in enumerate(PERIOD_TABLES.values()):
-        t = read_table(spark, tables_dir, table).select("dr_no", *fields)
-        parts.append(t.withColumn("side", F.lit(side)))
-    rows = stack(parts)
+    tables = [read_table(spark, tables_dir, t).select("dr_no", *fields) for t in PERIOD_TABLES.values()]
+    shared = tables[0].select("dr_no").distinct().join(tables[1].select("dr_no").distinct(), on="dr_no")
+    rows = stack(
+        [t.join(shared, on="dr_no", how="left_semi").withColumn("side", F.lit(side)) for side, t in enumerate(tables)]
+    )
     counts = rows.groupBy("dr_no").agg(
         F.sum(F.when(F.col("side") == 0, 1).otherwise(0)).cast("bigint").alias("early_rows"),
         F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).cast("bigint").alias("late_rows"),
-    ).where((F.col("early_rows") > 0) & (F.col("late_rows") > 0))
+    )
     values = rows.select(
         "dr_no",
         "side",
