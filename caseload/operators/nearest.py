@@ -143,22 +143,28 @@ def nearest_site(
     )
 
 
+# Most sites whose every ordered pair is produced: 25 million pairs at most.
+DEFAULT_MAX_PAIR_SITES = 5_000
+
+
 def site_pairs(
     sites: DataFrame,
     site_lat: str,
     site_lon: str,
     site_key: str,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_sites: int = DEFAULT_MAX_PAIR_SITES,
 ) -> DataFrame:
     """Distance between every ordered pair of located sites, a site with itself included.
 
-    The output has n * n rows by definition, so the site table must be a bounded lookup;
-    a larger one is refused rather than silently truncated.
+    The output has n * n rows by definition, so the site table must be a bounded lookup
+    (a station list); a larger one is refused rather than silently truncated. Each site
+    row explodes against one broadcast array of all sites, so the pairs are produced in
+    the tasks that hold the sites, with no shuffle.
     """
     located = _located_sites(sites, site_lat, site_lon, site_key)
-    n = located.limit(max_broadcast_rows + 1).count()
-    if n > max_broadcast_rows:
-        raise ValueError(f"more than {max_broadcast_rows} sites: every pair would be {n}^2 rows")
+    n = located.limit(max_sites + 1).count()
+    if n > max_sites:
+        raise ValueError(f"more than {max_sites} sites: every ordered pair is refused")
     arr = lookup_array(located, F.struct("lat", "lon", "key"), "_sites")
     pairs = located.crossJoin(F.broadcast(arr)).select(
         F.col("key").alias("from_key"),

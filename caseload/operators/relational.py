@@ -68,16 +68,19 @@ def top_k(
 def rank_with_ties_bounded(df: DataFrame, value: str, k: int, ascending: bool = False, rank_name: str = "rank") -> DataFrame:
     """Global competition rank (1 + rows strictly better), keeping rank <= k, without a global window.
 
-    Only the k best rows are gathered (a bounded top-k), which fixes the cut value. Rows at
-    least as good as the cut are kept, however many tie at it. Ranks are computed over the
-    distinct values of the kept rows, at most k of them, and joined back by value.
+    A bounded top-k (each task keeps its k best, the driver merges them) fixes the cut
+    value, a single number. Rows at least as good as the cut are kept, however many tie
+    at it; their ranks come from the counts per distinct kept value, at most k of them,
+    joined back by value with a broadcast of that small table.
     """
     base = df.where(F.col(value).isNotNull())
     order = F.col(value).asc() if ascending else F.col(value).desc()
-    best = base.select(value).orderBy(order).limit(k)
-    cut = best.agg((F.max if ascending else F.min)(value).alias("_cut"))
-    better_or_equal = (F.col(value) <= F.col("_cut")) if ascending else (F.col(value) >= F.col("_cut"))
-    kept = base.crossJoin(F.broadcast(cut)).where(better_or_equal).drop("_cut")
+    best = [r[0] for r in base.select(value).orderBy(order).limit(k).collect()]
+    if not best:
+        return base.where(F.lit(False)).withColumn(rank_name, F.lit(None).cast("int"))
+    cut = best[-1]
+    better_or_equal = (F.col(value) <= F.lit(cut)) if ascending else (F.col(value) >= F.lit(cut))
+    kept = base.where(better_or_equal)
     per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select(

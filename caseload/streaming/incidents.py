@@ -24,8 +24,16 @@ from caseload.plans.victims import AGGRAVATED_ASSAULT
 from caseload.sources import INCIDENT_SCHEMA, PERIOD_TABLES, read_table, trim_values, work_path
 
 
+# Files taken per micro-batch: bounds each batch (about 128 GB of 128 MB files) so a large
+# backlog is worked off in steps, each committed to the checkpoint before the next.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def incident_stream(
-    spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = 1, schema=INCIDENT_SCHEMA
+    spark: SparkSession,
+    source_glob: str,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    schema=INCIDENT_SCHEMA,
 ) -> DataFrame:
     """Stream of incident rows from Parquet files matching ``source_glob`` (a file or folder glob)."""
     reader = spark.readStream.schema(schema)

@@ -84,7 +84,7 @@ def test_site_pairs_counts_every_ordered_pair(sites):
     pairs = site_pairs(sites, "s_lat", "s_lon", "name")
     assert pairs.count() == 25 * 25
     with pytest.raises(ValueError):
-        site_pairs(sites, "s_lat", "s_lon", "name", max_broadcast_rows=3)
+        site_pairs(sites, "s_lat", "s_lon", "name", max_sites=3)
 
 
 @pytest.fixture(scope="module")
@@ -145,12 +145,19 @@ def test_top_k_exact_equals_collect_sorted_then_flatten(scores):
     assert normalized(exact.select("g", "p", "v", "rank").collect()) == normalized(via_lists.collect())
 
 
-def test_rank_with_ties_bounded_equals_global_rank(scores):
-    got = rank_with_ties_bounded(scores, "v", 5)
-    want = scores.withColumn("rank", F.rank().over(Window.orderBy(F.col("v").desc()))).where("rank <= 5")
+@pytest.mark.parametrize("k, ascending", [(1, False), (5, False), (5, True), (100, False)])
+def test_rank_with_ties_bounded_equals_global_rank(scores, k, ascending):
+    got = rank_with_ties_bounded(scores, "v", k, ascending=ascending)
+    order = F.col("v").asc() if ascending else F.col("v").desc()
+    want = scores.withColumn("rank", F.rank().over(Window.orderBy(order))).where(f"rank <= {k}")
     assert normalized(got.select("g", "p", "v", "rank").collect()) == normalized(want.collect())
 
 
+def test_rank_with_ties_bounded_on_no_values(spark):
+    empty = spark.createDataFrame([("a", None)], "p string, v double")
+    assert rank_with_ties_bounded(empty, "v", 3).count() == 0
+
+
 def test_merge_partials_over_any_split_equals_one_aggregation(spark, scores):
     flagged = scores.withColumn("hit", F.col("v") > 2)
     whole = flag_totals(flagged, ["g"], F.col("hit"))
