@@ -10,7 +10,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -94,28 +94,44 @@ def pick_fields(
     return parsed.select(*[F.col(f"_p{p}").alias(n) for p, n in zip(positions, names)])
 
 
+def _holds_field(line: Column, name: str, sep: str) -> Column:
+    """True when ``name`` is one whole field of the line, bare or in double quotes."""
+    conds = []
+    for form in (name, '"' + name.replace('"', '""') + '"'):
+        conds += [
+            line == F.lit(form),
+            line.startswith(form + sep),
+            line.endswith(sep + form),
+            line.contains(sep + form + sep),
+        ]
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
 def find_header(lines: DataFrame, names: Sequence[str], sep: str = ",", column: str = "value") -> str:
     """The header line: the first line when it holds every name in ``names``, else the line that does.
 
-    A file whose rows were reordered may not start with its header; the header is then the
-    one distinct line whose fields include all the wanted names. Only candidate lines reach
-    the driver (at most two distinct values).
+    A file whose rows were reordered may not start with its header; the header is then
+    the one distinct line holding every wanted name as a whole field. The test runs in
+    Spark over all lines; at most two distinct matches reach the driver, enough to tell
+    one header from an ambiguous file.
     """
     first = first_line(lines, column)
     if first is None:
         raise ValueError("no header line")
     if set(names) <= set(split_header(first, sep)):
         return first
-    candidates = lines.where(F.col(column).contains(names[0])) if names else lines
+    if not names:
+        return first
+    line = F.col(column)
+    cond = _holds_field(line, names[0], sep)
     for n in names[1:]:
-        candidates = candidates.where(F.col(column).contains(n))
-    found = [
-        r[0]
-        for r in candidates.select(column).distinct().limit(16).collect()
-        if set(names) <= set(split_header(r[0], sep))
-    ]
+        cond = cond & _holds_field(line, n, sep)
+    found = [r[0] for r in lines.where(cond).select(column).distinct().limit(2).collect()]
     if len(found) != 1:
-        raise ValueError(f"no single header line holds columns {list(names)}: found {len(found)}")
+        raise ValueError(f"expected one header line holding columns {list(names)}, found {len(found)}")
     return found[0]
 
 

@@ -45,6 +45,17 @@ def test_header_found_by_name_when_it_is_not_first(spark):
     assert sorted(tuple(r) for r in got) == [("1", "2"), ("3", "4")]
 
 
+def test_quoted_header_names_are_found(spark):
+    lines = ['1,"a,b",2', '"Zip Code","Name, full",Size']
+    assert find_header(lines_df(spark, lines), ["Zip Code", "Name, full"]) == lines[1]
+
+
+def test_two_different_header_lines_are_an_error(spark):
+    lines = ["1,2", "Zip Code,Size", "Size,Zip Code"]
+    with pytest.raises(ValueError):
+        find_header(lines_df(spark, lines), ["Zip Code", "Size"])
+
+
 def test_missing_header_column_is_an_error(spark):
     with pytest.raises(ValueError):
         table_from_csv_lines(lines_df(spark, ["a,b", "1,2"]), {"c": "c"})
@@ -102,3 +113,44 @@ def test_write_table_replaces_earlier_output(spark, tmp_path):
     write_table(spark.createDataFrame([(1,), (2,)], "a long"), base, "t")
     write_table(spark.createDataFrame([(3,)], "a long"), base, "t")
     assert [r[0] for r in read_table(spark, base, "t").collect()] == [3]
+
+
+def _brute_income_per_person(spark, tables_dir):
+    """income per person from the raw lines with Python's csv module, header found by name."""
+    import csv as pycsv
+
+    def table(name, wanted):
+        lines = [r[0] for r in read_table(spark, tables_dir, name).collect()]
+        header = next(line for line in lines if set(wanted) <= set(next(pycsv.reader([line]))))
+        names = next(pycsv.reader([header]))
+        rows = [next(pycsv.reader([line])) for line in lines if line != header]
+        idx = [names.index(w) for w in wanted]
+        return [tuple((r[i] if i < len(r) and r[i] != "" else None) for i in idx) for r in rows]
+
+    def num(text, money=False):
+        if text is None:
+            return None
+        t = text.replace("$", "").replace(",", "") if money else text
+        try:
+            return float(t.strip(" "))
+        except ValueError:
+            return None
+
+    census = table("census_lines", ["Zip Code", "Average Household Size"])
+    income = table("income_lines", ["Zip Code", "Estimated Median Income"])
+    out = []
+    for zc, size in census:
+        for zi, money in income:
+            if zc is not None and zc == zi:
+                s, m = num(size), num(money, money=True)
+                out.append((zc, None if s is None or m is None or s == 0 else m / s))
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_income_from_csv_lines_equals_a_plain_parse(spark, small_dir, odd_dir, which):
+    from caseload.plans import income
+
+    tables_dir = {"small": small_dir, "odd": odd_dir}[which]
+    got = income.income_per_person_csv(spark, tables_dir).collect()
+    assert normalized(got) == normalized(_brute_income_per_person(spark, tables_dir))
