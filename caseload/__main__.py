@@ -71,6 +71,8 @@ REPORTS = {
     "monthly_report_counts": trends.monthly_report_counts,
     "victim_profile_by_offence": trends.victim_profile_by_offence,
     "repeat_locations": trends.repeat_locations,
+    "premises_closure_rates": trends.premises_closure_rates,
+    "weapon_types_by_station": stations.weapon_types_by_station,
 }
 
 HEADLINE = ("victim_age_groups", "top_precincts", "income_per_person", "weapon_crimes_by_station")

@@ -74,14 +74,26 @@ def per_station(assigned: DataFrame, keys: Sequence[str] = ("division",), count_
     )
 
 
-def weapon_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weapon_assignments(spark: SparkSession, tables_dir: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Located weapon-related reports with their nearest station and distance."""
-    reports = incident_reports(spark, tables_dir, columns=_READ)
+    reports = incident_reports(spark, tables_dir, columns=[*_READ, *extra_columns])
     codes = weapon_codes(read_table(spark, tables_dir, "mo_code_lines"))
     points = located_reports(weapon_reports(reports, codes))
     return with_nearest_station(points, read_table(spark, tables_dir, "police_stations"))
 
 
+def weapon_types_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weapon-coded located reports per nearest station and recorded weapon description.
+
+    Reports, weapon codes and the nearest-station rule are those of the weapon-crime
+    report; ``weapon_desc`` is trimmed and null when no weapon was recorded.
+    """
+    assigned = weapon_assignments(spark, tables_dir, extra_columns=["weapon_desc"])
+    return assigned.groupBy("division", F.trim("weapon_desc").alias("weapon_desc")).agg(
+        F.count(F.lit(1)).alias("crime_count"), F.avg("distance_km").alias("average_distance_km")
+    )
+
+
 def weapon_code_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct codes whose description names a gun or a weapon as a whole word."""
     return weapon_codes(read_table(spark, tables_dir, "mo_code_lines"))
@@ -273,3 +285,13 @@ GRID_CELL_DENSITY_SQL = (
 LOCATED_REPORT_COUNTS_SQL = (
     f"SELECT source, coalesce({R.located('lat', 'lon')}, false) AS located, count(*) AS reports FROM {_ROWS} GROUP BY ALL"
 )
+_WEAPON_TYPES_LOCATED = (
+    f"(SELECT row_number() OVER () AS rid, *, {R.number('lat')} AS p_lat, {R.number('lon')} AS p_lon "
+    f"FROM {R.reports('dr_no, date_occ, area_name, mocodes, lat, lon, weapon_desc')} r WHERE {R.located('lat', 'lon')} "
+    f"AND EXISTS (SELECT 1 FROM {R.WEAPON_CODES} w WHERE list_contains({R.tokens('r.mocodes')}, w.mo_code)))"
+)
+WEAPON_TYPES_BY_STATION_SQL = (
+    f"SELECT n.division, trim(p.weapon_desc) AS weapon_desc, count(*) AS crime_count, "
+    f"avg(n.distance_km) AS average_distance_km FROM {R.nearest(_WEAPON_TYPES_LOCATED)} n "
+    f"JOIN {_WEAPON_TYPES_LOCATED} p USING (rid) GROUP BY ALL"
+)

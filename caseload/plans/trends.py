@@ -1,8 +1,9 @@
-"""Trend and profile reports: monthly volumes, who each offence hits, and repeat locations.
+"""Trend and profile reports: monthly volumes, who each offence hits, where cases get
+solved, and repeat locations.
 
-All three are single grouped aggregations over both period tables (map-side combined, so
-a precinct, offence or address holding a large share of the rows is no hot task);
-the repeat-location ranking then runs on the per-(year, address) totals only.
+Each is a single grouped aggregation over both period tables (map-side combined, so a
+precinct, offence, premises or address holding a large share of the rows is no hot
+task); the repeat-location ranking then runs on the per-(year, address) totals only.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions import age_group, event_timestamp, is_closed, normalize_blanks, whole_number
-from caseload.operators import top_k
+from caseload.functions import age_group, event_timestamp, is_closed, normalize_blanks, percent, whole_number
+from caseload.operators import flag_totals, top_k
 from caseload.plans import reference_sql as R
 from caseload.sources import incident_reports
 
@@ -68,7 +69,15 @@ def repeat_locations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return ranked.select("year", "location", "reports", F.col("rank").cast("int"))
 
 
-_ROWS = R.reports("date_occ, area_name, status_desc, crm_cd, vict_age, vict_sex, location")
+def premises_closure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, closed reports and closed-case rate per trimmed premises description (null a group)."""
+    reports = incident_reports(spark, tables_dir, columns=["premis_desc", "status_desc"])
+    rows = reports.select(F.trim("premis_desc").alias("premis_desc"), is_closed("status_desc").alias("_closed"))
+    totals = flag_totals(rows, ["premis_desc"], F.col("_closed"), "reports", "closed_reports")
+    return totals.withColumn("closed_case_rate", percent("closed_reports", "reports"))
+
+
+_ROWS = R.reports("date_occ, area_name, status_desc, crm_cd, vict_age, vict_sex, location, premis_desc")
 MONTHLY_REPORT_COUNTS_SQL = (
     "SELECT year, month, precinct, count(*) AS reports, CAST(sum(closed) AS BIGINT) AS closed_reports FROM "
     f"(SELECT CAST(year({R.strict_ts('date_occ')}) AS INTEGER) AS year, "
@@ -89,3 +98,9 @@ REPEAT_LOCATIONS_SQL = (
     "upper(lower(trim(regexp_replace(location, ' +', ' ', 'g')))) AS location FROM "
     f"{_ROWS}) WHERE year IS NOT NULL AND location IS NOT NULL AND location <> '' GROUP BY ALL)) WHERE rank <= 10"
 )
+PREMISES_CLOSURE_RATES_SQL = (
+    "SELECT premis_desc, count(*) AS reports, CAST(sum(closed) AS BIGINT) AS closed_reports, "
+    "CAST(sum(closed) AS DOUBLE) * 100 / count(*) AS closed_case_rate FROM "
+    f"(SELECT trim(premis_desc) AS premis_desc, CASE WHEN {R.closed('status_desc')} THEN 1 ELSE 0 END AS closed "
+    f"FROM {_ROWS}) GROUP BY ALL"
+)

@@ -80,6 +80,8 @@ CASES = {
     "monthly_report_counts": (trends.monthly_report_counts, trends.MONTHLY_REPORT_COUNTS_SQL),
     "victim_profile_by_offence": (trends.victim_profile_by_offence, trends.VICTIM_PROFILE_BY_OFFENCE_SQL),
     "repeat_locations": (trends.repeat_locations, trends.REPEAT_LOCATIONS_SQL),
+    "premises_closure_rates": (trends.premises_closure_rates, trends.PREMISES_CLOSURE_RATES_SQL),
+    "weapon_types_by_station": (stations.weapon_types_by_station, stations.WEAPON_TYPES_BY_STATION_SQL),
 }
 
 
