@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions import event_timestamp, is_located, normalize_blanks, number, whole_number
+from caseload.operators import DEFAULT_MAX_BROADCAST_ROWS, bounded_row_count
 from caseload.plans import reference_sql as R
 from caseload.sources import PERIOD_TABLES, read_table, stack, work_path, write_table
 
@@ -32,6 +33,41 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _with_row_hash(df: DataFrame) -> DataFrame:
+    return df.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
+def repeated_hashes(df: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """64-bit row hashes that occur more than once, checkpointed, and whether they may be broadcast.
+
+    Counting hashes shuffles 16 bytes per distinct hash (combined map-side) instead of
+    whole rows. A row whose hash occurs once has no copy; rows sharing a hash are true
+    copies or rare collisions, which the exact grouping that follows tells apart.
+    """
+    hashes = (
+        _with_row_hash(df).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    ).checkpoint()
+    return hashes, bounded_row_count(hashes, max_broadcast_rows) <= max_broadcast_rows
+
+
+def candidate_groups(df: DataFrame, hashes: DataFrame, broadcastable: bool) -> DataFrame:
+    """Rows whose hash repeats, grouped on all their columns with ``copies``; exact.
+
+    Only these rows cross the network whole. The repeated-hash set is broadcast when its
+    size allows (then the table is filtered where it lies), else joined by shuffle.
+    Groups with one copy are hash collisions, not repeats.
+    """
+    side = F.broadcast(hashes) if broadcastable else hashes
+    return repeated_rows(_with_row_hash(df).join(side, on="_h", how="left_semi").drop("_h"))
+
+
+def distinct_rows(df: DataFrame, hashes: DataFrame, broadcastable: bool, candidates: DataFrame) -> DataFrame:
+    """``df`` without repeated rows: rows with a unique hash as they are, plus one row per candidate group."""
+    side = F.broadcast(hashes) if broadcastable else hashes
+    unique = _with_row_hash(df).join(side, on="_h", how="left_anti").drop("_h")
+    return unique.unionByName(candidates.drop("copies"))
+
+
 def defect_counts(table: DataFrame, source: str) -> DataFrame:
     """``source, check, rows`` for each defect check of one period table (0 when none fail).
 
@@ -52,7 +88,10 @@ def defect_counts(table: DataFrame, source: str) -> DataFrame:
     sums = table.agg(
         *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
     )
-    extra = repeated_rows(table).agg(F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"))
+    hashes, broadcastable = repeated_hashes(table)
+    extra = candidate_groups(table, hashes, broadcastable).agg(
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row")
+    )
     wide = sums.crossJoin(extra).select(
         F.lit(source).alias("source"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS]
     )
@@ -129,16 +168,18 @@ def precinct_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write each period table without repeated rows under ``out_dir``; return the repeated groups.
 
-    One aggregation per table groups identical rows; it is written once to the shared
-    checkpoint folder, and both the deduplicated table and the repeat report are read
-    from that, so the shuffle runs once.
+    Row hashes find the possible copies first; only those rows are grouped whole, and
+    the rest of the table is written as it is, with no shuffle. The repeated groups are
+    checkpointed once and feed both the written table and the returned report.
     """
     reports = []
     for source, table in PERIOD_TABLES.items():
         df = read_table(spark, tables_dir, table)
-        grouped = repeated_rows(df).checkpoint()
-        write_table(grouped.drop("copies"), out_dir, table)
-        reports.append(grouped.where(F.col("copies") > 1).select(F.lit(source).alias("source"), "dr_no", "copies"))
+        hashes, broadcastable = repeated_hashes(df)
+        candidates = candidate_groups(df, hashes, broadcastable).checkpoint()
+        write_table(distinct_rows(df, hashes, broadcastable, candidates), out_dir, table)
+        repeated = candidates.where(F.col("copies") > 1)
+        reports.append(repeated.select(F.lit(source).alias("source"), "dr_no", "copies"))
     return stack(reports)
 
 

@@ -309,3 +309,16 @@ def test_command_line_writes_whole_reports(spark, built, tmp_path, capsys):
     written = spark.read.parquet(str(tmp_path / "top_precincts.parquet"))
     assert written.count() == precincts.top_precincts(spark, built).count()
     assert "repeat_locations" in capsys.readouterr().out
+
+
+def test_hash_collisions_are_not_counted_as_repeats(spark):
+    """Rows (null, 'a') and ('a', null) share a row hash (nulls are skipped) but differ."""
+    df = spark.createDataFrame([(None, "a"), ("a", None), ("b", "b"), ("b", "b")], "x string, y string")
+    hashes, broadcastable = quality.repeated_hashes(df)
+    assert hashes.count() == 2
+    groups = quality.candidate_groups(df, hashes, broadcastable)
+    assert sorted((r["x"], r["y"], r["copies"]) for r in groups.where("copies > 1").collect()) == [("b", "b", 2)]
+    distinct = quality.distinct_rows(df, hashes, broadcastable, groups)
+    assert normalized(distinct.collect()) == normalized([(None, "a"), ("a", None), ("b", "b")])
+    shuffled = quality.distinct_rows(df, hashes, False, quality.candidate_groups(df, hashes, False))
+    assert normalized(shuffled.collect()) == normalized(distinct.collect())
