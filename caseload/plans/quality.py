@@ -68,12 +68,15 @@ def distinct_rows(df: DataFrame, hashes: DataFrame, broadcastable: bool, candida
     return unique.unionByName(candidates.drop("copies"))
 
 
-def defect_counts(table: DataFrame, source: str) -> DataFrame:
-    """``source, check, rows`` for each defect check of one period table (0 when none fail).
-
-    The seven value checks are summed in the scan stage, where every input split is its
-    own task; the repeat check groups identical rows (one shuffle of whole rows,
-    combined map-side). Both give one row, joined without a shuffle.
+def defect_counts(reports: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``source, check, rows`` for each defect check of each source table (0 when none fail).
+
+    ``reports`` holds the rows of all source tables with a ``source`` column. One pass
+    computes every row's hash (the source included) and its seven value checks in the
+    scan stage, and aggregates them per hash: a 16-byte key plus small counters cross
+    the network instead of whole rows. The per-hash table is checkpointed; it gives the
+    value-check sums and the hashes that repeat. Only rows with a repeated hash, true
+    copies or rare collisions, are then grouped on all columns for the exact repeat count.
     """
     status = F.trim("status_desc")
     flags = {
@@ -85,22 +88,33 @@ def defect_counts(table: DataFrame, source: str) -> DataFrame:
         "mocodes_null": F.col("mocodes").isNull(),
         "unlocated": ~F.coalesce(is_located(number("lat"), number("lon")), F.lit(False)),
     }
-    sums = table.agg(
-        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
+    per_hash = (
+        _with_row_hash(reports)
+        .groupBy("source", "_h")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()],
+        )
+        .checkpoint()
     )
-    hashes, broadcastable = repeated_hashes(table)
-    extra = candidate_groups(table, hashes, broadcastable).agg(
-        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row")
+    sums = per_hash.groupBy("source").agg(*[F.sum(name).cast("bigint").alias(name) for name in flags])
+    hashes = per_hash.where(F.col("_n") > 1).select("_h").distinct()
+    broadcastable = bounded_row_count(hashes, max_broadcast_rows) <= max_broadcast_rows
+    repeats = (
+        candidate_groups(reports, hashes, broadcastable)
+        .groupBy("source")
+        .agg(F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"))
     )
-    wide = sums.crossJoin(extra).select(
-        F.lit(source).alias("source"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS]
+    wide = sums.join(repeats, on="source", how="left").select(
+        "source", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS]
     )
     return wide.unpivot("source", list(QUALITY_CHECKS), "check", "rows")
 
 
 def incident_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each known defect check, per period table."""
-    return stack([defect_counts(read_table(spark, tables_dir, t), s) for s, t in PERIOD_TABLES.items()])
+    tables = [read_table(spark, tables_dir, t).withColumn("source", F.lit(s)) for s, t in PERIOD_TABLES.items()]
+    return defect_counts(stack(tables))
 
 
 def revised_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
