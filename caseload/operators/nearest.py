@@ -109,7 +109,9 @@ def nearest_site(
     key_name = key_name or site_key
     located = _located_sites(sites, site_lat, site_lon, site_key)
     lat, lon = F.col(point_lat), F.col(point_lon)
-    few = located.limit(max_inline_sites + 1).collect() if max_inline_sites > 0 else None
+    # The vectorised path returns text keys; other key types take the array path.
+    text_key = dict(located.dtypes)["key"] == "string"
+    few = located.limit(max_inline_sites + 1).collect() if max_inline_sites > 0 and text_key else None
     if few is not None and 0 < len(few) <= max_inline_sites:
         # No filter on the result: a filter on the function's output would be pushed
         # below joins and filters on the points and evaluate the function on rows that

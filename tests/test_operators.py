@@ -53,6 +53,13 @@ def test_nearest_site_chunked_equals_single_broadcast(points, sites):
     assert got == {1000: "A-twin", 1001: "A-twin"}
 
 
+def test_nearest_site_keeps_a_numeric_key_type(spark, points):
+    numbered = spark.createDataFrame([(7, 34.05, -118.25), (3, 33.75, -118.29)], "id2 long, s_lat double, s_lon double")
+    got = nearest_site(points, numbered, "lat", "lon", "s_lat", "s_lon", "id2")
+    assert dict(got.dtypes)["id2"] == "bigint"
+    assert {r["id2"] for r in got.collect()} <= {7, 3}
+
+
 def test_nearest_site_with_no_usable_site_is_empty(spark, points):
     empty = spark.createDataFrame([("x", None, None)], "name string, s_lat double, s_lon double")
     assert nearest_site(points, empty, "lat", "lon", "s_lat", "s_lon", "name").count() == 0
