@@ -83,7 +83,12 @@ def running_closure_totals(stream: DataFrame) -> DataFrame:
 
 
 def running_weapon_station_counts(stream: DataFrame, code_lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Streaming weapon-related reports per nearest station, joined to static code and station lookups."""
+    """Streaming weapon-related reports per nearest station, joined to static code and station lookups.
+
+    The static lookups are read and size-checked once when the query starts; every
+    micro-batch then meets them as constants in its tasks (a broadcast lookup join
+    without join keys), and only the per-station counts and distance sums are state.
+    """
     points = located_reports(weapon_reports(stream, weapon_codes(code_lines)))
     return per_station(with_nearest_station(points, stations))
 
