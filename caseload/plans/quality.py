@@ -124,14 +124,17 @@ def revised_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     the two tables: some value appears on one side only. Only the report numbers of
     both tables are examined in detail: the distinct numbers of each table are joined
     first (a shuffle of one bigint column, deduplicated map-side), and only the rows of
-    shared numbers, usually a small share, go on to the per-value comparison.
+    shared numbers, usually a small share, are kept (checkpointed once) and go on to the
+    per-value comparison.
     """
     fields = ["status_desc", "area_name", "date_occ"]
     tables = [read_table(spark, tables_dir, t).select("dr_no", *fields) for t in PERIOD_TABLES.values()]
     shared = tables[0].select("dr_no").distinct().join(tables[1].select("dr_no").distinct(), on="dr_no")
+    # The rows of shared numbers feed two aggregations; writing them once to the shared
+    # checkpoint folder computes the key join once and cuts lineage for both.
     rows = stack(
         [t.join(shared, on="dr_no", how="left_semi").withColumn("side", F.lit(side)) for side, t in enumerate(tables)]
-    )
+    ).checkpoint()
     counts = rows.groupBy("dr_no").agg(
         F.sum(F.when(F.col("side") == 0, 1).otherwise(0)).cast("bigint").alias("early_rows"),
         F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).cast("bigint").alias("late_rows"),
