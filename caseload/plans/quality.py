@@ -71,12 +71,11 @@ def distinct_rows(df: DataFrame, hashes: DataFrame, broadcastable: bool, candida
 def defect_counts(reports: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``source, check, rows`` for each defect check of each source table (0 when none fail).
 
-    ``reports`` holds the rows of all source tables with a ``source`` column. One pass
-    computes every row's hash (the source included) and its seven value checks in the
-    scan stage, and aggregates them per hash: a 16-byte key plus small counters cross
-    the network instead of whole rows. The per-hash table is checkpointed; it gives the
-    value-check sums and the hashes that repeat. Only rows with a repeated hash, true
-    copies or rare collisions, are then grouped on all columns for the exact repeat count.
+    ``reports`` holds the rows of all source tables with a ``source`` column. The seven
+    value checks are summed per source in the scan stage (one partial row per task).
+    The repeat check hashes every row, the source included, and counts hashes: 16 bytes
+    a row cross the network instead of whole rows. Only rows whose hash repeats, true
+    copies or rare collisions, are then grouped on all columns for the exact count.
     """
     status = F.trim("status_desc")
     flags = {
@@ -88,18 +87,10 @@ def defect_counts(reports: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROA
         "mocodes_null": F.col("mocodes").isNull(),
         "unlocated": ~F.coalesce(is_located(number("lat"), number("lon")), F.lit(False)),
     }
-    per_hash = (
-        _with_row_hash(reports)
-        .groupBy("source", "_h")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()],
-        )
-        .checkpoint()
+    sums = reports.groupBy("source").agg(
+        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
     )
-    sums = per_hash.groupBy("source").agg(*[F.sum(name).cast("bigint").alias(name) for name in flags])
-    hashes = per_hash.where(F.col("_n") > 1).select("_h").distinct()
-    broadcastable = bounded_row_count(hashes, max_broadcast_rows) <= max_broadcast_rows
+    hashes, broadcastable = repeated_hashes(reports, max_broadcast_rows)
     repeats = (
         candidate_groups(reports, hashes, broadcastable)
         .groupBy("source")
