@@ -154,3 +154,24 @@ def test_income_from_csv_lines_equals_a_plain_parse(spark, small_dir, odd_dir, w
     tables_dir = {"small": small_dir, "odd": odd_dir}[which]
     got = income.income_per_person_csv(spark, tables_dir).collect()
     assert normalized(got) == normalized(_brute_income_per_person(spark, tables_dir))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_census_fields_by_position_equal_a_plain_parse(spark, small_dir, odd_dir, which):
+    import csv as pycsv
+
+    import pyarrow.parquet as pq
+
+    from caseload.plans import income
+
+    tables_dir = {"small": small_dir, "odd": odd_dir}[which]
+    lines = pq.read_table(f"{tables_dir}/census_lines.parquet").column("value").to_pylist()
+    want = []
+    for line in lines:
+        if line == lines[0]:
+            continue
+        fields = next(pycsv.reader([line]))
+        pick = [fields[i] if i < len(fields) and fields[i] != "" else None for i in (0, 6)]
+        want.append(tuple(pick))
+    got = income.census_fields_by_position(spark, tables_dir).collect()
+    assert normalized(got) == normalized(want)
