@@ -7,6 +7,7 @@ from caseload.streaming.incidents import (
     running_closure_totals,
     running_victim_age_groups,
     running_weapon_station_counts,
+    start_counts,
     streaming_closure_totals,
     streaming_victim_age_groups,
     streaming_weapon_station_counts,
@@ -19,6 +20,7 @@ __all__ = [
     "running_closure_totals",
     "running_victim_age_groups",
     "running_weapon_station_counts",
+    "start_counts",
     "streaming_closure_totals",
     "streaming_victim_age_groups",
     "streaming_weapon_station_counts",

@@ -12,9 +12,10 @@ which commits each batch exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from caseload.functions import age_group, event_year, has_phrase, is_closed, whole_number
@@ -47,21 +48,28 @@ def period_glob(tables_dir: str, tables: Sequence[str] = tuple(PERIOD_TABLES.val
     return f"{tables_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"
 
 
-def _complete_to_table(result: DataFrame, out_path: str, checkpoint: str) -> Callable[[], None]:
+def start_counts(result: DataFrame, out_dir: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping a streaming aggregate's full result current at ``<out_dir>/result``.
+
+    Progress and state live in ``<out_dir>/progress``; restarting with the same folder
+    resumes from the last committed batch. Each batch rewrites the small result table
+    whole (the aggregate in complete mode), so a retried batch cannot double-count.
+    With ``processing_time`` (such as ``"1 minute"``) the query keeps running on that
+    schedule; without it, it processes the files present now and stops.
+    """
+
+    out_path = f"{out_dir}/result"
+
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    def run() -> None:
-        query = (
-            result.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-
-    return run
+    writer = (
+        result.writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{out_dir}/progress")
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def running_victim_age_groups(stream: DataFrame, phrase: str = AGGRAVATED_ASSAULT) -> DataFrame:
@@ -97,9 +105,8 @@ def _run_counts(
     spark: SparkSession, result: DataFrame, out_dir: str | None, purpose: str
 ) -> str:
     out_dir = out_dir or work_path(spark, purpose)
-    out_path = f"{out_dir}/result"
-    _complete_to_table(result, out_path, f"{out_dir}/progress")()
-    return out_path
+    start_counts(result, out_dir).awaitTermination()
+    return f"{out_dir}/result"
 
 
 def streaming_victim_age_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

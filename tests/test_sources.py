@@ -175,3 +175,13 @@ def test_census_fields_by_position_equal_a_plain_parse(spark, small_dir, odd_dir
         want.append(tuple(pick))
     got = income.census_fields_by_position(spark, tables_dir).collect()
     assert normalized(got) == normalized(want)
+
+
+def test_csv_file_ingest_keeps_quoted_commas_and_quotes(spark, tmp_path):
+    path = tmp_path / "income.csv"
+    # Made-up income rows with quoted money and community names.
+    path.write_text('Zip Code,Community,Estimated Median Income\n00501,"Holtsville, NY","$52,312"\n'
+                    '90001,"Say ""hi"" town",---\n')
+    out = ingest.ingest_csv(spark, {"income": str(path)}, str(tmp_path / "out"))
+    got = sorted(tuple(r) for r in spark.read.parquet(out["income"]).collect())
+    assert got == [("00501", "Holtsville, NY", "$52,312"), ("90001", 'Say "hi" town', "---")]

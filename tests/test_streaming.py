@@ -60,3 +60,17 @@ def test_incremental_ingest_neither_loses_nor_repeats(spark, odd_dir, arriving):
     assert streams.incremental_incident_ingest(spark, landing, out).count() == early_rows + late_rows
     sources = {r["source"]: r["count"] for r in table.groupBy("source").count().collect()}
     assert sources == {"2010s": early_rows, "2020s": late_rows}
+
+
+def test_a_scheduled_stream_picks_up_new_files(spark, odd_dir, arriving):
+    landing, out, deliver_rest = arriving
+    stream = streams.incident_stream(spark, streams.period_glob(landing))
+    query = streams.start_counts(streams.running_closure_totals(stream), out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        deliver_rest()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{out}/result").collect()
+    assert normalized(got) == normalized(precincts.precinct_year_closure_totals(spark, odd_dir).collect())
