@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions import event_timestamp, number, tokens, whole_number
+from caseload.operators import DEFAULT_MAX_BROADCAST_ROWS, bounded_row_count
 from caseload.plans import reference_sql as R
 from caseload.plans.stations import code_table
 from caseload.sources import (
@@ -151,13 +152,7 @@ CURRENT_COLUMNS = (
 )
 
 
-def merge_reports(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per report number: the update's version when it has one, else the current one.
-
-    Among rows of the winning side the latest ``date_rptd`` wins. This is one grouped
-    ``max_by`` (partially aggregated before the shuffle), so a report number shared by
-    many rows never gathers them in one task.
-    """
+def _latest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     value_cols = [c for c in CURRENT_COLUMNS if c != "dr_no"]
     cand = current.select(*CURRENT_COLUMNS).withColumn("_prio", F.lit(0)).unionByName(
         updates.select(*CURRENT_COLUMNS).withColumn("_prio", F.lit(1))
@@ -167,6 +162,28 @@ def merge_reports(current: DataFrame, updates: DataFrame) -> DataFrame:
     return best.select("dr_no", *[F.col(f"_r.{c}").alias(c) for c in value_cols])
 
 
+def merge_reports(
+    current: DataFrame, updates: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """One row per report number: the update's version when it has one, else the current one.
+
+    ``current`` holds one row per report number, as this function writes it. Among rows
+    of the winning side the latest ``date_rptd`` wins, by one grouped ``max_by``
+    (partially aggregated before the shuffle, so a report number shared by many rows
+    never gathers them in one task). When the update batch touches a bounded number of
+    report numbers, that key set is broadcast: untouched current rows pass through
+    where they lie, with no shuffle, and only touched numbers are regrouped. Otherwise
+    both tables are grouped by report number.
+    """
+    keys = updates.select("dr_no").distinct()
+    if bounded_row_count(keys, max_broadcast_rows) > max_broadcast_rows:
+        return _latest_versions(current, updates)
+    small = F.broadcast(keys)
+    untouched = current.join(small, on="dr_no", how="left_anti").select(*CURRENT_COLUMNS)
+    touched = current.join(small, on="dr_no", how="left_semi")
+    return untouched.unionByName(_latest_versions(touched, updates))
+
+
 def upsert_into(spark: SparkSession, table_path: str, updates: DataFrame, new_path: str) -> str:
     """Merge ``updates`` into the report table at ``table_path`` by report number; write to ``new_path``.
 

@@ -254,6 +254,16 @@ def test_upsert_takes_the_later_file_and_the_latest_filing(spark, built):
     assert current[1001]["source"] == "2010s"
 
 
+def test_upsert_paths_agree(spark, built):
+    early = read_table(spark, built, "incidents_2010s").withColumn("source", F.lit("2010s"))
+    late = read_table(spark, built, "incidents_2020s").withColumn("source", F.lit("2020s"))
+    first = ingest.merge_reports(early.limit(0), early)
+    by_keys = ingest.merge_reports(first, late)
+    grouped = ingest.merge_reports(first, late, max_broadcast_rows=0)
+    assert normalized(by_keys.collect()) == normalized(grouped.collect())
+    assert by_keys.count() == 15
+
+
 def test_upsert_is_idempotent(spark, built):
     once = ingest.upsert_incident_reports(spark, built)
     late = read_table(spark, built, "incidents_2020s").withColumn("source", F.lit("2020s"))
