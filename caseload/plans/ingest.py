@@ -277,3 +277,22 @@ UPSERT_INCIDENT_REPORTS_SQL = (
     f"(SELECT {_UPSERT_COLS}, '2010s' AS source, 0 AS prio, {R.strict_ts('date_rptd')} AS ts FROM incidents_2010s "
     f"UNION ALL SELECT {_UPSERT_COLS}, '2020s', 1, {R.strict_ts('date_rptd')} FROM incidents_2020s)) WHERE rn = 1"
 )
+
+
+def _run_all_reports_sql() -> str:
+    from caseload.plans.income import INCOME_PER_PERSON_SQL
+    from caseload.plans.precincts import TOP_PRECINCTS_SQL
+    from caseload.plans.stations import WEAPON_CRIMES_BY_STATION_SQL
+    from caseload.plans.victims import VICTIM_AGE_GROUPS_SQL
+
+    reports = {
+        "victim_age_groups": VICTIM_AGE_GROUPS_SQL,
+        "top_precincts": TOP_PRECINCTS_SQL,
+        "income_per_person": INCOME_PER_PERSON_SQL,
+        "weapon_crimes_by_station": WEAPON_CRIMES_BY_STATION_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})" for name, sql in reports.items())
+
+
+# Each written report's row count equals the row count of that report's own SQL.
+RUN_ALL_REPORTS_SQL = _run_all_reports_sql()

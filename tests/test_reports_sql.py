@@ -70,6 +70,7 @@ CASES = {
     "ingest_census_table": (ingest.ingest_census_table, ingest.INGEST_CENSUS_TABLE_SQL),
     "ingest_code_list": (ingest.ingest_code_list, ingest.INGEST_CODE_LIST_SQL),
     "clean_incident_reports": (ingest.clean_incident_reports, ingest.CLEAN_INCIDENT_REPORTS_SQL),
+    "run_all_reports": (ingest.run_all_reports, ingest.RUN_ALL_REPORTS_SQL),
     "streaming_victim_age_groups": (streams.streaming_victim_age_groups, victims.VICTIM_AGE_GROUPS_UDF_SQL),
     "streaming_closure_totals": (streams.streaming_closure_totals, precincts.PRECINCT_YEAR_CLOSURE_TOTALS_SQL),
     "streaming_weapon_station_counts": (
