@@ -332,3 +332,12 @@ def test_hash_collisions_are_not_counted_as_repeats(spark):
     assert normalized(distinct.collect()) == normalized([(None, "a"), ("a", None), ("b", "b")])
     shuffled = quality.distinct_rows(df, hashes, False, quality.candidate_groups(df, hashes, False))
     assert normalized(shuffled.collect()) == normalized(distinct.collect())
+
+
+def test_command_line_lists_reports_and_rejects_unknown_names(capsys):
+    from caseload.__main__ import REPORTS, main
+
+    assert main(["--tables", "unused", "--list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(REPORTS)
+    with pytest.raises(SystemExit):
+        main(["--tables", "unused", "--out", "unused", "no_such_report"])
