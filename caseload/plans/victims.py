@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions import age_group, event_year, has_phrase, map_column, whole_number
+from caseload.functions import AGE_GROUP_BOUNDS, AGE_GROUP_LABELS, age_group, event_year, has_phrase, map_column, whole_number
 from caseload.plans import reference_sql as R
 from caseload.sources import incident_reports
 
@@ -51,26 +51,40 @@ def age_group_counts(
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("victim_count"))
 
 
-def classify_age(text: str | None) -> str:
-    """Default user classifier: Kids below 18, Young Adults to 24, Adults to 64, Elders from 65.
+def age_classifier(
+    bounds: Sequence[int] = AGE_GROUP_BOUNDS,
+    labels: Sequence[str] = AGE_GROUP_LABELS,
+    missing: str = "Unknown",
+) -> Callable[[str | None], str]:
+    """A Python ``age text -> label`` function: ``labels[i]`` below ``bounds[i]``, the last label above.
 
-    A null or non-integer age (``X``, ``24.5``) is ``Unknown``.
+    A null or non-integer age (``X``, ``24.5``) gets ``missing``. The function is built
+    here, not defined at module level, so Spark ships it to executors by value: workers
+    need no copy of this package to run it.
     """
-    if text is None:
-        return "Unknown"
-    t = text.strip(" ")
-    if not re.fullmatch(r"[+-]?[0-9]+", t):
-        return "Unknown"
-    age = int(t)
-    if not -(2**31) <= age < 2**31:
-        return "Unknown"
-    if age < 18:
-        return "Kids"
-    if age < 25:
-        return "Young Adults"
-    if age < 65:
-        return "Adults"
-    return "Elders"
+    bounds, labels = tuple(bounds), tuple(labels)
+    whole = re.compile(r"[+-]?[0-9]+")
+
+    def classify(text: str | None) -> str:
+        if text is None:
+            return missing
+        t = text.strip(" ")
+        if not whole.fullmatch(t):
+            return missing
+        age = int(t)
+        if not -(2**31) <= age < 2**31:
+            return missing
+        for bound, label in zip(bounds, labels):
+            if age < bound:
+                return label
+        return labels[-1]
+
+    return classify
+
+
+# Default user classifier: Kids below 18, Young Adults to 24, Adults to 64, Elders from 65,
+# Unknown for a null or non-integer age.
+classify_age = age_classifier()
 
 
 def classifier_column(classify: Callable[[str | None], str]) -> Callable[[Column], Column]:
