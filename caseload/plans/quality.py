@@ -176,19 +176,22 @@ def precinct_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write each period table without repeated rows under ``out_dir``; return the repeated groups.
 
-    Row hashes find the possible copies first; only those rows are grouped whole, and
-    the rest of the table is written as it is, with no shuffle. The repeated groups are
-    checkpointed once and feed both the written table and the returned report.
+    Row hashes of both tables (the source included) are counted in one pass to find the
+    possible copies; only those rows are grouped whole, once, and checkpointed. Each
+    table is then written as its unique-hash rows, which pass through with no shuffle,
+    plus one row per candidate group, in its own column order.
     """
-    reports = []
-    for source, table in PERIOD_TABLES.items():
-        df = read_table(spark, tables_dir, table)
-        hashes, broadcastable = repeated_hashes(df)
-        candidates = candidate_groups(df, hashes, broadcastable).checkpoint()
-        write_table(distinct_rows(df, hashes, broadcastable, candidates), out_dir, table)
-        repeated = candidates.where(F.col("copies") > 1)
-        reports.append(repeated.select(F.lit(source).alias("source"), "dr_no", "copies"))
-    return stack(reports)
+    tables = {source: read_table(spark, tables_dir, table) for source, table in PERIOD_TABLES.items()}
+    stacked = stack([df.withColumn("source", F.lit(source)) for source, df in tables.items()])
+    hashes, broadcastable = repeated_hashes(stacked)
+    candidates = candidate_groups(stacked, hashes, broadcastable).checkpoint()
+    for source, df in tables.items():
+        rows = stacked.where(F.col("source") == source)
+        mine = candidates.where(F.col("source") == source)
+        distinct = distinct_rows(rows, hashes, broadcastable, mine).select(*df.columns)
+        write_table(distinct, out_dir, PERIOD_TABLES[source])
+    repeated = candidates.where(F.col("copies") > 1)
+    return repeated.select("source", "dr_no", "copies")
 
 
 def dedupe_incident_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -242,6 +242,7 @@ def test_dedupe_writes_distinct_rows_and_reports_copies(spark, built, tmp_path):
     assert sorted(report) == [("2010s", 1001, 3), ("2020s", 2002, 2)]
     for table, original in (("incidents_2010s", 12), ("incidents_2020s", 9)):
         written = read_table(spark, str(tmp_path), table)
+        assert written.columns == read_table(spark, built, table).columns
         copies = sum(c - 1 for s, _, c in report if table.endswith(s))
         assert written.count() == original - copies == written.distinct().count()
 
