@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseload.llm.decontamination import find_benchmark_text
 from caseload.llm.language_id import identify_languages, learn_languages
+from caseload.llm.license_scan import scan_licenses
+from caseload.llm.mixing import mix_to_targets
+from caseload.llm.pii import PATTERNS, TERM, find_personal_data
 from caseload.llm.quality_rules import judge_quality
 from caseload.llm.simhash_dedup import near_duplicate_groups
 from caseload.llm.substring_dedup import remove_repeated_passages
@@ -42,3 +46,45 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = learn_languages(docs.filter(~held_out))
     return identify_languages(docs, model, with_spans=False).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices of all documents: one row per line that holds one, with its family."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold benchmark text, also reworded by other names and numbers: one row per pair."""
+    return find_benchmark_text(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data of each document: counts by kind and the places of all spans.
+
+    ``base_sha256`` is the digest of the spans found by pattern, without revealing terms.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id").join(find_personal_data(docs), "doc_id", "left")
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>"))
+
+    def listed(rows):
+        return F.array_join(F.transform(rows, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    counts = [F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    values = F.filter(spans, lambda s: s["kind"] != TERM)
+    return found.select("doc_id", *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+# Shares of tokens that training should see: good prose, poor text, and toxic text.
+DOMAIN_TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+
+
+def labelled_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Domain of each labelled document."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
+    return read_table(spark, sf_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to draw each document so that the domains reach their target shares of tokens."""
+    return mix_to_targets(read_table(spark, sf_dir, "documents"), labelled_domains(spark, sf_dir), DOMAIN_TARGETS)
