@@ -107,6 +107,8 @@ def learn_languages(docs: DataFrame, sample: int = 20_000, max_languages: int =
     column = rows["lang"].to_pandas().map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64)
     table[rows["bucket"].to_numpy(), column] = rows["n"].to_numpy()
     grams, scripts = table[:BUCKETS], table[BUCKETS:]
+    if not languages:
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros((len(_SCRIPT_NAMES), 0), bool))
     shares = np.log((grams + 0.5) / (grams.sum(axis=0) + 0.5 * BUCKETS))
     scores = (shares - shares.mean(axis=1, keepdims=True)).astype(np.float32)
     written = scripts >= 0.02 * np.maximum(scripts.sum(axis=0), 1)

@@ -82,11 +82,16 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, sample: int = 20_000, thr
     ``docs`` needs ``doc_id``, ``text`` and ``source``. ``findings`` are labelled findings with the
     columns of :func:`find_candidates` and ``is_secret``; about ``sample`` of them, chosen by hash,
     train the forest. Null texts have no candidates; repeated ones are reported at each place.
+    Unless findings have both labels, there is nothing to learn: every candidate counts as a
+    secret, with a null probability.
     """
     words = corpus_words(docs).checkpoint()
     step = max(1, findings.count() // sample)
     chosen = findings.filter(F.pmod(F.xxhash64("doc_id", "start"), F.lit(step)) == 0)
     labelled = _features(chosen, words).withColumn("label", F.col("is_secret").cast("double")).fillna("").repartition(8).checkpoint()
+    scored = _features(find_candidates(docs), words).fillna("", ["source", "word_before", "word_after", "mark_before"])
+    if labelled.select("label").distinct().count() < 2:
+        return scored.select("doc_id", "start", "candidate", F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     model = Pipeline(
         stages=[
             FeatureHasher(inputCols=["source", "word_before", "word_after", "mark_before"], outputCol="beside", numFeatures=256),
@@ -94,7 +99,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, sample: int = 20_000, thr
             RandomForestClassifier(numTrees=30, maxDepth=8, seed=1),
         ]
     ).fit(labelled)
-    scored = model.transform(_features(find_candidates(docs), words).fillna("", ["source", "word_before", "word_after", "mark_before"]))
+    scored = model.transform(scored)
     probability = vector_to_array("probability")[1]
     return scored.select(
         "doc_id", "start", "candidate", probability.alias("probability"), (probability >= threshold).alias("is_secret")
