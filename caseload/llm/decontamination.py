@@ -103,14 +103,16 @@ def find_benchmark_text(
     for number in range(blocks):
         block = items.filter(F.pmod("hash", F.lit(blocks)) == number) if blocks > 1 else items
         found.append(starts.join(F.broadcast(block), "hash").drop("hash"))
-    hits = reduce(DataFrame.union, found).groupBy("doc_id").agg(
-        F.collect_list(F.struct("item_id", "at", "start", "theirs", "asked")).alias("hits")
-    )
-    met = with_template(texts.join(hits, "doc_id"), window).select("doc_id", "raw", "template", F.inline("hits"))
+    matches = reduce(DataFrame.union, found).checkpoint()
+    hits = matches.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at", "start", "theirs", "asked")).alias("hits"))
+    if matches.count() <= block_windows:  # few enough to go to the texts instead of the reverse
+        hits = F.broadcast(hits)
+    met = with_template(texts.join(hits, "doc_id"), window).select("doc_id", "raw", "template", F.inline_outer("hits"))
     ours = F.slice("template", F.col("start") + 1, window)
     written = F.slice("raw", F.col("start") + 1, window)
+    # A plain comparison would be tested for nulls at the scan, which computes every template again.
     return (
-        met.filter((ours == F.col("theirs")) & _consistent(written, F.col("asked"), ours))
+        met.filter(ours.eqNullSafe(F.col("theirs")) & _consistent(written, F.col("asked"), ours))
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("at").alias("n_windows"), F.min("start").alias("first_word"))
     )

@@ -37,8 +37,9 @@ from caseload.llm.words import blocks, window_codes, word_codes
 # An index is built once this many words are together, at the next change of anchor.
 SHARD_WORDS = 1_000_000
 
-_ANCHORS = "anchor long, known boolean, doc_id long, first int, last int"
+_ANCHORS = "anchor long, known boolean, doc_id long, first int"
 _PASSAGES = "anchor long, doc_id long, first int, last int, words binary"
+_NO_ID = -(2**63)  # stands for a missing id, so that both joins see one plan and share its shuffle
 _REPEATS = "doc_id long, first int, last int"
 _KEPT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
@@ -80,7 +81,7 @@ def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            _, starts, text, first, last, anchor, loops = _passages(_bytes_of(batch), window)
+            _, starts, text, first, _, anchor, loops = _passages(_bytes_of(batch), window)
             _, where, which, times = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
             known = (times[which] > 1) | loops
             witness = np.zeros(len(anchor), bool)  # tells other blocks of this one's anchors, once each
@@ -91,9 +92,8 @@ def _anchors(window: int):
                     pa.array(np.where(witness, known, None).astype(object), pa.bool_()),
                     pa.array(ids[text]),
                     pa.array((first - starts[text]).astype(np.int32)),
-                    pa.array((last - starts[text]).astype(np.int32)),
                 ],
-                ["anchor", "known", "doc_id", "first", "last"],
+                ["anchor", "known", "doc_id", "first"],
             )
 
     return run
@@ -245,9 +245,8 @@ def remove_repeated_passages(
     with none. Texts shorter than ``window`` words are kept whole. ``with_text=False`` leaves
     ``kept_text`` null where only the counts and the digest are wanted.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    known = docs.filter("doc_id is not null and text is not null")
-    anchors = known.mapInArrow(_anchors(window), _ANCHORS)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("binary"))
+    anchors = docs.filter(F.col("doc_id") != _NO_ID).mapInArrow(_anchors(window), _ANCHORS)
     shared = (
         anchors.withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
         .filter("known is null or known or times > 1")
@@ -255,7 +254,7 @@ def remove_repeated_passages(
         .agg(F.collect_list("first").alias("spans"))
     )
     passages = (
-        known.join(shared, "doc_id")
+        docs.join(shared, "doc_id")
         .mapInArrow(_shared_passages(window), _PASSAGES)
         .mapInPandas(_collapsed(window), _PASSAGES)
     )
@@ -280,4 +279,5 @@ def remove_repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    return docs.join(repeats, "doc_id", "left").mapInArrow(_cut(window, with_text), _KEPT)
+    kept = docs.join(repeats, "doc_id", "left").mapInArrow(_cut(window, with_text), _KEPT)
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
