@@ -20,6 +20,13 @@ BARE_DATE_FORMAT = "M/d/yyyy"
 _BARE_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _PADDED_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _WHOLE_NUMBER_SHAPE = r"^[+-]?[0-9]+$"
+_NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _finite(text: Column) -> Column:
+    # A cast alone would also take NaN, Infinity and a trailing type letter as numbers.
+    value = F.when(text.rlike(_NUMBER_SHAPE), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def whole_number(c: Column | str, type_: str = "int") -> Column:
@@ -29,13 +36,13 @@ def whole_number(c: Column | str, type_: str = "int") -> Column:
 
 
 def number(c: Column | str) -> Column:
-    """A double from text, outer blanks ignored; text that is not a number is null."""
-    return F.trim(as_col(c)).try_cast("double")
+    """A double from text, outer blanks ignored; text that is not a finite number is null."""
+    return _finite(F.trim(as_col(c)))
 
 
 def money(c: Column | str) -> Column:
     """Money text such as ``$52,312`` as a double: every '$' and ',' removed, then read as a number."""
-    return F.trim(F.translate(as_col(c), "$,", "")).try_cast("double")
+    return _finite(F.trim(F.translate(as_col(c), "$,", "")))
 
 
 def event_timestamp(c: Column | str, lenient: bool = False, first_token: bool = False) -> Column:

@@ -145,39 +145,14 @@ def nearest_site(
     )
 
 
-# Most sites whose every ordered pair is produced: 25 million pairs at most.
-DEFAULT_MAX_PAIR_SITES = 5_000
-
-
-def site_pairs(
-    sites: DataFrame,
-    site_lat: str,
-    site_lon: str,
-    site_key: str,
-    max_sites: int = DEFAULT_MAX_PAIR_SITES,
-) -> DataFrame:
+def site_pairs(sites: DataFrame, site_lat: str, site_lon: str, site_key: str) -> DataFrame:
     """Distance between every ordered pair of located sites, a site with itself included.
 
-    The output has n * n rows by definition, so the site table must be a bounded lookup
-    (a station list); a larger one is refused rather than silently truncated. Each site
-    row explodes against one broadcast array of all sites, so the pairs are produced in
-    the tasks that hold the sites, with no shuffle.
+    The output has n * n rows by definition, so this is for lookups such as a station list.
     """
     located = _located_sites(sites, site_lat, site_lon, site_key)
-    n = located.limit(max_sites + 1).count()
-    if n > max_sites:
-        raise ValueError(f"more than {max_sites} sites: every ordered pair is refused")
-    arr = lookup_array(located, F.struct("lat", "lon", "key"), "_sites")
-    pairs = located.crossJoin(F.broadcast(arr)).select(
-        F.col("key").alias("from_key"),
-        F.explode(
-            F.transform(
-                F.col("_sites"),
-                lambda s: F.struct(
-                    s["key"].alias("to_key"),
-                    haversine_km(F.col("lat"), F.col("lon"), s["lat"], s["lon"]).alias("distance_km"),
-                ),
-            )
-        ).alias("_p"),
+    start = located.select(F.col("key").alias("from_key"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    end = located.select(F.col("key").alias("to_key"), "lat", "lon")
+    return start.crossJoin(end).select(
+        "from_key", "to_key", haversine_km(F.col("_lat"), F.col("_lon"), F.col("lat"), F.col("lon")).alias("distance_km")
     )
-    return pairs.select("from_key", "_p.to_key", "_p.distance_km")

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from caseload.functions import money, number
-from caseload.operators import rank_with_ties_bounded
 from caseload.plans import reference_sql as R
 from caseload.sources import drop_header_lines, pick_fields, read_table, table_from_csv_lines
 
 # Header names of the raw CSV files and the column names they map to.
 CENSUS_CSV_COLUMNS = {"Zip Code": "zip_code", "Average Household Size": "average_household_size"}
+CENSUS_HEADER = (
+    "Zip Code,Total Population,Median Age,Total Males,Total Females,Total Households,Average Household Size"
+)
 INCOME_CSV_COLUMNS = {"Zip Code": "zip_code", "Estimated Median Income": "median_income"}
 
 
@@ -70,7 +73,10 @@ def first_zip_results(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def top_income_per_person_zips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ZIP codes with the k highest income per person, ties at the cut all kept."""
-    ranked = rank_with_ties_bounded(income_per_person(spark, tables_dir), "income_per_person", k)
+    # Spark keeps only rows that can still make the cut before it gathers them for the ranking.
+    place = F.rank().over(Window.orderBy(F.col("income_per_person").desc()))
+    known = income_per_person(spark, tables_dir).where(F.col("income_per_person").isNotNull())
+    ranked = known.withColumn("rank", place).where(F.col("rank") <= k)
     return ranked.select("zip_code", "income_per_person", "rank").orderBy(
         F.col("income_per_person").desc(), F.col("zip_code").asc()
     )
@@ -87,8 +93,12 @@ def approx_income_per_person_quantiles(spark: SparkSession, tables_dir: str, acc
 
 
 def census_fields_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Census ZIP code (field 0) and household size (field 6) from each raw CSV line, headers dropped."""
-    lines = drop_header_lines(read_table(spark, tables_dir, "census_lines"))
+    """Census ZIP code (field 0) and household size (field 6) from each raw CSV line.
+
+    Header lines are known by their text, so neither the order of the lines nor how they are
+    spread over files matters.
+    """
+    lines = drop_header_lines(read_table(spark, tables_dir, "census_lines"), CENSUS_HEADER)
     return pick_fields(lines, [0, 6], ["zip_code", "household_size"])
 
 

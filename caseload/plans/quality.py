@@ -105,7 +105,11 @@ def defect_counts(reports: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROA
 def incident_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each known defect check, per period table."""
     tables = [read_table(spark, tables_dir, t).withColumn("source", F.lit(s)) for s, t in PERIOD_TABLES.items()]
-    return defect_counts(stack(tables))
+    counts = defect_counts(stack(tables))
+    # A table without rows has no group, but its checks still count as passed.
+    rows = [(source, check) for source in PERIOD_TABLES for check in QUALITY_CHECKS]
+    expected = spark.createDataFrame(rows, "source string, check string")
+    return expected.join(counts, ["source", "check"], "left").select("source", "check", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def revised_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

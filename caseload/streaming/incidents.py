@@ -12,6 +12,7 @@ which commits each batch exactly once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,11 +142,13 @@ INGESTED_COLUMNS = (
 def ingest_stream(stream: DataFrame, sources: dict[str, str] = None) -> DataFrame:
     """Trimmed incident rows tagged with ``source``, the period named by the file they came from.
 
-    ``sources`` maps a file-name stem to its source label (the period tables by default).
+    ``sources`` maps a table name to its source label (the period tables by default). The table
+    may be a file of that name or a folder of files; of any other file, the name is the source.
     """
     sources = sources or {table: label for label, table in PERIOD_TABLES.items()}
+    path = F.col("_metadata.file_path")
     stem = F.regexp_extract(F.col("_metadata.file_name"), r"^([^.]+)", 1)
-    label = F.coalesce(*[F.when(stem == k, F.lit(v)) for k, v in sources.items()], stem)
+    label = F.coalesce(*[F.when(path.rlike(rf"/{re.escape(k)}(\.[^/]*)?(/|$)"), F.lit(v)) for k, v in sources.items()], stem)
     rows = stream.select(*INCIDENT_SCHEMA.fieldNames(), label.alias("source"))
     return trim_values(rows).select(*INGESTED_COLUMNS)
 

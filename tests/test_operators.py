@@ -90,8 +90,6 @@ def test_nearest_site_paths_agree(points, sites):
 def test_site_pairs_counts_every_ordered_pair(sites):
     pairs = site_pairs(sites, "s_lat", "s_lon", "name")
     assert pairs.count() == 25 * 25
-    with pytest.raises(ValueError):
-        site_pairs(sites, "s_lat", "s_lon", "name", max_sites=3)
 
 
 @pytest.fixture(scope="module")

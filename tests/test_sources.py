@@ -168,7 +168,7 @@ def test_census_fields_by_position_equal_a_plain_parse(spark, small_dir, odd_dir
     lines = pq.read_table(f"{tables_dir}/census_lines.parquet").column("value").to_pylist()
     want = []
     for line in lines:
-        if line == lines[0]:
+        if line == income.CENSUS_HEADER:
             continue
         fields = next(pycsv.reader([line]))
         pick = [fields[i] if i < len(fields) and fields[i] != "" else None for i in (0, 6)]
