@@ -35,7 +35,7 @@ from caseload.llm.fm_index import seen_earlier
 from caseload.llm.words import blocks, window_codes, word_codes
 
 # An index is built once this many words are together, at the next change of anchor.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 
 _ANCHORS = "anchor long, known boolean, doc_id long, first int"
 _PASSAGES = "anchor long, doc_id long, first int, last int, words binary"

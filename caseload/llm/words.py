@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 
 # Texts are gathered up to this many bytes before they are handled together.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
