@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from caseload.functions._util import as_col
 
 # Timestamp layout of the incident files: two-digit month and day, 12-hour clock with AM/PM.
-EVENT_TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+_EVENT_SHAPE = r"(?i)^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M$"
 # Bare dates accepted by the lenient reading: one- or two-digit month and day, four-digit year.
-BARE_DATE_FORMAT = "M/d/yyyy"
 _BARE_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _PADDED_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _WHOLE_NUMBER_SHAPE = r"^[+-]?[0-9]+$"
@@ -45,8 +44,14 @@ def money(c: Column | str) -> Column:
     return _finite(F.trim(F.translate(as_col(c), "$,", "")))
 
 
+def _calendar(date: Column, hour: Column, minute: Column, second: Column) -> Column:
+    # Built from its parts: parsing to an instant first would shift times that the session's zone skips.
+    month, day, year = (F.get(F.split(date, "/"), F.lit(i)).try_cast("int") for i in range(3))
+    return F.when(year > 0, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
 def event_timestamp(c: Column | str, lenient: bool = False, first_token: bool = False) -> Column:
-    """Parse a report timestamp as a calendar value without zone (``timestamp_ntz``).
+    """Read a report timestamp as a calendar value without zone (``timestamp_ntz``).
 
     Strict reading takes only ``MM/dd/yyyy hh:mm:ss AM/PM``. With ``lenient`` a value that
     fails is read again as a bare date at midnight: the whole text as ``MM/dd/yyyy`` by
@@ -54,7 +59,12 @@ def event_timestamp(c: Column | str, lenient: bool = False, first_token: bool =
     two-digit month and day. Impossible dates such as 02/30 are null either way.
     """
     t = F.trim(as_col(c))
-    strict = F.try_to_timestamp(t, F.lit(EVENT_TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+
+    def part(start: int) -> Column:
+        return F.substring(t, start, 2).try_cast("int")
+
+    hour = part(12) % 12 + F.when(F.upper(F.substring(t, 21, 1)) == "P", 12).otherwise(0)
+    strict = F.when(t.rlike(_EVENT_SHAPE), _calendar(F.substring(t, 1, 10), hour, part(15), part(18)))
     if not lenient:
         return strict
     if first_token:
@@ -63,9 +73,7 @@ def event_timestamp(c: Column | str, lenient: bool = False, first_token: bool =
     else:
         head = t
         shape = _PADDED_DATE_SHAPE
-    bare = F.when(
-        head.rlike(shape), F.try_to_timestamp(head, F.lit(BARE_DATE_FORMAT)).cast("timestamp_ntz")
-    )
+    bare = F.when(head.rlike(shape), _calendar(head, F.lit(0), F.lit(0), F.lit(0)))
     return F.coalesce(strict, bare)
 
 

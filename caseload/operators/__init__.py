@@ -12,11 +12,8 @@ from caseload.operators.lookup import (
 from caseload.operators.nearest import nearest_site, site_pairs
 from caseload.operators.relational import (
     add_counts,
-    collect_sorted,
     flag_totals,
-    flatten_first,
     merge_partials,
-    rank_with_ties_bounded,
     stack,
     top_k,
 )
@@ -26,14 +23,11 @@ __all__ = [
     "DEFAULT_MAX_INLINE_VALUES",
     "add_counts",
     "bounded_row_count",
-    "collect_sorted",
     "flag_tokens",
     "flag_totals",
-    "flatten_first",
     "lookup_array",
     "merge_partials",
     "nearest_site",
-    "rank_with_ties_bounded",
     "semi_join_tokens",
     "site_pairs",
     "small_values",

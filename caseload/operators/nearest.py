@@ -123,7 +123,7 @@ def nearest_site(
     n = len(few) if few is not None and len(few) == 0 else located.limit(max_broadcast_rows + 1).count()
     if n == 0:
         return points.where(F.lit(False)).select(
-            *points.columns, F.lit(None).cast("string").alias(key_name), F.lit(None).cast("double").alias(distance_name)
+            *points.columns, F.lit(None).cast(located.schema["key"].dataType).alias(key_name), F.lit(None).cast("double").alias(distance_name)
         )
     if n <= max_broadcast_rows:
         arrays = [lookup_array(located, F.struct("lat", "lon", "key"), "_sites0")]
@@ -138,9 +138,10 @@ def nearest_site(
     for arr in arrays:
         out = out.crossJoin(F.broadcast(arr))
     bests = [_best_in(f"_sites{i}", lat, lon) for i in range(len(arrays))]
-    best = bests[0] if len(bests) == 1 else F.least(*bests)
+    placed = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+    best = F.when(placed, bests[0] if len(bests) == 1 else F.least(*bests))
     out = out.withColumn("_best", best).drop(*[f"_sites{i}" for i in range(len(arrays))])
-    return out.where(F.col("_best").isNotNull()).select(
+    return out.select(
         *points.columns, F.col("_best.k").alias(key_name), F.col("_best.d").alias(distance_name)
     )
 

@@ -32,7 +32,7 @@ def flag_totals(
 def merge_partials(dfs: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Merge additive partial aggregates whose keys may overlap: union, then sum per key."""
     return stack([d.select(*keys, *measures) for d in dfs]).groupBy(*keys).agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in measures]
+        *[F.sum(m).alias(m) for m in measures]
     )
 
 
@@ -65,56 +65,10 @@ def top_k(
     return df.withColumn(rank_name, fn.over(w)).where(F.col(rank_name) <= k)
 
 
-def rank_with_ties_bounded(df: DataFrame, value: str, k: int, ascending: bool = False, rank_name: str = "rank") -> DataFrame:
-    """Global competition rank (1 + rows strictly better), keeping rank <= k, without a global window.
-
-    A bounded top-k (each task keeps its k best, the driver merges them) fixes the cut
-    value, a single number. Rows at least as good as the cut are kept, however many tie
-    at it; their ranks come from the counts per distinct kept value, at most k of them,
-    joined back by value with a broadcast of that small table.
-    """
-    base = df.where(F.col(value).isNotNull())
-    order = F.col(value).asc() if ascending else F.col(value).desc()
-    best = [r[0] for r in base.select(value).orderBy(order).limit(k).collect()]
-    if not best:
-        return base.where(F.lit(False)).withColumn(rank_name, F.lit(None).cast("int"))
-    cut = best[-1]
-    better_or_equal = (F.col(value) <= F.lit(cut)) if ascending else (F.col(value) >= F.lit(cut))
-    kept = base.where(better_or_equal)
-    per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_name)
-    ).where(F.col(rank_name) <= k)
-    return kept.join(F.broadcast(ranks), on=value, how="inner")
-
-
-def collect_sorted(
-    df: DataFrame, keys: Sequence[str], fields: Sequence[str], ascending: bool = True, name: str = "items"
-) -> DataFrame:
-    """Gather each group's records into a list ordered by ``fields`` (first field first).
-
-    The whole group becomes one value, so use it only where groups are known to be small.
-    """
-    items = F.sort_array(F.collect_list(F.struct(*fields)), asc=ascending)
-    return df.groupBy(*keys).agg(items.alias(name))
-
-
-def flatten_first(df: DataFrame, column: str, k: int, position_name: str = "position") -> DataFrame:
-    """Turn the first ``k`` items of a list column into rows numbered from 1."""
-    others = [c for c in df.columns if c != column]
-    return df.select(*others, F.posexplode(F.slice(F.col(column), 1, k)).alias("_pos", "_item")).select(
-        *others, (F.col("_pos") + 1).cast("int").alias(position_name), "_item"
-    )
-
-
 __all__ = [
     "add_counts",
-    "collect_sorted",
     "flag_totals",
-    "flatten_first",
     "merge_partials",
-    "rank_with_ties_bounded",
     "stack",
     "top_k",
 ]

@@ -5,24 +5,19 @@ what and when: precinct, offence code, weapon code, victim age, sex and descent,
 and weekday of the incident and the filing delay. Categorical inputs are indexed and
 one-hot encoded; their vocabularies are the distinct values, small by nature (precincts,
 offence codes, weapon codes), so the indexers' fit is a bounded distinct per column.
-Training is MLlib's distributed tree aggregation over the prepared rows, which are
-written once to the session's shared checkpoint folder so every optimizer iteration
-reads compact feature rows instead of re-parsing the raw tables, and a lost executor
-recomputes only its part of one pass.
-
-Rows are split into training and held-out sets by a hash of the report number, so the
-split is deterministic, needs no shuffle and keeps revised copies of one report on the
-same side. Open cases (status ``UNK`` or ``Invest Cont``) are scored with the chance
-that they end up closed.
+Prepared rows are written once to the session's shared checkpoint folder, and both
+training and scoring read them from there.
+
+A recent open case says little: it may still be closed. So only cases reported long
+enough before the newest one are learned from. Report numbers are dealt into two halves
+by hash, and each half is scored by the model of the other, so no case is scored by a
+model that has seen it, revised copies of one report included.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +36,10 @@ CATEGORICAL = ("precinct", "crm_cd", "weapon_used_cd", "vict_sex", "vict_descent
 # Numeric inputs of the model.
 NUMERIC = ("age", "age_missing", "hour", "log_delay_days", "delay_missing")
 
-# Share of report numbers held out to measure the model (by hash, not by sampling).
-HOLDOUT_SHARE = 0.2
+# A case reported this many days before the newest report counts as settled.
+SETTLED_DAYS = 365
+# Each model learns from about this many rows, chosen by a hash of the report number.
+TRAINING_ROWS = 1_000_000
 
 
 def closure_features(reports: DataFrame) -> DataFrame:
@@ -65,6 +62,7 @@ def closure_features(reports: DataFrame) -> DataFrame:
     return reports.select(
         "dr_no",
         "source",
+        F.to_date(reported).alias("reported"),
         category("area_name").alias("precinct"),
         category("crm_cd").alias("crm_cd"),
         category("weapon_used_cd").alias("weapon_used_cd"),
@@ -81,12 +79,6 @@ def closure_features(reports: DataFrame) -> DataFrame:
     )
 
 
-def in_holdout(key: str = "dr_no", share: float = HOLDOUT_SHARE):
-    """True for the rows whose key hashes into the held-out share (deterministic, no shuffle)."""
-    buckets = 10_000
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)) < F.lit(int(share * buckets))
-
-
 def closure_model_spec(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     """Index and one-hot encode the categories, assemble the features, fit a logistic regression."""
     indexed = [f"{c}_idx" for c in CATEGORICAL]
@@ -101,50 +93,30 @@ def closure_model_spec(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     )
 
 
-@dataclass
-class ClosureModel:
-    """A fitted closure model with its held-out area under the ROC curve and row counts."""
-
-    model: PipelineModel
-    holdout_auc: float | None
-    training_rows: int
-    holdout_rows: int
+def closure_scores(features: DataFrame, settled_days: int = SETTLED_DAYS, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``features`` with ``closure_probability``, from a model that did not learn from the row's report.
 
-
-def fit_closure_model(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> ClosureModel:
-    """Fit on the training share of ``features`` and measure the area under ROC on the held-out share.
-
-    ``features`` comes from :func:`closure_features`; it is checkpointed to the shared
-    checkpoint folder first so the optimizer's passes read the prepared rows.
+    ``features`` comes from :func:`closure_features`. Where the other half holds no settled
+    case, there is nothing to learn from and the probability is null.
     """
-    prepared = features.withColumn("_holdout", in_holdout()).checkpoint()
-    train = prepared.where(~F.col("_holdout"))
-    holdout = prepared.where(F.col("_holdout"))
-    model = closure_model_spec(reg_param, max_iter).fit(train)
-    counts = prepared.groupBy("_holdout").count().collect()
-    n = {bool(r["_holdout"]): int(r["count"]) for r in counts}
-    auc = None
-    if n.get(True):
-        scored = model.transform(holdout)
-        if scored.select("label").distinct().limit(2).count() == 2:
-            auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    return ClosureModel(model, auc, n.get(False, 0), n.get(True, 0))
-
-
-def score_open_cases(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """``dr_no, source, precinct, crm_cd, closure_probability`` for every open case (map-only)."""
-    scored = model.transform(features.where(F.col("is_open")))
-    return scored.select(
-        "dr_no",
-        "source",
-        "precinct",
-        "crm_cd",
-        vector_to_array(F.col("probability")).getItem(1).alias("closure_probability"),
-    )
+    rows = features.withColumn("half", F.pmod(F.xxhash64("dr_no"), F.lit(2))).checkpoint()
+    newest = rows.agg(F.max("reported")).first()[0]
+    settled = rows.where(F.col("reported") <= F.date_sub(F.lit(newest).cast("date"), settled_days))
+    sizes = {r["half"]: r["count"] for r in settled.groupBy("half").count().collect()}
+    parts = []
+    for half in (0, 1):
+        mine, others = rows.where(F.col("half") == half), sizes.get(1 - half, 0)
+        if others:
+            chosen = F.pmod(F.xxhash64("dr_no", F.lit("chosen")), F.lit(max(1, others // training_rows))) == 0
+            model = closure_model_spec().fit(settled.where((F.col("half") == 1 - half) & chosen))
+            scored = model.transform(mine).withColumn("closure_probability", vector_to_array("probability").getItem(1))
+        else:
+            scored = mine.withColumn("closure_probability", F.lit(None).cast("double"))
+        parts.append(scored.select(*features.columns, "closure_probability"))
+    return parts[0].union(parts[1])
 
 
 def closure_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the closure model on both period tables and score every open case."""
-    features = closure_features(incident_reports(spark, tables_dir, columns=_READ))
-    fitted = fit_closure_model(features)
-    return score_open_cases(fitted.model, features)
+    """Chance of being closed for every open case of both period tables."""
+    scores = closure_scores(closure_features(incident_reports(spark, tables_dir, columns=_READ)))
+    return scores.where("is_open").select("dr_no", "source", "precinct", "crm_cd", "closure_probability")

@@ -22,6 +22,7 @@ from caseload.plans.stations import code_table
 from caseload.sources import (
     PERIOD_TABLES,
     clean_names,
+    incident_reports,
     read_csv,
     read_lines,
     read_table,
@@ -130,20 +131,22 @@ def typed_reports(reports: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.when(reason != "", reason))
 
 
-def clean_reports(reports: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the valid typed rows as ``reports`` and the others with a reason as ``quarantine``."""
-    typed = typed_reports(reports)
-    good = write_table(typed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS), out_dir, "reports")
-    bad = write_table(typed.where(F.col("reason").isNotNull()), out_dir, "quarantine")
-    return good, bad
+def clean_reports(reports: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write typed rows as the table ``reports``, parted by ``valid``; return the valid and the quarantined rows.
+
+    Both parts are written in one pass over the raw rows; quarantined rows carry a ``reason``.
+    """
+    typed = typed_reports(reports).withColumn("valid", F.col("reason").isNull())
+    path = f"{out_dir.rstrip('/')}/reports.parquet"
+    typed.write.mode("overwrite").partitionBy("valid").parquet(path)
+    written = reports.sparkSession.read.schema(typed.schema).parquet(path)
+    return written.where("valid").select(*TYPED_COLUMNS), written.where("not valid").drop("valid")
 
 
 def clean_incident_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One typed incident table from both periods; rows failing validation go to a quarantine table."""
-    out_dir = out_dir or work_path(spark, "clean")
-    raw = stack([read_table(spark, tables_dir, t).withColumn("source", F.lit(s)) for s, t in PERIOD_TABLES.items()])
-    good, _ = clean_reports(raw, out_dir)
-    return spark.read.parquet(good)
+    """One typed incident table from both periods; rows failing validation are set aside with a reason."""
+    good, _ = clean_reports(incident_reports(spark, tables_dir), out_dir or work_path(spark, "clean"))
+    return good
 
 
 # Columns kept in the current report table, in order.

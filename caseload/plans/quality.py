@@ -7,11 +7,10 @@ or precinct holding a large share of the rows is handled by map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions import event_timestamp, is_located, normalize_blanks, number, whole_number
-from caseload.operators import DEFAULT_MAX_BROADCAST_ROWS, bounded_row_count
 from caseload.plans import reference_sql as R
 from caseload.sources import PERIOD_TABLES, read_table, stack, work_path, write_table
 
@@ -33,72 +32,38 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _with_row_hash(df: DataFrame) -> DataFrame:
-    return df.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+def _row_digest(df: DataFrame) -> Column:
+    """256-bit digest of a whole row; a null and an empty text differ, and so do shifted values."""
+    parts = []
+    for name in df.columns:
+        text = F.col(f"`{name}`").cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def repeated_hashes(df: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """64-bit row hashes that occur more than once, checkpointed, and whether they may be broadcast.
-
-    Counting hashes shuffles 16 bytes per distinct hash (combined map-side) instead of
-    whole rows. A row whose hash occurs once has no copy; rows sharing a hash are true
-    copies or rare collisions, which the exact grouping that follows tells apart.
-    """
-    hashes = (
-        _with_row_hash(df).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    ).checkpoint()
-    return hashes, bounded_row_count(hashes, max_broadcast_rows) <= max_broadcast_rows
-
-
-def candidate_groups(df: DataFrame, hashes: DataFrame, broadcastable: bool) -> DataFrame:
-    """Rows whose hash repeats, grouped on all their columns with ``copies``; exact.
-
-    Only these rows cross the network whole. The repeated-hash set is broadcast when its
-    size allows (then the table is filtered where it lies), else joined by shuffle.
-    Groups with one copy are hash collisions, not repeats.
-    """
-    side = F.broadcast(hashes) if broadcastable else hashes
-    return repeated_rows(_with_row_hash(df).join(side, on="_h", how="left_semi").drop("_h"))
-
-
-def distinct_rows(df: DataFrame, hashes: DataFrame, broadcastable: bool, candidates: DataFrame) -> DataFrame:
-    """``df`` without repeated rows: rows with a unique hash as they are, plus one row per candidate group."""
-    side = F.broadcast(hashes) if broadcastable else hashes
-    unique = _with_row_hash(df).join(side, on="_h", how="left_anti").drop("_h")
-    return unique.unionByName(candidates.drop("copies"))
-
-
-def defect_counts(reports: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def defect_counts(reports: DataFrame) -> DataFrame:
     """``source, check, rows`` for each defect check of each source table (0 when none fail).
 
-    ``reports`` holds the rows of all source tables with a ``source`` column. The seven
-    value checks are summed per source in the scan stage (one partial row per task).
-    The repeat check hashes every row, the source included, and counts hashes: 16 bytes
-    a row cross the network instead of whole rows. Only rows whose hash repeats, true
-    copies or rare collisions, are then grouped on all columns for the exact count.
+    ``reports`` holds the rows of all source tables with a ``source`` column. One scan reduces
+    each row to its digest and one number whose bits are the failed value checks. Rows are
+    counted per digest, so copies show and no whole row crosses the network.
     """
     status = F.trim("status_desc")
-    flags = {
-        "date_occ_unparsed": event_timestamp("date_occ").isNull(),
-        "age_missing": whole_number("vict_age").isNull(),
-        "age_zero_or_negative": F.coalesce(whole_number("vict_age") <= 0, F.lit(False)),
-        "area_name_null": F.trim("area_name").isNull(),
-        "status_null_or_empty": status.isNull() | (status == ""),
-        "mocodes_null": F.col("mocodes").isNull(),
-        "unlocated": ~F.coalesce(is_located(number("lat"), number("lon")), F.lit(False)),
-    }
-    sums = reports.groupBy("source").agg(
-        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in flags.items()]
-    )
-    hashes, broadcastable = repeated_hashes(reports, max_broadcast_rows)
-    repeats = (
-        candidate_groups(reports, hashes, broadcastable)
-        .groupBy("source")
-        .agg(F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_row"))
-    )
-    wide = sums.join(repeats, on="source", how="left").select(
-        "source", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS]
-    )
+    checks = [
+        event_timestamp("date_occ").isNull(),
+        whole_number("vict_age").isNull(),
+        F.coalesce(whole_number("vict_age") <= 0, F.lit(False)),
+        F.trim("area_name").isNull(),
+        status.isNull() | (status == ""),
+        F.col("mocodes").isNull(),
+        ~F.coalesce(is_located(number("lat"), number("lon")), F.lit(False)),
+    ]
+    failed = sum((F.when(check, 1 << bit).otherwise(0) for bit, check in enumerate(checks)), F.lit(0))
+    rows = reports.select("source", _row_digest(reports).alias("digest"), failed.alias("failed"))
+    counted = rows.groupBy("source", "digest", "failed").agg(F.count(F.lit(1)).alias("copies"))
+    measures = [F.when(F.col("failed").bitwiseAND(1 << bit) != 0, F.col("copies")).otherwise(0) for bit in range(len(checks))]
+    measures.append(F.col("copies") - 1)
+    wide = counted.groupBy("source").agg(*[F.sum(m).alias(name) for m, name in zip(measures, QUALITY_CHECKS, strict=True)])
     return wide.unpivot("source", list(QUALITY_CHECKS), "check", "rows")
 
 
@@ -180,22 +145,16 @@ def precinct_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write each period table without repeated rows under ``out_dir``; return the repeated groups.
 
-    Row hashes of both tables (the source included) are counted in one pass to find the
-    possible copies; only those rows are grouped whole, once, and checkpointed. Each
-    table is then written as its unique-hash rows, which pass through with no shuffle,
-    plus one row per candidate group, in its own column order.
+    Each table is grouped once on all its columns, which also counts the copies. The groups are
+    stored, and both the clean table and the report of repeated rows are read from there.
     """
-    tables = {source: read_table(spark, tables_dir, table) for source, table in PERIOD_TABLES.items()}
-    stacked = stack([df.withColumn("source", F.lit(source)) for source, df in tables.items()])
-    hashes, broadcastable = repeated_hashes(stacked)
-    candidates = candidate_groups(stacked, hashes, broadcastable).checkpoint()
-    for source, df in tables.items():
-        rows = stacked.where(F.col("source") == source)
-        mine = candidates.where(F.col("source") == source)
-        distinct = distinct_rows(rows, hashes, broadcastable, mine).select(*df.columns)
-        write_table(distinct, out_dir, PERIOD_TABLES[source])
-    repeated = candidates.where(F.col("copies") > 1)
-    return repeated.select("source", "dr_no", "copies")
+    repeated = []
+    for source, table in PERIOD_TABLES.items():
+        df = read_table(spark, tables_dir, table)
+        groups = repeated_rows(df).checkpoint()
+        write_table(groups.select(*df.columns), out_dir, table)
+        repeated.append(groups.where("copies > 1").select(F.lit(source).alias("source"), "dr_no", "copies"))
+    return stack(repeated)
 
 
 def dedupe_incident_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +94,13 @@ def incident_reports(
     """Both period tables combined by column name, each row tagged with its ``source`` period.
 
     ``columns`` restricts the projection so only the needed columns are read from Parquet.
+    A column that one file lacks is null for its rows; one that all files lack is an error.
     """
     parts = []
     for source, table in periods.items():
         df = read_table(spark, base, table)
         if columns is not None:
-            df = df.select(*columns)
+            df = df.select(*[c for c in columns if c in df.columns])
         parts.append(df.withColumn("source", F.lit(source)))
-    return stack(parts)
+    reports = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return reports if columns is None else reports.select(*columns, "source")

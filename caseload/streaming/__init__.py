@@ -4,10 +4,11 @@ from caseload.streaming.incidents import (
     incremental_incident_ingest,
     incident_stream,
     ingest_stream,
+    read_counts,
     running_closure_totals,
     running_victim_age_groups,
-    running_weapon_station_counts,
     start_counts,
+    start_weapon_station_counts,
     streaming_closure_totals,
     streaming_victim_age_groups,
     streaming_weapon_station_counts,
@@ -17,10 +18,11 @@ __all__ = [
     "incident_stream",
     "incremental_incident_ingest",
     "ingest_stream",
+    "read_counts",
     "running_closure_totals",
     "running_victim_age_groups",
-    "running_weapon_station_counts",
     "start_counts",
+    "start_weapon_station_counts",
     "streaming_closure_totals",
     "streaming_victim_age_groups",
     "streaming_weapon_station_counts",

@@ -5,23 +5,25 @@ picked up as they land and files already processed are never read again (the sou
 records them in the checkpoint). Running counts are stateful aggregations without a
 watermark: a late row for any year still updates its group, and the state (one row per
 group) lives in the checkpointed state store, so a restart resumes from the last
-committed batch. Each trigger rewrites the complete result table (idempotent, so a
-retried batch cannot double-count). The ingest stream appends to a Parquet file sink,
+committed batch. Each batch writes the complete result to a folder named by its number, so
+a retried batch cannot double-count and a reader always finds a complete result. Counts
+that need lookups of any size are made per batch and added to the totals of the batch
+before. The ingest stream appends to a Parquet file sink,
 which commits each batch exactly once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from caseload.functions import age_group, event_year, has_phrase, is_closed, whole_number
-from caseload.operators import flag_totals
-from caseload.plans.stations import located_reports, per_station, weapon_codes, weapon_reports, with_nearest_station
+from caseload.operators import flag_totals, merge_partials
+from caseload.plans.stations import located_reports, weapon_codes, weapon_reports, with_nearest_station
 from caseload.plans.victims import AGGRAVATED_ASSAULT
 from caseload.sources import INCIDENT_SCHEMA, PERIOD_TABLES, read_table, trim_values, work_path
 
@@ -49,28 +51,35 @@ def period_glob(tables_dir: str, tables: Sequence[str] = tuple(PERIOD_TABLES.val
     return f"{tables_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"
 
 
-def start_counts(result: DataFrame, out_dir: str, processing_time: str | None = None) -> StreamingQuery:
-    """Start keeping a streaming aggregate's full result current at ``<out_dir>/result``.
+def _start(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, mode: str, processing_time: str | None
+) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/progress").foreachBatch(write)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
-    Progress and state live in ``<out_dir>/progress``; restarting with the same folder
-    resumes from the last committed batch. Each batch rewrites the small result table
-    whole (the aggregate in complete mode), so a retried batch cannot double-count.
-    With ``processing_time`` (such as ``"1 minute"``) the query keeps running on that
-    schedule; without it, it processes the files present now and stops.
-    """
 
-    out_path = f"{out_dir}/result"
+def _write_totals(totals: DataFrame, out_dir: str, batch_id: int) -> None:
+    # One file, since a file appears whole or not at all; totals have one row per group.
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/result/batch={batch_id}")
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
 
-    writer = (
-        result.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out_dir}/progress")
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals of the last complete batch that :func:`start_counts` or a similar job wrote to ``out_dir``."""
+    results = spark.read.parquet(f"{out_dir}/result")
+    last = results.agg(F.max("batch")).first()[0]
+    return results.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
+def start_counts(result: DataFrame, out_dir: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping a streaming aggregate's full result current; :func:`read_counts` reads it.
+
+    Progress and state live in ``<out_dir>/progress``; restarting with the same folder
+    resumes from the last committed batch. With ``processing_time`` (such as ``"1 minute"``)
+    the query keeps running on that schedule; without it, it processes the files present now
+    and stops.
+    """
+    return _start(result, lambda batch, number: _write_totals(batch, out_dir, number), out_dir, "complete", processing_time)
 
 
 def running_victim_age_groups(stream: DataFrame, phrase: str = AGGRAVATED_ASSAULT) -> DataFrame:
@@ -91,46 +100,57 @@ def running_closure_totals(stream: DataFrame) -> DataFrame:
     return flag_totals(rows, ["year", "precinct"], F.col("_closed"), "total_cases", "closed_cases")
 
 
-def running_weapon_station_counts(stream: DataFrame, code_lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Streaming weapon-related reports per nearest station, joined to static code and station lookups.
+def start_weapon_station_counts(
+    stream: DataFrame, code_lines: DataFrame, stations: DataFrame, out_dir: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start keeping weapon-related reports and summed distances per nearest station current.
 
-    The static lookups are read and size-checked once when the query starts; every
-    micro-batch then meets them as constants in its tasks (a broadcast lookup join
-    without join keys), and only the per-station counts and distance sums are state.
+    Each batch is counted like a stored table, so the lookups may have any size and are read
+    anew. Its counts are added to the totals that the batch before it wrote; see
+    :func:`start_counts` for progress and schedule.
     """
-    points = located_reports(weapon_reports(stream, weapon_codes(code_lines)))
-    return per_station(with_nearest_station(points, stations))
 
+    def write(batch: DataFrame, number: int) -> None:
+        points = located_reports(weapon_reports(batch, weapon_codes(code_lines)))
+        totals = with_nearest_station(points, stations).groupBy("division").agg(
+            F.count(F.lit(1)).alias("crime_count"), F.sum("distance_km").alias("total_km")
+        )
+        if number > 0:
+            before = batch.sparkSession.read.parquet(f"{out_dir}/result/batch={number - 1}")
+            totals = merge_partials([before, totals], ["division"], ["crime_count", "total_km"])
+        _write_totals(totals, out_dir, number)
+
+    return _start(stream, write, out_dir, "append", processing_time)
 
-def _run_counts(
-    spark: SparkSession, result: DataFrame, out_dir: str | None, purpose: str
-) -> str:
+
+def _run_counts(spark: SparkSession, result: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
     out_dir = out_dir or work_path(spark, purpose)
     start_counts(result, out_dir).awaitTermination()
-    return f"{out_dir}/result"
+    return read_counts(spark, out_dir)
 
 
 def streaming_victim_age_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep aggravated-assault victim counts per age group current as incident files stream in."""
     stream = incident_stream(spark, period_glob(tables_dir))
-    path = _run_counts(spark, running_victim_age_groups(stream), out_dir, "victims-stream")
-    return spark.read.parquet(path).orderBy(F.col("victim_count").desc(), "age_group")
+    counts = _run_counts(spark, running_victim_age_groups(stream), out_dir, "victims-stream")
+    return counts.orderBy(F.col("victim_count").desc(), "age_group")
 
 
 def streaming_closure_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain total and closed case counts per year and precinct as incident files stream in."""
     stream = incident_stream(spark, period_glob(tables_dir))
-    return spark.read.parquet(_run_counts(spark, running_closure_totals(stream), out_dir, "closure-stream"))
+    return _run_counts(spark, running_closure_totals(stream), out_dir, "closure-stream")
 
 
 def streaming_weapon_station_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count streaming weapon-related reports by nearest station against fixed lookups."""
+    out_dir = out_dir or work_path(spark, "weapon-stream")
     stream = incident_stream(spark, period_glob(tables_dir))
-    result = running_weapon_station_counts(
-        stream, read_table(spark, tables_dir, "mo_code_lines"), read_table(spark, tables_dir, "police_stations")
-    )
-    path = _run_counts(spark, result, out_dir, "weapon-stream")
-    return spark.read.parquet(path).orderBy(F.col("crime_count").desc(), "division")
+    codes, sites = read_table(spark, tables_dir, "mo_code_lines"), read_table(spark, tables_dir, "police_stations")
+    start_weapon_station_counts(stream, codes, sites, out_dir).awaitTermination()
+    average = (F.col("total_km") / F.col("crime_count")).alias("average_distance_km")
+    counts = read_counts(spark, out_dir).select("division", "crime_count", average)
+    return counts.orderBy(F.col("crime_count").desc(), "division")
 
 
 # Columns written by the incremental ingest, in order.

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from helpers import write_tables
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from caseload.plans import closure_model, codes, income, stations
@@ -151,17 +152,32 @@ def _made_up_reports(n=3000, seed=7):
     return out
 
 
-def test_closure_model_learns_a_clear_signal(spark):
+def test_closure_model_learns_a_clear_signal(spark, monkeypatch):
     schema = (
         "dr_no bigint, area_name string, crm_cd string, weapon_used_cd string, vict_age string, vict_sex string, "
         "vict_descent string, time_occ string, date_occ string, date_rptd string, status_desc string, source string"
     )
     reports = spark.createDataFrame(_made_up_reports(), schema)
-    features = closure_model.closure_features(reports)
-    fitted = closure_model.fit_closure_model(features)
-    assert fitted.holdout_rows > 300 and fitted.training_rows > 2000
-    assert fitted.holdout_auc > 0.85
-    scored = closure_model.score_open_cases(fitted.model, features)
+    learned = []
+    build = closure_model.closure_model_spec
+
+    class Watched:
+        """The real model, which notes what it learned from and refuses to score any of it."""
+
+        def fit(self, rows):
+            self.model, self.seen = build().fit(rows), {r[0] for r in rows.select("dr_no").collect()}
+            learned.append(len(self.seen))
+            return self
+
+        def transform(self, rows):
+            assert self.seen.isdisjoint(r[0] for r in rows.select("dr_no").collect())
+            return self.model.transform(rows)
+
+    monkeypatch.setattr(closure_model, "closure_model_spec", Watched)
+    scores = closure_model.closure_scores(closure_model.closure_features(reports), settled_days=0)
+    assert sum(learned) == 3000
+    assert BinaryClassificationEvaluator(rawPredictionCol="closure_probability").evaluate(scores) > 0.85
+    scored = scores.where("is_open")
     means = {r["precinct"]: r["p"] for r in scored.groupBy("precinct").agg(F.avg("closure_probability").alias("p")).collect()}
     assert means["North"] > 0.7 > 0.3 > means["South"]
     open_cases = reports.where(F.col("status_desc") != "Adult Arrest").count()

@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from caseload.operators import (
     add_counts,
-    collect_sorted,
     flag_tokens,
     flag_totals,
-    flatten_first,
     merge_partials,
     nearest_site,
-    rank_with_ties_bounded,
     semi_join_tokens,
     site_pairs,
     top_k,
@@ -142,26 +139,13 @@ def test_top_k_with_ties_equals_window_rank(scores):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_top_k_exact_equals_collect_sorted_then_flatten(scores):
+def test_top_k_exact_numbers_the_sorted_rows(scores):
     exact = top_k(scores, ["g"], [F.col("v").desc(), F.col("p").asc()], 3, ties=False)
-    negated = scores.withColumn("nv", -F.col("v"))
-    listed = flatten_first(collect_sorted(negated, ["g"], ["nv", "p"]), "items", 3)
-    via_lists = listed.select("g", F.col("_item.p").alias("p"), (-F.col("_item.nv")).alias("v"), F.col("position").alias("rank"))
-    assert normalized(exact.select("g", "p", "v", "rank").collect()) == normalized(via_lists.collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("p").asc())
+    want = scores.withColumn("rank", F.row_number().over(w)).where("rank <= 3")
+    assert normalized(exact.collect()) == normalized(want.collect())
 
 
-@pytest.mark.parametrize("k, ascending", [(1, False), (5, False), (5, True), (100, False)])
-def test_rank_with_ties_bounded_equals_global_rank(scores, k, ascending):
-    got = rank_with_ties_bounded(scores, "v", k, ascending=ascending)
-    order = F.col("v").asc() if ascending else F.col("v").desc()
-    want = scores.withColumn("rank", F.rank().over(Window.orderBy(order))).where(f"rank <= {k}")
-    assert normalized(got.select("g", "p", "v", "rank").collect()) == normalized(want.collect())
-
-
-def test_rank_with_ties_bounded_on_no_values(spark):
-    empty = spark.createDataFrame([("a", None)], "p string, v double")
-    assert rank_with_ties_bounded(empty, "v", 3).count() == 0
-
 
 def test_merge_partials_over_any_split_equals_one_aggregation(spark, scores):
     flagged = scores.withColumn("hit", F.col("v") > 2)

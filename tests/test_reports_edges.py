@@ -11,6 +11,7 @@ import pytest
 from helpers import STATIONS, normalized, write_tables
 from pyspark.sql import functions as F
 
+from caseload.functions import event_timestamp
 from caseload.plans import codes, income, ingest, precincts, quality, stations, trends, victims
 from caseload.sources import read_table
 
@@ -279,9 +280,7 @@ def test_clean_reports_quarantines_rows_with_a_reason(spark, built, tmp_path):
         read_table(spark, built, "incidents_2010s").withColumn("source", F.lit("2010s")),
         read_table(spark, built, "incidents_2020s").withColumn("source", F.lit("2020s")),
     ])
-    good, bad = ingest.clean_reports(raw, str(tmp_path))
-    kept = spark.read.parquet(good)
-    quarantined = spark.read.parquet(bad)
+    kept, quarantined = ingest.clean_reports(raw, str(tmp_path))
     assert kept.count() + quarantined.count() == 21
     reasons = {r["dr_no"]: r["reason"] for r in quarantined.collect()}
     assert reasons[1006] == "date_occ does not parse"
@@ -322,17 +321,35 @@ def test_command_line_writes_whole_reports(spark, built, tmp_path, capsys):
     assert "repeat_locations" in capsys.readouterr().out
 
 
-def test_hash_collisions_are_not_counted_as_repeats(spark):
-    """Rows (null, 'a') and ('a', null) share a row hash (nulls are skipped) but differ."""
-    df = spark.createDataFrame([(None, "a"), ("a", None), ("b", "b"), ("b", "b")], "x string, y string")
-    hashes, broadcastable = quality.repeated_hashes(df)
-    assert hashes.count() == 2
-    groups = quality.candidate_groups(df, hashes, broadcastable)
-    assert sorted((r["x"], r["y"], r["copies"]) for r in groups.where("copies > 1").collect()) == [("b", "b", 2)]
-    distinct = quality.distinct_rows(df, hashes, broadcastable, groups)
-    assert normalized(distinct.collect()) == normalized([(None, "a"), ("a", None), ("b", "b")])
-    shuffled = quality.distinct_rows(df, hashes, False, quality.candidate_groups(df, hashes, False))
-    assert normalized(shuffled.collect()) == normalized(distinct.collect())
+def test_repeats_are_told_from_shifted_and_missing_values(spark):
+    """Made-up rows: only the last two are copies; the others differ in where their text stands."""
+    columns = ["date_occ", "vict_age", "area_name", "status_desc", "mocodes", "lat", "lon"]
+    made = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("1:a", "b"), ("b", "b"), ("b", "b")]
+    df = spark.createDataFrame([("s", x, y, *[None] * 5) for x, y in made], ", ".join(f"{c} string" for c in ["source", *columns]))
+    counts = {r["check"]: r["rows"] for r in quality.defect_counts(df).collect()}
+    assert counts["repeated_row"] == 1
+    assert counts["age_missing"] == counts["mocodes_null"] == counts["unlocated"] == 7
+
+
+def test_calendar_times_do_not_follow_the_session_zone(spark):
+    """02:30 on 10 March 2019 does not exist in Los Angeles, but a report may say so."""
+    df = spark.createDataFrame([("03/10/2019 02:30:00 AM",), ("12/31/2019 12:00:05 PM",), ("02/30/2019 01:00:00 AM",), ("01/02/2019 12:00:00 AM",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = [r[0] for r in df.select(event_timestamp("t").cast("string")).collect()]
+            assert got == ["2019-03-10 02:30:00", "2019-12-31 12:00:05", None, "2019-01-02 00:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_period_file_may_lack_a_column(spark, built, tmp_path):
+    for table in ("incidents_2010s", "incidents_2020s"):
+        df = read_table(spark, built, table)
+        (df.drop("weapon_desc") if table.endswith("2010s") else df).write.parquet(f"{tmp_path}/{table}.parquet")
+    counted = {r["weapon_desc"]: r["reports"] for r in precincts.weapon_type_counts(spark, str(tmp_path)).collect() if r["source"] == "2010s"}
+    assert counted == {None: 12}
 
 
 def test_command_line_lists_reports_and_rejects_unknown_names(capsys):

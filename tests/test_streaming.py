@@ -4,6 +4,7 @@ must end with the same result as the batch report, and no file may be read twice
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from helpers import normalized
@@ -47,6 +48,22 @@ def test_restart_gives_the_batch_answer(spark, odd_dir, arriving, stream_job, ba
     assert normalized(final) == normalized(batch_job(spark, odd_dir).collect())
 
 
+def test_weapon_counts_with_many_codes_and_a_repeated_batch(spark, odd_dir, arriving, monkeypatch):
+    """Lookups above every size limit, and a batch that ran before its progress was saved."""
+    from caseload.operators import lookup
+
+    monkeypatch.setattr(stations, "semi_join_tokens", lambda *a: lookup.semi_join_tokens(*a, max_broadcast_rows=1, max_inline_values=1))
+    landing, out, deliver_rest = arriving
+    streams.streaming_weapon_station_counts(spark, landing, out)
+    deliver_rest()
+    streams.streaming_weapon_station_counts(spark, landing, out)
+    commits = sorted(Path(out, "progress", "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    for file in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
+        file.unlink(missing_ok=True)
+    final = streams.streaming_weapon_station_counts(spark, landing, out).collect()
+    assert normalized(final) == normalized(stations.weapon_crimes_by_station(spark, odd_dir).collect())
+
+
 def test_incremental_ingest_neither_loses_nor_repeats(spark, odd_dir, arriving):
     landing, out, deliver_rest = arriving
     first = streams.incremental_incident_ingest(spark, landing, out).count()
@@ -72,5 +89,5 @@ def test_a_scheduled_stream_picks_up_new_files(spark, odd_dir, arriving):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(f"{out}/result").collect()
+    got = streams.read_counts(spark, out).collect()
     assert normalized(got) == normalized(precincts.precinct_year_closure_totals(spark, odd_dir).collect())
