@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame building blocks."""
 
+from caseload.operators.components import connected_components
 from caseload.operators.lookup import (
     DEFAULT_MAX_BROADCAST_ROWS,
     DEFAULT_MAX_INLINE_VALUES,
@@ -23,6 +24,7 @@ __all__ = [
     "DEFAULT_MAX_INLINE_VALUES",
     "add_counts",
     "bounded_row_count",
+    "connected_components",
     "flag_tokens",
     "flag_totals",
     "lookup_array",

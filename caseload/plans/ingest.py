@@ -20,12 +20,14 @@ from caseload.operators import DEFAULT_MAX_BROADCAST_ROWS, bounded_row_count
 from caseload.plans import reference_sql as R
 from caseload.plans.stations import code_table
 from caseload.sources import (
+    INCIDENT_SCHEMA,
     PERIOD_TABLES,
     clean_names,
     incident_reports,
     read_csv,
     read_lines,
     read_table,
+    select_or_null,
     stack,
     trim_values,
     work_path,
@@ -101,6 +103,45 @@ def ingest_code_list(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(ingest_codes(read_table(spark, tables_dir, "mo_code_lines"), out_dir))
 
 
+def convert_files(spark: SparkSession, csv_files: Mapping[str, str], code_files: Mapping[str, str], out_dir: str) -> dict[str, str]:
+    """Convert CSV files and code-list text files to stored tables of text columns; return the path of each.
+
+    Names and values lose outer spaces and nothing else. Values of CSV files may hold line breaks.
+    """
+    tables = {name: trim_values(clean_names(read_csv(spark, path, multi_line=True))) for name, path in csv_files.items()}
+    tables |= {name: code_table(read_lines(spark, path)) for name, path in code_files.items()}
+    return {name: write_table(df, out_dir, name) for name, df in tables.items()}
+
+
+def profile_columns(table: DataFrame, name: str) -> DataFrame:
+    """One row per text column of ``table``: its rows, filled values and distinct filled values."""
+    columns = [(F.lit(c).alias("column_name"), F.nullif(F.col(f"`{c}`"), F.lit("")).alias("value")) for c in table.columns]
+    counts = table.select(F.inline(F.array(*[F.struct(*c) for c in columns]))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    # Columns of an empty table are listed too.
+    names = F.explode(F.array(*[F.lit(c) for c in table.columns]))
+    none = table.sparkSession.range(0, 1, 1, 1).select(names.alias("column_name"), F.lit(None).cast("string"), F.lit(0))
+    return counts.union(none).groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+    )
+
+
+def ingest_period_files(spark: SparkSession, files: Mapping[str, str], out_dir: str) -> str:
+    """Store Parquet files of reports, given by source label, as one table; return its path.
+
+    Columns are matched by name. One that a file lacks is null for its rows; only ``dr_no`` is
+    required. Text loses outer spaces.
+    """
+    parts = []
+    for source, path in files.items():
+        df = clean_names(spark.read.parquet(path))
+        if "dr_no" not in df.columns:
+            raise ValueError(f"{path} has no column dr_no")
+        parts.append(trim_values(select_or_null(df, INCIDENT_SCHEMA)).select(F.lit(source).alias("source"), "*"))
+    return write_table(stack(parts), out_dir, "reports")
+
+
 # Columns of the typed incident table, in order.
 TYPED_COLUMNS = (
     "source", "dr_no", "occurred", "reported", "area_name", "crm_cd_desc", "vict_age", "status_desc", "mo_codes",

@@ -52,6 +52,14 @@ def victim_profile_by_offence(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.groupBy("crm_cd", "age_group", "vict_sex").agg(F.count(F.lit(1)).alias("victims"))
 
 
+def victim_descent_by_precinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Victims per precinct and descent code; every row is one victim, and missing values are groups."""
+    reports = incident_reports(spark, tables_dir, columns=["area_name", "vict_descent"])
+    return reports.groupBy(F.trim("area_name").alias("precinct"), F.trim("vict_descent").alias("descent")).agg(
+        F.count("*").alias("victim_count")
+    )
+
+
 def repeat_locations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k street addresses with the most reports in each occurrence year, ties kept.
 
@@ -90,6 +98,10 @@ VICTIM_PROFILE_BY_OFFENCE_SQL = (
     "CASE WHEN trim(vict_sex) IS NULL OR trim(vict_sex) = '' THEN '(missing)' ELSE trim(vict_sex) END AS vict_sex "
     f"FROM {_ROWS}) GROUP BY ALL"
 )
+VICTIM_DESCENT_BY_PRECINCT_SQL = (
+    "SELECT trim(area_name) AS precinct, trim(vict_descent) AS descent, count(*) AS victim_count "
+    f"FROM {R.reports('area_name, vict_descent')} GROUP BY ALL"
+)
 REPEAT_LOCATIONS_SQL = (
     "SELECT year, location, reports, rank FROM (SELECT year, location, reports, "
     "CAST(rank() OVER (PARTITION BY year ORDER BY reports DESC) AS INTEGER) AS rank FROM "

@@ -23,15 +23,18 @@ def read_csv(
     header: bool = True,
     infer: bool = False,
     schema=None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a delimited file. Columns are text unless ``infer`` or a ``schema`` is given.
 
     Reading as text keeps leading zeros and written number forms; padding is kept too, so
-    trim with :func:`caseload.sources.trim_values` when it is not wanted.
+    trim with :func:`caseload.sources.trim_values` when it is not wanted. ``multi_line`` allows
+    line breaks inside quoted values; each file is then read by one task.
     """
     reader = (
         spark.read.option("sep", sep)
         .option("header", header)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

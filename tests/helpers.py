@@ -145,6 +145,23 @@ CENSUS = [
     ("90006", "59185", "32.4", "30254", "28931", "18617", "3.13"),
 ]
 
+STATUS_CHANGES = [
+    # dr_no, changed_on, status_desc
+    (1001, "02/20/2015 12:00:00 AM", "Adult Arrest"),
+    (1001, "02/20/2015 12:00:00 AM", "Adult Arrest"),  # an exact repeat
+    (1001, "03/01/2015 12:00:00 AM", "Invest Cont"),  # reopened
+    (1001, "03/01/2015 09:00:00 AM", " UNK "),
+    (1001, "05/10/2015", "Juv Other"),  # and closed again
+    (1002, "01/01/2014 12:00:00 AM", "Adult Arrest"),  # before its first report
+    (1002, "03/31/2015 12:00:00 AM", "Invest Cont"),
+    (1002, "03/31/2015 12:00:00 AM", "Adult Other"),  # closed wins at the same time
+    (1009, "soon", "Adult Arrest"),
+    (1009, None, "Adult Arrest"),
+    (1010, "10/30/2016 12:00:00 AM", None),
+    (2005, "05/10/2022 12:00:00 AM", "Adult Arrest"),  # on the day of its report
+    (9999, "05/10/2022 12:00:00 AM", "Adult Arrest"),  # no such report
+]
+
 INCOME_HEADER = ["Zip Code", "Community", "Estimated Median Income"]
 CENSUS_HEADER = [
     "Zip Code", "Total Population", "Median Age", "Total Males", "Total Females", "Total Households",
@@ -189,6 +206,11 @@ def write_tables(folder: str) -> str:
         f"{folder}/police_stations.parquet",
         {n: pa.array([s[i] for s in STATIONS], type=pa.int64() if i == 0 else pa.string()) for i, n in enumerate(names)},
     )
+    names = ["dr_no", "changed_on", "status_desc"]
+    _write(
+        f"{folder}/case_status_changes.parquet",
+        {n: pa.array([c[i] for c in STATUS_CHANGES], type=pa.int64() if i == 0 else pa.string()) for i, n in enumerate(names)},
+    )
     _write(f"{folder}/mo_code_lines.parquet", {"value": pa.array(CODE_LINES, type=pa.string())})
     inc_names = ["zip_code", "community", "median_income"]
     _write(f"{folder}/income_by_zip.parquet", {n: pa.array([r[i] for r in INCOME]) for i, n in enumerate(inc_names)})

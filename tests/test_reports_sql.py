@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from helpers import duck_views, normalized, write_tables
 
-from caseload.plans import codes, income, ingest, precincts, quality, stations, trends, victims
+from caseload.plans import cases, codes, income, ingest, precincts, quality, stations, trends, victims, weekly
 from caseload.streaming import incidents as streams
 
 CASES = {
@@ -82,6 +82,11 @@ CASES = {
     "victim_profile_by_offence": (trends.victim_profile_by_offence, trends.VICTIM_PROFILE_BY_OFFENCE_SQL),
     "repeat_locations": (trends.repeat_locations, trends.REPEAT_LOCATIONS_SQL),
     "premises_closure_rates": (trends.premises_closure_rates, trends.PREMISES_CLOSURE_RATES_SQL),
+    "victim_descent_by_precinct": (trends.victim_descent_by_precinct, trends.VICTIM_DESCENT_BY_PRECINCT_SQL),
+    "precinct_report_spikes": (weekly.precinct_report_spikes, weekly.PRECINCT_REPORT_SPIKES_SQL),
+    "time_to_closure_by_precinct": (cases.time_to_closure_by_precinct, cases.TIME_TO_CLOSURE_BY_PRECINCT_SQL),
+    "open_cases_by_month": (cases.open_cases_by_month, cases.OPEN_CASES_BY_MONTH_SQL),
+    "report_backlog_by_year": (cases.report_backlog_by_year, cases.REPORT_BACKLOG_BY_YEAR_SQL),
     "weapon_types_by_station": (stations.weapon_types_by_station, stations.WEAPON_TYPES_BY_STATION_SQL),
 }
 
