@@ -10,69 +10,20 @@ the same report. Without report names the four headline reports run.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from caseload.plans import (
-    closure_model,
-    codes,
-    income,
-    precincts,
-    quality,
-    stations,
-    trends,
-    victims,
-)
+from caseload.plans import cases, closure_model, codes, income, precincts, quality, series, stations, trends, victims, weekly
 
-# Reports the command can run, by name. Jobs that manage their own output (ingest,
-# upserts, streaming) are called from Python instead.
+# Every report of these modules can be run by the name of its function. Jobs that manage their
+# own output (ingest, upserts, streaming) are called from Python instead.
 REPORTS = {
-    "victim_age_groups": victims.victim_age_groups,
-    "victim_age_groups_udf": victims.victim_age_groups_udf,
-    "victim_age_groups_known": victims.victim_age_groups_known,
-    "victim_age_groups_by_year": victims.victim_age_groups_by_year,
-    "victim_age_groups_by_precinct": victims.victim_age_groups_by_precinct,
-    "top_precincts": precincts.top_precincts,
-    "top_precincts_sql": precincts.top_precincts_sql,
-    "top_precincts_exact": precincts.top_precincts_exact,
-    "precinct_year_closure_totals": precincts.precinct_year_closure_totals,
-    "precinct_closure_ranking": precincts.precinct_closure_ranking,
-    "precinct_rank_trend": precincts.precinct_rank_trend,
-    "precinct_year_summary": precincts.precinct_year_summary,
-    "closure_rate_by_crime_type": precincts.closure_rate_by_crime_type,
-    "weapon_type_counts": precincts.weapon_type_counts,
-    "report_delay_by_precinct": precincts.report_delay_by_precinct,
-    "late_filings_by_year": precincts.late_filings_by_year,
-    "closure_likelihood_model": closure_model.closure_likelihood_model,
-    "weapon_code_list": stations.weapon_code_list,
-    "weapon_crimes_by_station": stations.weapon_crimes_by_station,
-    "weapon_crimes_by_station_year": stations.weapon_crimes_by_station_year,
-    "nearest_station_per_report": stations.nearest_station_per_report,
-    "station_workload": stations.station_workload,
-    "nearest_station_mismatch": stations.nearest_station_mismatch,
-    "approx_distance_quantiles_by_station": stations.approx_distance_quantiles_by_station,
-    "station_pair_distances": stations.station_pair_distances,
-    "grid_cell_density": stations.grid_cell_density,
-    "located_report_counts": stations.located_report_counts,
-    "station_catchment_refinement": stations.station_catchment_refinement,
-    "income_per_person": income.income_per_person,
-    "income_per_person_valid": income.income_per_person_valid,
-    "income_per_person_csv": income.income_per_person_csv,
-    "top_income_per_person_zips": income.top_income_per_person_zips,
-    "approx_income_per_person_quantiles": income.approx_income_per_person_quantiles,
-    "zip_join_coverage": income.zip_join_coverage,
-    "mo_code_frequency": codes.mo_code_frequency,
-    "unknown_mo_codes": codes.unknown_mo_codes,
-    "top_mo_codes_per_precinct": codes.top_mo_codes_per_precinct,
-    "approx_distinct_mo_codes_by_precinct": codes.approx_distinct_mo_codes_by_precinct,
-    "incident_quality_summary": quality.incident_quality_summary,
-    "revised_reports": quality.revised_reports,
-    "crime_description_variants": quality.crime_description_variants,
-    "precinct_name_variants": quality.precinct_name_variants,
-    "monthly_report_counts": trends.monthly_report_counts,
-    "victim_profile_by_offence": trends.victim_profile_by_offence,
-    "repeat_locations": trends.repeat_locations,
-    "premises_closure_rates": trends.premises_closure_rates,
-    "weapon_types_by_station": stations.weapon_types_by_station,
+    name: report
+    for module in (cases, closure_model, codes, income, precincts, quality, series, stations, trends, victims, weekly)
+    for name, report in vars(module).items()
+    if inspect.isfunction(report) and report.__module__ == module.__name__ and not name.startswith("_")
+    # A report needs the session and the tables folder and nothing else.
+    and [p.name for p in inspect.signature(report).parameters.values() if p.default is p.empty] == ["spark", "tables_dir"]
 }
 
 HEADLINE = ("victim_age_groups", "top_precincts", "income_per_person", "weapon_crimes_by_station")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseload.functions import tokens
 from caseload.operators import top_k
 from caseload.plans import reference_sql as R
-from caseload.plans.stations import code_table
+from caseload.plans.stations import split_code_text
 from caseload.sources import incident_reports, read_table
 
 _READ = ["dr_no", "area_name", "mocodes"]
@@ -34,7 +34,7 @@ def code_mentions(reports: DataFrame, *keys) -> DataFrame:
 
 def defined_codes(code_lines: DataFrame) -> DataFrame:
     """Distinct codes of the code list as split at the first space (the header's code included)."""
-    return code_table(code_lines).select("mo_code").where(F.col("mo_code") != "").distinct()
+    return split_code_text(code_lines).select("mo_code").where(F.col("mo_code") != "").distinct()
 
 
 def report_mo_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caseload.functions import event_timestamp, number, tokens, whole_number
 from caseload.operators import DEFAULT_MAX_BROADCAST_ROWS, bounded_row_count
 from caseload.plans import reference_sql as R
-from caseload.plans.stations import code_table
+from caseload.plans.stations import split_code_text
 from caseload.sources import (
     INCIDENT_SCHEMA,
     PERIOD_TABLES,
@@ -57,7 +57,7 @@ def ingest_csv(spark: SparkSession, sources: Mapping[str, str], out_dir: str, se
 
 def ingest_codes(lines: DataFrame, out_dir: str, name: str = "mo_codes") -> str:
     """Convert code-list lines to a ``mo_code, description`` table written under ``out_dir``."""
-    return write_table(code_table(lines), out_dir, name)
+    return write_table(split_code_text(lines), out_dir, name)
 
 
 def ingest_code_file(spark: SparkSession, path: str, out_dir: str, name: str = "mo_codes") -> str:
@@ -109,7 +109,7 @@ def convert_files(spark: SparkSession, csv_files: Mapping[str, str], code_files:
     Names and values lose outer spaces and nothing else. Values of CSV files may hold line breaks.
     """
     tables = {name: trim_values(clean_names(read_csv(spark, path, multi_line=True))) for name, path in csv_files.items()}
-    tables |= {name: code_table(read_lines(spark, path)) for name, path in code_files.items()}
+    tables |= {name: split_code_text(read_lines(spark, path)) for name, path in code_files.items()}
     return {name: write_table(df, out_dir, name) for name, df in tables.items()}
 
 

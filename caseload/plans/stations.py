@@ -40,14 +40,9 @@ def split_code_text(code_lines: DataFrame, column: str = "value") -> DataFrame:
     return code_lines.select(code_part(column).alias("mo_code"), description_part(column).alias("description"))
 
 
-def code_table(code_lines: DataFrame) -> DataFrame:
-    """Split raw code-list lines at the first space into ``mo_code`` and ``description``."""
-    return split_code_text(code_lines)
-
-
 def weapon_codes(code_lines: DataFrame, words: Sequence[str] = WEAPON_WORDS) -> DataFrame:
     """Distinct non-empty codes whose lower-cased description holds any of ``words`` as a whole word."""
-    codes = code_table(code_lines)
+    codes = split_code_text(code_lines)
     return codes.where((F.col("mo_code") != "") & has_word("description", words)).select("mo_code").distinct()
 
 
