@@ -115,6 +115,18 @@ def learn_languages(docs: DataFrame, sample: int = 20_000, max_languages: int =
     return LanguageModel(tuple(languages), scores, written)
 
 
+def _word_scores(scores: np.ndarray, grams: np.ndarray, letter: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """Sum of the letters' scores of each word, some words at a time, as each letter has a row of scores."""
+    sums = np.empty((len(head), scores.shape[1]), np.float32)
+    edges = np.append(head, len(grams))
+    for first in range(0, len(head), 50_000):
+        start, stop = edges[first], edges[min(first + 50_000, len(head))]
+        each = scores[grams[start:stop]]
+        each[~letter[start:stop]] = 0
+        np.add.reduceat(each, head[first : first + 50_000] - start, out=sums[first : first + 50_000])
+    return sums
+
+
 def _paths(scores: np.ndarray, ends: np.ndarray, allowed: np.ndarray, penalty: float) -> np.ndarray:
     """Best language of each word; texts advance together, one word at a time."""
     lengths = np.diff(ends, prepend=0)
@@ -164,9 +176,7 @@ def _label(model: LanguageModel, penalty: float, with_spans: bool):
                 used[text[letter], scripts[letter]] = True
                 allowed = used.astype(np.int64) @ model.written > 0
                 allowed |= ~allowed.any(axis=1, keepdims=True)
-                each = model.scores[_trigrams(points, scripts)]
-                each[~letter] = 0
-                scores = np.add.reduceat(each, head)
+                scores = _word_scores(model.scores, _trigrams(points, scripts), letter, head)
                 path = _paths(scores, word_ends, allowed, penalty)
                 owner = np.repeat(np.arange(len(ends)), lengths)
                 width = len(model.languages)
