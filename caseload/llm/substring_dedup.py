@@ -51,6 +51,9 @@ def _passages(texts: list[bytes | None], window: int) -> tuple[np.ndarray, ...]:
     """
     codes, ends = word_codes(texts)
     starts = np.concatenate(([0], ends[:-1]))
+    if len(codes) < window:
+        none = np.zeros(0, np.int64)
+        return codes, starts, none, none, none, none, none.astype(bool)
     size = min(3, window)
     runs = least = window_codes(codes, size)
     width, reach = window - size + 1, 1

@@ -71,6 +71,12 @@ def test_repeated_passages_match_a_plain_search(docs, rows, shard_words):
         assert r.kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("n", range(21))
+def test_a_short_text_alone_has_no_passages_until_a_window_fits(n):
+    text, first = substring_dedup._passages([b"w " * n], 20)[2:4]
+    assert len(text) == len(first) == (n == 20)
+
+
 def test_rows_without_an_id_keep_their_words(spark):
     docs = spark.createDataFrame([(None, "w " * 30), (1, "w " * 30)], "doc_id long, text string")
     got = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(docs).collect()}
