@@ -16,7 +16,9 @@ stand. Consecutive windows with one anchor form a passage.
 3. What was found goes back to the documents by id.
 
 Passages repeated within a block of input are collapsed before either shuffle, so text that a
-third of all documents share arrives once per block, not once per document.
+third of all documents share arrives once per block, not once per document. Around such text,
+and around frequent phrases, many different windows have one anchor. A sample of the documents
+tells these anchors, and their windows meet by a hash of all their words instead.
 """
 
 from __future__ import annotations
@@ -112,7 +114,24 @@ def _slices(codes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _shared_passages(window: int):
+def _sampled_passages(window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            codes, _, _, first, last, anchor, _ = _passages(_bytes_of(batch), window)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), _slices(codes, first, last + window)], ["anchor", "words"])
+
+    return run
+
+
+def _crowded_anchors(docs: DataFrame, window: int, most: int) -> np.ndarray:
+    """Anchors of about ``most`` different passages or more, estimated from some of the documents."""
+    step = max(1, most // 64)
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).mapInArrow(_sampled_passages(window), "anchor long, words binary")
+    counts = sample.select("anchor", F.xxhash64("words").alias("passage")).distinct().groupBy("anchor").count()
+    return np.array([row.anchor for row in counts.filter(F.col("count") >= max(1, most // step)).collect()], np.int64)
+
+
+def _shared_passages(window: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -122,6 +141,14 @@ def _shared_passages(window: int):
             wanted = starts[owner] + spans.flatten().to_numpy(zero_copy_only=False)
             keep = np.isin(first, wanted)
             text, first, last, anchor = text[keep], first[keep], last[keep], anchor[keep]
+            alone = np.isin(anchor, crowded)
+            if alone.any():  # each window becomes a passage of its own
+                times = np.where(alone, last - first + 1, 1)
+                row = np.repeat(np.arange(len(first)), times)
+                text, alone = text[row], alone[row]
+                first = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+                last = np.where(alone, first, last[row])
+                anchor = np.where(alone, window_codes(codes, window).view(np.int64)[first], anchor[row])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchor),
@@ -238,6 +265,24 @@ def _cut(window: int, with_text: bool):
     return run
 
 
+def _meeting_passages(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """Passages that may hold a repeat, with the ``anchor`` by which they meet."""
+    known_docs = docs.filter(F.col("doc_id") != _NO_ID)
+    crowded = _crowded_anchors(known_docs, window, max(1, shard_words // (2 * window)))
+    anchors = known_docs.mapInArrow(_anchors(window), _ANCHORS)
+    shared = (
+        anchors.withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
+        .filter("known is null or known or times > 1")
+        .groupBy("doc_id")
+        .agg(F.collect_list("first").alias("spans"))
+    )
+    return (
+        docs.join(shared, "doc_id")
+        .mapInArrow(_shared_passages(window, crowded), _PASSAGES)
+        .mapInPandas(_collapsed(window), _PASSAGES)
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 20, with_text: bool = True, shard_words: int = SHARD_WORDS
 ) -> DataFrame:
@@ -249,19 +294,7 @@ def remove_repeated_passages(
     ``kept_text`` null where only the counts and the digest are wanted.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("binary"))
-    anchors = docs.filter(F.col("doc_id") != _NO_ID).mapInArrow(_anchors(window), _ANCHORS)
-    shared = (
-        anchors.withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
-        .filter("known is null or known or times > 1")
-        .groupBy("doc_id")
-        .agg(F.collect_list("first").alias("spans"))
-    )
-    passages = (
-        docs.join(shared, "doc_id")
-        .mapInArrow(_shared_passages(window), _PASSAGES)
-        .mapInPandas(_collapsed(window), _PASSAGES)
-    )
-    dealt = passages.repartition("anchor").sortWithinPartitions("anchor")
+    dealt = _meeting_passages(docs, window, shard_words).repartition("anchor").sortWithinPartitions("anchor")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def pending(found: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:

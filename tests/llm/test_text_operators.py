@@ -77,6 +77,16 @@ def test_a_short_text_alone_has_no_passages_until_a_window_fits(n):
     assert len(text) == len(first) == (n == 20)
 
 
+def test_different_surroundings_of_a_shared_passage_do_not_meet_in_one_group(spark):
+    rng = random.Random(8)
+    texts = [" ".join([*(f"a{rng.random()}" for _ in range(25)), *(f"shared{k}" for k in range(25)), *(f"b{rng.random()}" for _ in range(25))]) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text", F.col("text").cast("binary"))
+    groups = substring_dedup._meeting_passages(docs, 20, 2000).filter("words is not null").groupBy("anchor")
+    assert groups.agg(F.count_distinct("words").alias("n")).agg(F.max("n")).first()[0] <= 50
+    got = substring_dedup.remove_repeated_passages(docs, shard_words=2000).groupBy("n_removed").count().collect()
+    assert {r.n_removed: r["count"] for r in got} == {0: 1, 25: 299}
+
+
 def test_rows_without_an_id_keep_their_words(spark):
     docs = spark.createDataFrame([(None, "w " * 30), (1, "w " * 30)], "doc_id long, text string")
     got = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(docs).collect()}
