@@ -3,8 +3,9 @@
 Documents have no hard domain. A classifier trained on a labelled table gives each document a
 probability for every domain, so its tokens count towards all of them in part. The rates are the
 solution of a least-squares problem, rates not below zero, in which the expected tokens of each
-domain match their targets. Projected gradient descent solves it: a pass sums each domain's
-tokens over the corpus, and the next one moves every rate against what is missing or too much.
+domain match their targets. Projected descent solves it: a pass sums each domain's tokens over
+the corpus, and the next one moves every rate against what is missing or too much. How far depends
+on the documents that can still move, those whose rate is above zero.
 
 Rates are never stored. A rate follows from the start and the few numbers that each pass found,
 so a lost task computes its rows again from the posteriors alone.
@@ -12,6 +13,7 @@ so a lost task computes its rows again from the posteriors alone.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -82,28 +84,46 @@ def fit_rates(
 
     ``targets`` gives each domain's share of ``total_tokens`` (by default what the corpus has), in
     the order of ``posterior``. Residuals are weighted by the inverse of the domains' token
-    covariance, which makes a unit step safe. Targets out of reach are met as closely as rates of
-    zero or more allow. Documents without words keep the starting rate, as they weigh nothing.
+    covariance; a step that would raise them is halved. Targets out of reach are met as closely as
+    rates of zero or more allow, and a warning names the shares reached whenever they miss the
+    targets by more than ``tolerance``. Documents without words keep the starting rate, as they
+    weigh nothing.
     """
     shares = np.array(list(targets.values()), float)
     count = len(shares)
     amounts = [F.col("tokens") * F.col("posterior")[i] for i in range(count)]
-    sums = [F.sum(a) for a in amounts] + [F.sum(amounts[i] * amounts[j]) for i in range(count) for j in range(count)]
-    first = np.array([x or 0.0 for x in posteriors.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()])
-    tokens, spread = first[:count], first[count:].reshape(count, count)
+
+    def totals(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each domain at these rates, and their covariance over documents with a rate above zero."""
+        live = F.when(F.col("rate") > 0, 1.0)
+        sums = [F.sum(F.col("rate") * a) for a in amounts] + [F.sum(live * a * b) for a in amounts for b in amounts]
+        found = posteriors.withColumn("rate", rate).agg(*[x.alias(f"s{i}") for i, x in enumerate(sums)]).first()
+        values = np.array([x or 0.0 for x in found])
+        return values[:count], values[count:].reshape(count, count)
+
+    tokens, spread = totals(F.lit(1.0))
     goal = shares / shares.sum() * (total_tokens or tokens.sum())
     start = float(goal.sum() / tokens.sum()) if tokens.sum() else 1.0
-    inverse = np.linalg.pinv(spread, rcond=1e-9)
+    weights = np.linalg.pinv(spread, rcond=1e-9)
     steps: list[np.ndarray] = []
-    reached = tokens * start
-    while len(steps) < most_passes and np.abs(reached - goal).sum() > tolerance * goal.sum():
-        step = inverse @ (reached - goal)
+    missing = tokens * start - goal
+    step = weights @ missing
+    for _ in range(most_passes):
+        if np.abs(missing).sum() <= tolerance * goal.sum():
+            break
+        reached, spread = totals(_rate(start, [*steps, step], amounts))
+        error, left = missing @ weights @ missing, (reached - goal) @ weights @ (reached - goal)
+        if left > error:
+            step = step / 2
+            continue
         steps.append(step)
-        rated = posteriors.withColumn("rate", _rate(start, steps, amounts))
-        before = reached
-        reached = np.array([x or 0.0 for x in rated.agg(*[F.sum(F.col("rate") * a).alias(f"s{i}") for i, a in enumerate(amounts)]).first()])
-        if np.abs(reached - before).sum() <= 1e-6 * goal.sum():
+        missing = reached - goal
+        if error - left <= 1e-6 * error:
             break
+        step = np.linalg.pinv(spread, rcond=1e-9) @ missing
+    if tokens.sum() and np.abs(missing).sum() > tolerance * goal.sum():
+        got = ", ".join(f"{name} {x:.4f} of {y:.4f}" for name, x, y in zip(targets, (goal + missing) / goal.sum(), goal / goal.sum()))
+        warnings.warn(f"Target shares of tokens were not met: {got}", stacklevel=2)
     return posteriors.withColumn("rate", _rate(start, steps, amounts))
 
 

@@ -218,6 +218,24 @@ def test_rates_meet_targets(spark):
     assert total.sum() == pytest.approx(sum(r[1] for r in rows), rel=2e-3)
 
 
+@pytest.mark.parametrize("longest", [5_000.0, 200_000.0])
+def test_rates_meet_targets_among_documents_of_very_different_length(spark, longest, recwarn):
+    rng = np.random.default_rng(1)
+    rows = [(i, float(x), np.eye(3)[rng.choice(3, p=[0.6, 0.3, 0.1])]) for i, x in enumerate(rng.lognormal(5, 1.5, 2000))]
+    rows += [(5000 + i, longest, np.eye(3)[2]) for i in range(3)]
+    rows = [(i, x, [float(p) for p in 0.01 + 0.97 * kind]) for i, x, kind in rows]
+    got = mixing.fit_rates(spark.createDataFrame(rows, "doc_id long, tokens double, posterior array<double>"), {"good": 0.94, "poor": 0.04, "toxic": 0.02}).collect()
+    total = np.array([r.rate * r.tokens * np.array(r.posterior) for r in got]).sum(axis=0)
+    assert total / total.sum() == pytest.approx([0.94, 0.04, 0.02], abs=1e-3)
+    assert not [w for w in recwarn if "Target shares" in str(w.message)]
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    posteriors = spark.createDataFrame([(i, 10.0 + i, [0.5, 0.5]) for i in range(9)], "doc_id long, tokens double, posterior array<double>")
+    with pytest.warns(UserWarning, match="x 0.5000 of 0.9000"):
+        mixing.fit_rates(posteriors, {"x": 0.9, "y": 0.1})
+
+
 def test_licence_families_are_told_apart(spark):
     rng = random.Random(4)
     texts = [prose(rng, 30) for _ in range(150)] + ["x\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\nend", None, ""]
