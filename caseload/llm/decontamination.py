@@ -3,7 +3,8 @@
 Both sides are written as templates: numbers, units and names become typed placeholders and the
 other words lose case and punctuation. Windows of template words meet in a hash join. A match
 then needs consistent slots: what one value of the question became must be the same wherever
-that value stands, and no two values may have become the same.
+that value stands, and no two values may have become the same. Items too short for a window, or
+made mostly of slots, are looked for as a whole.
 
 Only DataFrame functions are used. The windows of the benchmark are broadcast in blocks of a
 fixed size; a larger benchmark means more scans of the corpus, not a larger broadcast.
@@ -33,12 +34,12 @@ MARKS = ".,;:!?\"'()[]{}<>#*$%&|/\\-_=+~`^@€£¿¡«»„“”‘’–—…
 BLOCK_WINDOWS = 500_000
 
 
-def with_template(texts: DataFrame, window: int) -> DataFrame:
+def with_template(texts: DataFrame, window: int, slots: bool = True) -> DataFrame:
     """Replace ``text`` by its words (``raw``), the same words as a template, and the hashes of all windows.
 
     A name is a capitalised word that does not start a sentence. Marks that stand alone leave an
     empty template word, so both lists stay aligned. Each step is a column of its own, so that
-    Spark computes it once.
+    Spark computes it once. Without ``slots``, names, numbers and units stay as they are.
     """
     units = r"(?<=\u00011 ?)(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])"
     steps = {
@@ -52,6 +53,8 @@ def with_template(texts: DataFrame, window: int) -> DataFrame:
         "words": F.split(F.translate(F.lower("measures"), MARKS, ""), " "),
         "hashes": F.transform("words", lambda w: F.xxhash64(w)),
     }
+    if not slots:
+        steps |= {"template": F.col("text"), "numbers": F.col("text"), "measures": F.col("text")}
     for name, step in steps.items():
         texts = texts.withColumn(name, step)
     wide = 1
@@ -77,28 +80,12 @@ def _consistent(ours: Column, theirs: Column, words: Column) -> Column:
     return (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
 
 
-def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, least_literal: int = 6, block_windows: int = BLOCK_WINDOWS
-) -> DataFrame:
-    """One row for each document and benchmark item that share text.
-
-    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
-    columns are ignored. The result has ``doc_id``, ``item_id``, ``n_windows`` (matching windows
-    of the item) and ``first_word`` (where the first match starts, from 0). Windows count only if
-    ``least_literal`` of their words are no placeholders. Null texts and texts shorter than a
-    window match nothing; repeated items are reported under each of their ids.
-    """
-    literal = F.size(F.filter("theirs", lambda w: (w != "") & ~w.contains("\u0001")))
-    items = (
-        with_template(benchmark.select("item_id", "text"), window)
-        .select("item_id", "raw", "template", F.posexplode_outer("hashes").alias("at", "hash"))
-        .select("item_id", "at", "hash", F.slice("template", F.col("at") + 1, window).alias("theirs"), F.slice("raw", F.col("at") + 1, window).alias("asked"))
-        .filter(literal >= least_literal)
-    )
+def _shared_text(docs: DataFrame, items: DataFrame, window: int, slots: bool, block_windows: int) -> DataFrame:
+    """Documents that hold what ``items`` ask for, found by the hash of its first ``window`` words."""
     blocks = max(1, -(-items.count() // block_windows))
     # The outer form keeps Spark from testing the list in a filter that would compute it all again.
     texts = docs.select("doc_id", "text")
-    starts = with_template(texts, window).select("doc_id", F.posexplode_outer("hashes").alias("start", "hash"))
+    starts = with_template(texts, window, slots).select("doc_id", F.posexplode_outer("hashes").alias("start", "hash"))
     found = []
     for number in range(blocks):
         block = items.filter(F.pmod("hash", F.lit(blocks)) == number) if blocks > 1 else items
@@ -107,12 +94,53 @@ def find_benchmark_text(
     hits = matches.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at", "start", "theirs", "asked")).alias("hits"))
     if matches.count() <= block_windows:  # few enough to go to the texts instead of the reverse
         hits = F.broadcast(hits)
-    met = with_template(texts.join(hits, "doc_id"), window).select("doc_id", "raw", "template", F.inline_outer("hits"))
-    ours = F.slice("template", F.col("start") + 1, window)
-    written = F.slice("raw", F.col("start") + 1, window)
+    met = with_template(texts.join(hits, "doc_id"), window, slots).select("doc_id", "raw", "template", F.inline_outer("hits"))
+    ours = F.slice("template", F.col("start") + 1, F.size("theirs"))
+    written = F.slice("raw", F.col("start") + 1, F.size("theirs"))
     # A plain comparison would be tested for nulls at the scan, which computes every template again.
     return (
         met.filter(ours.eqNullSafe(F.col("theirs")) & _consistent(written, F.col("asked"), ours))
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("at").alias("n_windows"), F.min("start").alias("first_word"))
     )
+
+
+def find_benchmark_text(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, least_literal: int = 6, block_windows: int = BLOCK_WINDOWS
+) -> DataFrame:
+    """One row for each document and benchmark item that share text.
+
+    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
+    columns are ignored. The result has ``doc_id``, ``item_id``, ``n_windows`` (matching windows
+    of the item) and ``first_word`` (where the first match starts, from 0). Windows count only if
+    ``least_literal`` of their words are no placeholders. An item without such a window has one
+    window, its whole text: it matches in the same words, and also under other names and numbers
+    if the whole text has ``least_literal`` other words. Each length of such items, up to two
+    windows, takes scans of its own. Null texts match nothing; repeated items are reported under
+    each of their ids.
+    """
+    literal = F.size(F.filter("theirs", lambda w: (w != "") & ~w.contains("\u0001")))
+    benchmark = benchmark.select("item_id", "text")
+    items = (
+        with_template(benchmark, window)
+        .select("item_id", "raw", "template", F.posexplode_outer("hashes").alias("at", "hash"))
+        .select("item_id", "at", "hash", F.slice("template", F.col("at") + 1, window).alias("theirs"), F.slice("raw", F.col("at") + 1, window).alias("asked"))
+        .filter(literal >= least_literal)
+    )
+    found = _shared_text(docs, items, window, True, block_windows)
+    size = F.least(F.size(F.split(F.trim(F.regexp_replace("text", BLANKS, " ")), " ")), F.lit(2 * window))
+    whole = (
+        benchmark.filter(F.regexp_like("text", F.lit(r"[\p{L}\p{N}]")))
+        .join(items.select("item_id").distinct(), "item_id", "left_anti")
+        .withColumn("size", size)
+        .checkpoint()
+    )
+    for row in whole.select("size").distinct().collect():
+        for slots in (False, True):
+            asked = with_template(whole.filter(F.col("size") == row.size), row.size, slots).select(
+                "item_id", F.lit(0).alias("at"), F.get("hashes", F.lit(0)).alias("hash"), F.col("template").alias("theirs"), F.col("raw").alias("asked")
+            )
+            asked = asked.filter(literal >= least_literal) if slots else asked
+            if not asked.isEmpty():
+                found = found.union(_shared_text(docs, asked, row.size, slots, block_windows))
+    return found.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.min("first_word").alias("first_word"))

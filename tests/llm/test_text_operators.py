@@ -173,6 +173,16 @@ def test_benchmark_text_is_found_under_other_names_and_numbers(spark):
     assert not got.filter("doc_id > 3").count()
 
 
+def test_short_and_slot_dense_benchmark_items_are_found_whole(spark):
+    trains = "Trains cover 60 km in 2 hours and 90 km in 3 hours and 120 km in 4 hours"
+    capital = "What is the capital of France?"
+    tests = [(1, f"He said: {trains} today"), (2, f"Quiz 7 {capital} Paris."), (3, trains.replace("60", "50")), (4, trains.replace("60", "90")),
+             (5, "What is the capital of Spain?"), (6, "Trains cover 60 km in 2 hours"), (7, None)]
+    items = spark.createDataFrame([(1, trains), (2, capital), (3, "?"), (4, " ")], "item_id long, text string")
+    got = find_benchmark_text(spark.createDataFrame(tests, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.n_windows, r.first_word) for r in got} == {(1, 1, 1, 2), (2, 2, 1, 2), (3, 1, 1, 0)}
+
+
 def _spans(text):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
