@@ -61,6 +61,7 @@ def find_values(docs: DataFrame) -> DataFrame:
 
     Positions come from the text between matches, summed up in order; only matches are shuffled.
     """
+    docs = docs.withColumn("copy", F.monotonically_increasing_id())  # repeated rows are summed up apart
     found = []
     for kind, pattern in PATTERNS.items():
         parts = F.arrays_zip(
@@ -68,11 +69,11 @@ def find_values(docs: DataFrame) -> DataFrame:
         )
         found.append(
             docs.filter(F.regexp_like("text", F.lit("@" if kind == "email" else r"[0-9]")))
-            .select("doc_id", F.lit(kind).alias("kind"), F.posexplode_outer(parts).alias("at", "part"))
-            .select("doc_id", "kind", "at", F.length("part.gap").alias("gap"), F.right("part.gap", F.lit(_REACH)).alias("before"),
+            .select("doc_id", "copy", F.lit(kind).alias("kind"), F.posexplode_outer(parts).alias("at", "part"))
+            .select("doc_id", "copy", "kind", "at", F.length("part.gap").alias("gap"), F.right("part.gap", F.lit(_REACH)).alias("before"),
                     F.left("part.gap", F.lit(_REACH)).alias("head"), "part.value")
         )
-    order = Window.partitionBy("doc_id", "kind").orderBy("at")
+    order = Window.partitionBy("doc_id", "copy", "kind").orderBy("at")
     stop = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(order)
     rows = reduce(DataFrame.union, found).select(
         "doc_id", "kind", "value", "before", F.lead("head").over(order).alias("after"), stop.alias("stop")
@@ -124,14 +125,15 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, places: int = 3)
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and null texts have no
     spans. Spans count code points from 0, the end is exclusive, and spans of two kinds may
-    overlap. Rows that share an id get their spans together, so ids should be unique.
+    overlap. Repeated rows have their spans once. Different texts that share an id get their spans
+    together, so they need ids of their own.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     values = find_values(docs).checkpoint()
     spans = values.select("doc_id", "kind", "start", "stop").union(revealing_terms(docs, values, threshold, places))
     place = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
     return spans.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("start", place.alias("order"), "stop", "kind"))).alias("spans")
+        F.array_sort(F.collect_set(F.struct("start", place.alias("order"), "stop", "kind"))).alias("spans")
     )
 
 

@@ -20,6 +20,15 @@ from caseload.llm.substring_dedup import remove_repeated_passages
 from caseload.sources import read_table
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with a key of each row as ``doc_id`` and the former one as ``own_id``.
+
+    The key is a hash of the row's place in its file, so every scan of the same files finds the
+    same one, also for repeated rows and rows without an id.
+    """
+    return docs.withColumns({"own_id": F.col("doc_id"), "doc_id": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words left of each document once every 20-word sequence seen earlier is removed."""
     docs = read_table(spark, sf_dir, "documents")
@@ -63,8 +72,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``base_sha256`` is the digest of the spans found by pattern, without revealing terms.
     """
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id").join(find_personal_data(docs), "doc_id", "left")
+    docs = by_row(read_table(spark, sf_dir, "documents")).select("doc_id", "own_id", "text")
+    found = docs.select("doc_id", "own_id").join(find_personal_data(docs), "doc_id", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>"))
 
     def listed(rows):
@@ -72,7 +81,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     values = F.filter(spans, lambda s: s["kind"] != TERM)
-    return found.select("doc_id", *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    return found.select(F.col("own_id").alias("doc_id"), *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 
 # Shares of tokens that training should see: good prose, poor text, and toxic text.

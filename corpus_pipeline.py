@@ -1,4 +1,7 @@
-"""From raw documents to a training mix: five stages, each written before the next one reads it."""
+"""From raw documents to a training mix: five stages, each written before the next one reads it.
+
+Stages know rows by their place in the files they read, not by ``doc_id``, which may be missing or repeated.
+"""
 
 from __future__ import annotations
 
@@ -9,40 +12,54 @@ from caseload.llm.decontamination import find_benchmark_text
 from caseload.llm.mixing import mix_to_targets
 from caseload.llm.pii import find_personal_data, sanitise
 from caseload.llm.quality_rules import judge_quality
-from caseload.llm.queries import DOMAIN_TARGETS, labelled_domains
+from caseload.llm.queries import DOMAIN_TARGETS, by_row, labelled_domains
 from caseload.llm.simhash_dedup import near_duplicate_groups
 from caseload.sources import read_table
 from caseload.sources.workspace import work_path
 
 
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of :func:`by_row` under their own ids again."""
+    return rows.withColumn("doc_id", F.col("own_id")).select(*columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    kept = judge_quality(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = by_row(docs)
+    kept = judge_quality(rows).filter("kept").select("doc_id")
+    return _restored(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = near_duplicate_groups(docs, shingle=3, max_bits=3)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    rows = by_row(docs)
+    groups = near_duplicate_groups(rows, shingle=3, max_bits=3).join(rows.select("doc_id", "own_id"), "doc_id")
+    first = F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "doc_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.doc_id")
+    return _restored(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold text of a benchmark item."""
-    leaks = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = by_row(docs)
+    leaks = find_benchmark_text(rows, read_table(spark, sf_dir, "benchmark"))
+    return _restored(rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti"), docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and terms that reveal it, by their kind; ``n_chars`` follows the text."""
-    clean = sanitise(docs, find_personal_data(docs))
+    rows = by_row(docs)
+    clean = _restored(sanitise(rows, find_personal_data(rows)), docs.columns)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``rate``, how often to draw each document so that domains reach their target shares."""
-    rates = mix_to_targets(docs, labelled_domains(spark, sf_dir), DOMAIN_TARGETS)
-    return docs.join(rates.select("doc_id", "rate"), "doc_id")
+    rows = by_row(docs)
+    keys = rows.select(F.col("own_id").alias("doc_id"), F.col("doc_id").alias("row"))
+    labelled = labelled_domains(spark, sf_dir).join(keys, "doc_id").select(F.col("row").alias("doc_id"), "domain")
+    rates = mix_to_targets(rows, labelled, DOMAIN_TARGETS)
+    return _restored(rows.join(rates.select("doc_id", "rate"), "doc_id"), [*docs.columns, "rate"])
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
@@ -209,6 +210,20 @@ def test_personal_data_matches_plain_patterns(spark):
     assert clean[8] == "call [phone], [email]" and clean[4] is None and clean[5] == ""
 
 
+def test_repeated_rows_and_rows_without_an_id_are_cleaned_and_kept(spark, tmp_path):
+    # Addresses made up for the test.
+    text = "write to ann@b.org or bob@c.org or 10.1.2.3 today"
+    docs = spark.createDataFrame([(1, text, 49), (1, text, 49), (None, "x " + text, 51), (None, "plain", 5)], "doc_id long, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert len(pii.find_personal_data(docs.filter("doc_id = 1")).first().spans) == 3
+    clean = "write to [email] or [email] or [ip] today"
+    got = corpus_pipeline.remove_personal_data(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "plain"), (0, "x " + clean), (1, clean), (1, clean)]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0) for r in left if r.text == text) == [1] and "plain" in {r.text for r in left}
+
+
 def test_terms_that_stand_beside_one_value_only_are_found(spark):
     # A made-up person whose office is named nowhere else.
     texts = [f"word{i} the zanzibar office jo@x.org the {'q' * (i + 1)} of" for i in range(4)] + ["the office of the " * 9] * 3
