@@ -13,13 +13,15 @@ import argparse
 import inspect
 import sys
 
-from caseload.plans import cases, closure_model, codes, income, precincts, quality, series, stations, trends, victims, weekly
+from caseload.plans import (
+    addresses, cases, closure_model, codes, income, leads, precincts, quality, series, stations, trends, victims, weekly,
+)
 
 # Every report of these modules can be run by the name of its function. Jobs that manage their
 # own output (ingest, upserts, streaming) are called from Python instead.
 REPORTS = {
     name: report
-    for module in (cases, closure_model, codes, income, precincts, quality, series, stations, trends, victims, weekly)
+    for module in (addresses, cases, closure_model, codes, income, leads, precincts, quality, series, stations, trends, victims, weekly)
     for name, report in vars(module).items()
     if inspect.isfunction(report) and report.__module__ == module.__name__ and not name.startswith("_")
     # A report needs the session and the tables folder and nothing else.

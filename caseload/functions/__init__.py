@@ -19,6 +19,7 @@ from caseload.functions.parse import (
 )
 from caseload.functions.udf import map_column
 from caseload.functions.text import (
+    address,
     code_part,
     description_part,
     has_phrase,
@@ -32,6 +33,7 @@ __all__ = [
     "AGE_GROUP_BOUNDS",
     "AGE_GROUP_LABELS",
     "OPEN_STATUSES",
+    "address",
     "age_group",
     "cast_columns",
     "code_part",

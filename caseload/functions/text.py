@@ -56,6 +56,11 @@ def normalize_blanks(c: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(as_col(c), " +", " ")))
 
 
+def address(c: Column | str) -> Column:
+    """A street address in upper case without outer blanks, inner runs of blanks made one; null when empty."""
+    return F.nullif(F.upper(F.trim(F.regexp_replace(as_col(c), " +", " "))), F.lit(""))
+
+
 def _first_space(c: Column) -> Column:
     return F.instr(c, " ")
 

@@ -3,7 +3,8 @@
 Sites (police stations) are a small lookup, checked for size before use. Every point
 takes the minimum of ``struct(distance, key)`` over all sites, so the nearest site and
 the tie-break (smallest key) come from one comparison. Points are never shuffled or
-paired into rows: each point produces exactly one row, in the task that read it.
+paired into rows where the sites are few: each point produces exactly one row, in the task that
+read it.
 
 * Up to ``max_inline_sites`` sites (a few dozen stations) travel with the task as
   constants of an Arrow-batched pandas function that computes a points-by-sites
@@ -11,13 +12,13 @@ paired into rows: each point produces exactly one row, in the task that read it.
 * Above that, sites are folded into one broadcast row and each point takes the
   ``array_min`` over the array, JVM-side (higher-order functions run interpreted, so
   this is the slower path, meant for lookups too large to ship as constants).
-* Above the broadcast bound the sites are split by hash into chunks that each fit, and
-  the per-chunk minima are combined with ``least``; the answer is the same.
+* Above ``max_array_sites`` sites the points search an index of nested cells (see
+  :mod:`caseload.operators.site_index`): no site list is broadcast, and a point meets only the
+  sites around it. The answer is the same.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -27,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from caseload.functions.geo import EARTH_RADIUS_KM, haversine_km
-from caseload.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, lookup_array
+from caseload.operators.lookup import lookup_array
+from caseload.operators.site_index import nearest_in_group
 
 # Most sites shipped as constants of the vectorised nearest-site function; a batch then
-# holds a 10,000-by-64 distance matrix (5 MB). Larger site sets go through a broadcast array.
+# holds a 10,000-by-64 distance matrix (5 MB).
 DEFAULT_MAX_INLINE_SITES = 64
+# Most sites broadcast as one array, each of which every point is compared with.
+DEFAULT_MAX_ARRAY_SITES = 1_000
 
 
 def _located_sites(sites: DataFrame, lat: str, lon: str, key: str) -> DataFrame:
@@ -96,7 +100,7 @@ def nearest_site(
     site_key: str,
     key_name: str | None = None,
     distance_name: str = "distance_km",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_array_sites: int = DEFAULT_MAX_ARRAY_SITES,
     max_inline_sites: int = DEFAULT_MAX_INLINE_SITES,
 ) -> DataFrame:
     """Attach to each point its nearest site (haversine km) and the distance, with no radius limit.
@@ -120,28 +124,19 @@ def nearest_site(
         return points.withColumn("_best", best).select(
             *points.columns, F.col("_best.k").alias(key_name), F.col("_best.d").alias(distance_name)
         )
-    n = len(few) if few is not None and len(few) == 0 else located.limit(max_broadcast_rows + 1).count()
+    n = len(few) if few is not None and len(few) == 0 else located.limit(max_array_sites + 1).count()
     if n == 0:
         return points.where(F.lit(False)).select(
             *points.columns, F.lit(None).cast(located.schema["key"].dataType).alias(key_name), F.lit(None).cast("double").alias(distance_name)
         )
-    if n <= max_broadcast_rows:
-        arrays = [lookup_array(located, F.struct("lat", "lon", "key"), "_sites0")]
-    else:
-        chunks = math.ceil(located.count() / max_broadcast_rows)
-        bucket = F.pmod(F.xxhash64("key"), F.lit(chunks))
-        arrays = [
-            lookup_array(located.where(bucket == i), F.struct("lat", "lon", "key"), f"_sites{i}")
-            for i in range(chunks)
-        ]
-    out = points
-    for arr in arrays:
-        out = out.crossJoin(F.broadcast(arr))
-    bests = [_best_in(f"_sites{i}", lat, lon) for i in range(len(arrays))]
+    if n > max_array_sites:
+        places = points.select(lat.cast("double").alias("lat"), lon.cast("double").alias("lon"))
+        nearest = nearest_in_group(places, located).withColumnsRenamed({"lat": "_lat", "lon": "_lon", "key": "_key", "distance_km": "_km"})
+        found = points.join(nearest, (lat == F.col("_lat")) & (lon == F.col("_lon")), "left")
+        return found.select(*[points[c] for c in points.columns], F.col("_key").alias(key_name), F.col("_km").alias(distance_name))
+    out = points.crossJoin(F.broadcast(lookup_array(located, F.struct("lat", "lon", "key"), "_sites")))
     placed = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
-    best = F.when(placed, bests[0] if len(bests) == 1 else F.least(*bests))
-    out = out.withColumn("_best", best).drop(*[f"_sites{i}" for i in range(len(arrays))])
-    return out.select(
+    return out.withColumn("_best", F.when(placed, _best_in("_sites", lat, lon))).select(
         *points.columns, F.col("_best.k").alias(key_name), F.col("_best.d").alias(distance_name)
     )
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import event_timestamp, event_year, is_closed
+from caseload.operators import flatten_lists, sorted_lists
 from caseload.plans import reference_sql as R
-from caseload.sources import incident_reports, read_table
+from caseload.sources import incident_reports, read_table, work_path, write_table
 
 
 def _time(name: str) -> Column:
@@ -85,9 +86,11 @@ def open_cases(reports: DataFrame, changes: DataFrame) -> DataFrame:
     span = monthly.filter("opened_cases > 0").agg(F.min("month"), F.max("month")).first()
     months = F.explode(F.sequence(F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date"), F.expr("interval 1 month")))
     running = Window.partitionBy("area").orderBy("month")
+    calendar = monthly.select("area").distinct().select(F.col("area").alias("_area"), months.alias("_month"))
+    same = F.col("area").eqNullSafe(F.col("_area")) & (F.col("month") == F.col("_month"))  # a missing area is one too
     return (
-        monthly.select("area").distinct().select("area", months.alias("month"))
-        .join(monthly, ["area", "month"], "left")
+        calendar.join(monthly, same, "left")
+        .select(F.col("_area").alias("area"), F.col("_month").alias("month"), "opened_cases", "move")
         .fillna(0, ["opened_cases", "move"])
         .select("area", "month", "opened_cases", F.sum("move").over(running).alias("open_cases"))
     )
@@ -114,7 +117,43 @@ def report_backlog_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def longest_open(reports: DataFrame, k: int = 10) -> DataFrame:
+    """``area``, its ``open_cases`` and ``oldest``, the ``k`` of them filed first as one list.
+
+    A case is open if none of its rows is closed. It was filed on its earliest readable day and
+    belongs to its smallest area code; cases without such a day are left out. Equal days are
+    ordered by report number.
+    """
+    cases = (
+        reports.groupBy("dr_no")
+        .agg(F.min(F.trim("area")).alias("area"), F.min(_time("date_rptd")).cast("date").alias("filed"), F.max(is_closed("status_desc")).alias("closed"))
+        .filter("filed is not null and not closed")
+    )
+    lists = sorted_lists(cases, ["area"], [F.col("filed"), F.col("dr_no")], k, ["dr_no", "filed"], "oldest")
+    counts = cases.groupBy(F.col("area").alias("_area")).agg(F.count("*").alias("open_cases"))
+    return lists.join(counts, F.col("area").eqNullSafe(F.col("_area"))).select("area", "open_cases", "oldest")
+
+
+def oldest_open_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each area's longest-open cases as one ordered list, for the weekly review.
+
+    The same entries are stored one per row, numbered from 1 within their area, as the table
+    ``oldest_open_cases`` in ``out_dir``.
+    """
+    reports = incident_reports(spark, tables_dir, columns=["dr_no", "date_rptd", "area", "status_desc"])
+    lists = longest_open(reports).checkpoint()
+    write_table(flatten_lists(lists, ["area"], "oldest"), out_dir or work_path(spark, "case-review"), "oldest_open_cases")
+    return lists
+
+
 _CLOSED = R.closed("status_desc")
+OLDEST_OPEN_CASES_SQL = f"""
+WITH cases AS (SELECT dr_no, min(trim(area)) AS area, CAST(min({R.either_ts('date_rptd')}) AS DATE) AS filed
+               FROM {R.reports('dr_no, date_rptd, area, status_desc')}
+               GROUP BY dr_no HAVING filed IS NOT NULL AND NOT bool_or({_CLOSED}))
+SELECT area, count(*) AS open_cases, list({{'dr_no': dr_no, 'filed': filed}} ORDER BY filed, dr_no)[:10] AS oldest
+FROM cases GROUP BY area
+"""
 TIME_TO_CLOSURE_BY_PRECINCT_SQL = f"""
 WITH rows AS (SELECT dr_no, CAST({R.either_ts('date_rptd')} AS DATE) AS filed, trim(area_name) AS precinct
               FROM {R.reports('dr_no, date_rptd, area_name')}),
@@ -141,8 +180,8 @@ WITH cases AS (SELECT dr_no, min(trim(area)) AS area, min({R.either_ts('date_rpt
                     SELECT area, opened, first FROM cases LEFT JOIN
                     (SELECT dr_no, min(since) AS first FROM spans GROUP BY dr_no) USING (dr_no))
 SELECT area, month,
-       (SELECT count(*) FROM cases c WHERE c.area = a.area AND date_trunc('month', opened) = month) AS opened_cases,
-       (SELECT count(*) FROM open_spans s WHERE s.area = a.area AND since < month + INTERVAL 1 MONTH
+       (SELECT count(*) FROM cases c WHERE c.area IS NOT DISTINCT FROM a.area AND date_trunc('month', opened) = month) AS opened_cases,
+       (SELECT count(*) FROM open_spans s WHERE s.area IS NOT DISTINCT FROM a.area AND since < month + INTERVAL 1 MONTH
         AND (until IS NULL OR until >= month + INTERVAL 1 MONTH)) AS open_cases
 FROM (SELECT DISTINCT area FROM cases) a CROSS JOIN months
 """

@@ -8,6 +8,9 @@ partial sums only, whatever share of all rows one code or precinct holds.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,30 @@ def defined_codes(code_lines: DataFrame) -> DataFrame:
     return split_code_text(code_lines).select("mo_code").where(F.col("mo_code") != "").distinct()
 
 
+def frequent_combinations(reports: DataFrame, min_share: float = 0.00005, least: int = 2) -> DataFrame:
+    """Sets of two or more codes that at least ``least`` reports and ``min_share`` of them cite together.
+
+    ``mo_codes`` lists a set in ascending order, ``reports`` counts the report numbers whose codes,
+    over all their rows, include it, and ``share`` is taken of all reports with a code. Found by
+    frequent-pattern growth, which never builds a set that is too rare.
+    """
+    cited = reports.select("dr_no", F.explode(tokens("mocodes")).alias("code"))
+    lists = cited.groupBy("dr_no").agg(F.collect_set("code").alias("items")).checkpoint()  # as long as the code list at most
+    total = lists.count()
+    needed = max(least, math.ceil(min_share * total))
+    if needed > least and (needed - 1) / total >= min_share:  # rounding
+        needed -= 1
+    found = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(lists).freqItemsets
+    return found.filter((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+        F.array_join(F.array_sort("items"), " ").alias("mo_codes"), F.col("freq").alias("reports"), (F.col("freq") / total).alias("share")
+    )
+
+
+def frequent_mo_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes that reports often cite together, to recognise typical ways of offending."""
+    return frequent_combinations(incident_reports(spark, tables_dir, columns=["dr_no", "mocodes"]))
+
+
 def report_mo_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per code token of each report's list, with its 1-based position."""
     reports = incident_reports(spark, tables_dir, columns=_READ)

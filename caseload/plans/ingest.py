@@ -201,7 +201,7 @@ def _latest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     cand = current.select(*CURRENT_COLUMNS).withColumn("_prio", F.lit(0)).unionByName(
         updates.select(*CURRENT_COLUMNS).withColumn("_prio", F.lit(1))
     )
-    order = F.struct("_prio", event_timestamp("date_rptd").alias("_ts"))
+    order = F.struct("_prio", event_timestamp("date_rptd").alias("_ts"), "date_rptd")
     best = cand.groupBy("dr_no").agg(F.max_by(F.struct(*value_cols), order).alias("_r"))
     return best.select("dr_no", *[F.col(f"_r.{c}").alias(c) for c in value_cols])
 
@@ -212,7 +212,8 @@ def merge_reports(
     """One row per report number: the update's version when it has one, else the current one.
 
     ``current`` holds one row per report number, as this function writes it. Among rows
-    of the winning side the latest ``date_rptd`` wins, by one grouped ``max_by``
+    of the winning side the latest ``date_rptd`` wins, equal and unreadable times going by their
+    text, by one grouped ``max_by``
     (partially aggregated before the shuffle, so a report number shared by many rows
     never gathers them in one task). When the update batch touches a bounded number of
     report numbers, that key set is broadcast: untouched current rows pass through
@@ -317,7 +318,7 @@ CLEAN_INCIDENT_REPORTS_SQL = (
 _UPSERT_COLS = "dr_no, date_occ, date_rptd, area_name, crm_cd_desc, status_desc, mocodes, lat, lon"
 UPSERT_INCIDENT_REPORTS_SQL = (
     "SELECT dr_no, source, date_occ, date_rptd, area_name, crm_cd_desc, status_desc, mocodes, lat, lon FROM "
-    "(SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY prio DESC, ts DESC NULLS LAST) AS rn FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY prio DESC, ts DESC NULLS LAST, date_rptd DESC NULLS LAST) AS rn FROM "
     f"(SELECT {_UPSERT_COLS}, '2010s' AS source, 0 AS prio, {R.strict_ts('date_rptd')} AS ts FROM incidents_2010s "
     f"UNION ALL SELECT {_UPSERT_COLS}, '2020s', 1, {R.strict_ts('date_rptd')} FROM incidents_2020s)) WHERE rn = 1"
 )

@@ -13,10 +13,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions import event_timestamp, haversine_km, is_located, number
+from caseload.functions import event_timestamp, haversine_km, is_closed, is_located, number
 from caseload.functions.geo import EARTH_RADIUS_KM
-from caseload.operators import connected_components
-from caseload.sources import incident_reports
+from caseload.operators import connected_components, latest_before, next_in_group
+from caseload.sources import incident_reports, read_table
 
 _AXES = ("x", "y", "z")
 
@@ -71,3 +71,33 @@ def link_series(reports: DataFrame, max_days: int = 7, max_km: float = 0.5) -> D
 def linked_crime_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports of one offence within 7 days and 500 metres of each other, directly or through others."""
     return link_series(incident_reports(spark, tables_dir, columns=["dr_no", "crm_cd", "date_occ", "lat", "lon"]))
+
+
+def status_at_next_report(series: DataFrame, reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """Whether each case was closed when the next report of its series came in.
+
+    ``series`` has ``dr_no`` and ``series_id``. Reports of a series follow each other by their
+    earliest filing, then by number; those without a readable filing are left out. A case starts
+    open and has the state of its latest change between its own filing and the next one, both
+    included; closed wins among changes at one time.
+    """
+    filed = (
+        reports.groupBy("dr_no").agg(F.min(event_timestamp("date_rptd", lenient=True)).alias("filed")).filter("filed is not null")
+    )
+    followed = next_in_group(series.select("dr_no", "series_id").join(filed, "dr_no"), "series_id", ["filed", "dr_no"]).filter("next is not null")
+    asked = followed.select("dr_no", "series_id", "filed", F.col("next.dr_no").alias("next_dr_no"), F.col("next.filed").alias("next_filed"))
+    states = changes.filter("status_desc is not null").select(
+        "dr_no", event_timestamp("changed_on", lenient=True).alias("changed"), is_closed("status_desc").alias("closed")
+    )
+    known = latest_before(asked, states, ["dr_no"], "next_filed", "changed", F.col("closed"), "state")
+    return known.select(
+        "dr_no", "series_id", "next_dr_no",
+        F.date_diff(F.col("next_filed").cast("date"), F.col("filed").cast("date")).alias("days_to_next"),
+        F.coalesce((F.col("state.at") >= F.col("filed")) & F.col("state.value"), F.lit(False)).alias("closed"),
+    )
+
+
+def status_at_next_linked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each case of a crime series was closed when the series' next report came in."""
+    reports = incident_reports(spark, tables_dir, columns=["dr_no", "date_rptd"])
+    return status_at_next_report(linked_crime_series(spark, tables_dir), reports, read_table(spark, tables_dir, "case_status_changes"))

@@ -8,11 +8,11 @@ task); the repeat-location ranking then runs on the per-(year, address) totals o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseload.functions import age_group, event_timestamp, is_closed, normalize_blanks, percent, whole_number
-from caseload.operators import flag_totals, top_k
+from caseload.functions import age_group, event_timestamp, event_year, is_closed, normalize_blanks, percent, whole_number
+from caseload.operators import flag_totals, merge_partials, top_k
 from caseload.plans import reference_sql as R
 from caseload.sources import incident_reports
 
@@ -85,6 +85,54 @@ def premises_closure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.withColumn("closed_case_rate", percent("closed_reports", "reports"))
 
 
+# Report levels by the number that Spark gives each grouping set: a bit is set where a column is left out.
+_LEVELS = ("year+precinct+offence", "year+precinct", "year+offence", "year", "precinct+offence", "precinct", "offence", "all")
+
+
+def yearbook(reports: DataFrame) -> DataFrame:
+    """``cases`` and ``closed_cases`` by year, precinct and offence, with subtotals of every combination.
+
+    ``level`` names the columns that a row is about; the others are null. A missing year or
+    precinct is a group of its own, told from a subtotal by ``level``. A case whose rows fall into
+    several groups counts once in each. Nearly all cases fall into one and are summed before the
+    subtotals are made; only the others are counted by their numbers.
+    """
+    keys = ["year", "precinct", "offence"]
+    parts = (
+        reports.select(
+            "dr_no", event_year("date_occ").alias("year"), F.trim("area_name").alias("precinct"), F.trim("crm_cd").alias("offence"),
+            is_closed("status_desc").alias("closed"),
+        )
+        .groupBy("dr_no", *keys)
+        .agg(F.max("closed").alias("closed"))
+        .withColumn("parts", F.count("*").over(Window.partitionBy("dr_no")))
+    )
+    plain = parts.filter("parts = 1").groupBy(*keys).agg(F.count("*").alias("n"), F.count_if("closed").alias("closed"))
+    level = F.grouping_id().alias("level")
+    subtotals = plain.cube(*keys).agg(level, F.sum("n").alias("cases"), F.sum("closed").alias("closed_cases"))
+    number = F.col("dr_no")
+    spread = parts.filter("parts > 1").cube(*keys).agg(
+        level, F.count_distinct(number).alias("cases"), F.count_distinct(F.when(F.col("closed"), number)).alias("closed_cases")
+    )
+    totals = merge_partials([subtotals, spread], ["level", *keys], ["cases", "closed_cases"])
+    names = F.array(*[F.lit(name) for name in _LEVELS])
+    # Without any report, the level over all of them still has a row, but no case.
+    return totals.filter("cases > 0").withColumn("level", F.get(names, F.col("level")))
+
+
+def crime_yearbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly cases by precinct and offence with subtotals at every level, for the annual report."""
+    return yearbook(incident_reports(spark, tables_dir, columns=["dr_no", "date_occ", "area_name", "crm_cd", "status_desc"]))
+
+
+CRIME_YEARBOOK_SQL = f"""
+WITH rows AS (SELECT dr_no, {R.strict_year('date_occ')} AS year, trim(area_name) AS precinct, trim(crm_cd) AS offence,
+              {R.closed('status_desc')} AS closed FROM {R.reports('dr_no, date_occ, area_name, crm_cd, status_desc')})
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(precinct) = 0 THEN 'precinct' END,
+                                 CASE WHEN grouping(offence) = 0 THEN 'offence' END), ''), 'all') AS level,
+       year, precinct, offence, count(DISTINCT dr_no) AS cases, count(DISTINCT dr_no) FILTER (closed) AS closed_cases
+FROM rows GROUP BY CUBE (year, precinct, offence)
+"""
 _ROWS = R.reports("date_occ, area_name, status_desc, crm_cd, vict_age, vict_sex, location, premis_desc")
 MONTHLY_REPORT_COUNTS_SQL = (
     "SELECT year, month, precinct, count(*) AS reports, CAST(sum(closed) AS BIGINT) AS closed_reports FROM "

@@ -247,6 +247,8 @@ def normalized(rows, digits: int = 6):
             return "nan" if v != v else round(v, digits)
         if isinstance(v, (list, tuple)):
             return tuple(norm(x) for x in v)
+        if isinstance(v, dict):
+            return tuple(norm(x) for x in v.values())
         if hasattr(v, "isoformat"):
             return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
         return v

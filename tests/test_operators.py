@@ -39,12 +39,12 @@ def sites(spark):
     return spark.createDataFrame(rows, "name string, s_lat double, s_lon double")
 
 
-def test_nearest_site_chunked_equals_single_broadcast(points, sites):
+def test_nearest_site_by_index_equals_single_broadcast(points, sites):
     one = nearest_site(points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0)
-    chunked = nearest_site(
-        points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0, max_broadcast_rows=4
+    indexed = nearest_site(
+        points, sites, "lat", "lon", "s_lat", "s_lon", "name", max_inline_sites=0, max_array_sites=4
     )
-    assert normalized(one.collect()) == normalized(chunked.collect())
+    assert normalized(one.collect()) == normalized(indexed.collect())
     assert one.count() == points.count()
     got = {r["id"]: r["name"] for r in one.where("id >= 1000").collect()}
     assert got == {1000: "A-twin", 1001: "A-twin"}

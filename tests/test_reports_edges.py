@@ -256,6 +256,14 @@ def test_upsert_takes_the_later_file_and_the_latest_filing(spark, built):
     assert current[1001]["source"] == "2010s"
 
 
+def test_upsert_orders_unreadable_filing_times_by_their_text(spark):
+    row = dict.fromkeys(ingest.CURRENT_COLUMNS, "x") | {"dr_no": 7, "source": "2020s"}
+    rows = [row | {"date_rptd": d, "status_desc": s} for d, s in [("soon", "a"), ("later", "b"), (None, "c")]]
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "dr_no long, " + ", ".join(f"{c} string" for c in ingest.CURRENT_COLUMNS[1:])).coalesce(1)
+        assert [r.status_desc for r in ingest.merge_reports(table.limit(0), table).collect()] == ["a"]
+
+
 def test_upsert_paths_agree(spark, built):
     early = read_table(spark, built, "incidents_2010s").withColumn("source", F.lit("2010s"))
     late = read_table(spark, built, "incidents_2020s").withColumn("source", F.lit("2020s"))

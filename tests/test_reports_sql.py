@@ -10,7 +10,8 @@ from __future__ import annotations
 import pytest
 from helpers import duck_views, normalized, write_tables
 
-from caseload.plans import cases, codes, income, ingest, precincts, quality, stations, trends, victims, weekly
+from caseload.plans import addresses, cases, codes, income, ingest, leads, precincts, quality, stations, trends, victims, weekly
+from caseload.streaming import bursts
 from caseload.streaming import incidents as streams
 
 CASES = {
@@ -87,6 +88,12 @@ CASES = {
     "time_to_closure_by_precinct": (cases.time_to_closure_by_precinct, cases.TIME_TO_CLOSURE_BY_PRECINCT_SQL),
     "open_cases_by_month": (cases.open_cases_by_month, cases.OPEN_CASES_BY_MONTH_SQL),
     "report_backlog_by_year": (cases.report_backlog_by_year, cases.REPORT_BACKLOG_BY_YEAR_SQL),
+    "oldest_open_cases": (cases.oldest_open_cases, cases.OLDEST_OPEN_CASES_SQL),
+    "nearest_solved_case": (leads.nearest_solved_case, leads.NEAREST_SOLVED_CASE_SQL),
+    "address_changes_between_periods": (addresses.address_changes_between_periods, addresses.ADDRESS_CHANGES_BETWEEN_PERIODS_SQL),
+    "misspelled_addresses": (addresses.misspelled_addresses, addresses.MISSPELLED_ADDRESSES_SQL),
+    "crime_yearbook": (trends.crime_yearbook, trends.CRIME_YEARBOOK_SQL),
+    "streaming_incident_bursts": (bursts.streaming_incident_bursts, bursts.STREAMING_INCIDENT_BURSTS_SQL),
     "weapon_types_by_station": (stations.weapon_types_by_station, stations.WEAPON_TYPES_BY_STATION_SQL),
 }
 

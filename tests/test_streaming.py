@@ -11,6 +11,7 @@ from helpers import normalized
 
 from caseload.plans import precincts, stations, victims
 from caseload.sources import PERIOD_TABLES
+from caseload.streaming import bursts
 from caseload.streaming import incidents as streams
 
 EARLY, LATE = PERIOD_TABLES["2010s"], PERIOD_TABLES["2020s"]
@@ -91,3 +92,24 @@ def test_a_scheduled_stream_picks_up_new_files(spark, odd_dir, arriving):
         query.stop()
     got = streams.read_counts(spark, out).collect()
     assert normalized(got) == normalized(precincts.precinct_year_closure_totals(spark, odd_dir).collect())
+
+
+@pytest.mark.parametrize("first", [EARLY, LATE])
+def test_late_reports_join_bursts(spark, tmp_path, first):
+    """Two files, in either order, with a report in the second that connects two runs; all made up."""
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def deliver(table, rows):
+        full = [(n, " 01 ", day, clock) for n, day, clock in rows]
+        df = spark.createDataFrame(full, "dr_no long, area string, date_occ string, time_occ string")
+        df.coalesce(1).write.parquet(str(landing / f"{table}.parquet"))
+        return bursts.streaming_incident_bursts(spark, str(landing), out, min_reports=2).collect()
+
+    day = "12/31/2020 12:00:00 AM"
+    files = {
+        EARLY: [(1, day, "2200"), (1, day, "2200"), (2, "01/01/2021", " 130 "), (3, "01/05/2021", "5"), (4, day, "2460"), (5, "soon", "1")],
+        LATE: [(6, day, "2359"), (1, day, "2201"), (7, "01/05/2021", "206")],
+    }
+    deliver(first, files.pop(first))
+    ((other, rows),) = files.items()
+    assert normalized(deliver(other, rows)) == [("01", "2020-12-31 22:00:00", "2021-01-01 01:30:00", 3)]

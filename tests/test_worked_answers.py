@@ -98,3 +98,11 @@ def test_open_cases_follow_reopening_and_closing(spark, tables_dir):
     assert [months["01", f"2015-0{m}"] for m in range(1, 6)] == [(1, 1), (1, 1), (1, 2), (1, 3), (0, 2)]
     assert months["02", "2015-01"] == (0, 0) and months["03", "2022-05"] == (1, 3)
     assert len(months) == 3 * 89  # January 2015 to May 2022 in every area
+
+
+def test_cases_without_an_area_are_counted(spark):
+    day = "01/05/2020 12:00:00 AM".format
+    reports = spark.createDataFrame([(1, day(), None), (2, day(), None), (3, day(), "01")], "dr_no long, date_rptd string, area string")
+    changes = spark.createDataFrame([(1, "01/09/2020", "Adult Arrest")], "dr_no long, changed_on string, status_desc string")
+    got = {r.area: (r.opened_cases, r.open_cases) for r in cases.open_cases(reports, changes).collect()}
+    assert got == {None: (2, 1), "01": (1, 1)}
