@@ -6,6 +6,8 @@ over the whole table, and returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from caseload.llm.mixing import mix_to_targets
 from caseload.llm.pii import PATTERNS, TERM, find_personal_data
 from caseload.llm.quality_rules import judge_quality
 from caseload.llm.simhash_dedup import near_duplicate_groups
+from caseload.llm.spelling import count_words, drop_letters, group_variants
 from caseload.llm.substring_dedup import remove_repeated_passages
+from caseload.llm.token_alignment import Tokenizers, align_tokens
+from caseload.llm.toxicity import score_toxicity
 from caseload.sources import read_table
 
 
@@ -97,3 +102,34 @@ def labelled_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to draw each document so that the domains reach their target shares of tokens."""
     return mix_to_targets(read_table(spark, sf_dir, "documents"), labelled_domains(spark, sf_dir), DOMAIN_TARGETS)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut each document, and how well their ids agree.
+
+    ``tokenizer_dir`` holds both vocabularies and defaults to the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = Tokenizers(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, sf_dir, "documents"), tokenizers)[0]
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of all documents with their usual form: one letter apart and at least twice as frequent.
+
+    One in 97 words of a document loses a letter first, so that the corpus has misspellings to find.
+    """
+    return group_variants(count_words(read_table(spark, sf_dir, "documents"), alter=drop_letters(97)))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the documents, chosen by a checksum of their id, that were not learned from.
+    Those with a score of 0.7 or more are ``predicted`` to be toxic.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = docs.filter(~held_out).join(read_table(spark, sf_dir, "labels"), "doc_id").select("text", "toxic")
+    scores = score_toxicity(docs, labelled)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
