@@ -32,8 +32,9 @@ from caseload.sources.workspace import work_path
 
 # Pairs of token ids whose counts every task may hold, 16 bytes each. Counts of rarer pairs are joined.
 HELD_PAIRS = 1_000_000
-# Characters of different stretches that a task remembers.
-_REMEMBERED = 20_000_000
+# Stretches encoded at once, and characters of different stretches that a task remembers.
+_ENCODED = 10_000
+_REMEMBERED = 8_000_000
 _CUT = re.compile(r"(?<=\S)(?= +\S)")
 
 _GROUPED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
@@ -145,9 +146,9 @@ class _Stretches:
         self.first = np.zeros(1, np.int64)
         self.pairs = np.zeros(0, np.int64)
 
-    def learn(self, stretches: list[str]) -> None:
-        known = self.tokenizers
-        ids_a, ids_b = known.encode(stretches)
+    def learn(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and linked pairs of new stretches."""
+        ids_a, ids_b = self.tokenizers.encode(stretches)
         good = self._given_back(stretches, ids_a, ids_b)
         if not all(good):
             ids_a, ids_b = ([x if ok else [] for x, ok in zip(ids, good)] for ids in (ids_a, ids_b))
@@ -173,9 +174,7 @@ class _Stretches:
         texts = list(map(self.marked.__getitem__, written.tolist()))
         stops = np.cumsum(n_a + n_b).tolist()
         self.groups += ["".join(texts[i:j]) if ok else None for ok, i, j in zip(good, [0, *stops], stops)]
-        self.counts = np.concatenate((self.counts, counts))
-        self.pairs = np.concatenate((self.pairs, pairs))
-        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(counts[:, 3])))
+        return counts, pairs
 
     def _given_back(self, stretches: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> list[bool]:
         """Whether the tokens of both sides make up each stretch; looked at one by one only if some don't."""
@@ -196,7 +195,11 @@ class _Stretches:
         if new:
             self.characters += sum(map(len, new))
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.learn(new)
+            learned = [self.learn(new[i : i + _ENCODED]) for i in range(0, len(new), _ENCODED)]
+            counts = np.concatenate([counts for counts, _ in learned])
+            self.counts = np.concatenate((self.counts, counts))
+            self.pairs = np.concatenate((self.pairs, *[pairs for _, pairs in learned]))
+            self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(counts[:, 3])))
         return [[self.number[s] for s in text] for text in texts]
 
 
