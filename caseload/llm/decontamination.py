@@ -45,7 +45,7 @@ def with_template(texts: DataFrame, window: int, slots: bool = True) -> DataFram
     steps = {
         "text": F.trim(F.regexp_replace("text", BLANKS, " ")),
         "template": F.regexp_replace("text", r"\p{Lu}(?<=[^ .!?:;] .)[\p{Ll}'-]+", "\u00010"),
-        "numbers": F.regexp_replace("template", r"[0-9]+(?:[.,:/][0-9]+)*", "\u00011"),
+        "numbers": F.regexp_replace("template", r"[0-9]++(?:[.,:/][0-9]++)*+", "\u00011"),
         "measures": F.when(F.contains("numbers", F.lit("\u00011")), F.regexp_replace("numbers", units, "\u00012")).otherwise(
             F.col("numbers")
         ),
@@ -92,8 +92,8 @@ def _shared_text(docs: DataFrame, items: DataFrame, window: int, slots: bool, bl
         found.append(starts.join(F.broadcast(block), "hash").drop("hash"))
     matches = reduce(DataFrame.union, found).checkpoint()
     hits = matches.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at", "start", "theirs", "asked")).alias("hits"))
-    if matches.count() <= block_windows:  # few enough to go to the texts instead of the reverse
-        hits = F.broadcast(hits)
+    if matches.count() <= block_windows:  # few enough for their ids, 8 bytes each, to go to the texts; only texts with hits are shuffled then
+        texts = texts.join(F.broadcast(matches.select("doc_id").distinct()), "doc_id", "left_semi")
     met = with_template(texts.join(hits, "doc_id"), window, slots).select("doc_id", "raw", "template", F.inline_outer("hits"))
     ours = F.slice("template", F.col("start") + 1, F.size("theirs"))
     written = F.slice("raw", F.col("start") + 1, F.size("theirs"))
@@ -115,8 +115,8 @@ def find_benchmark_text(
     of the item) and ``first_word`` (where the first match starts, from 0). Windows count only if
     ``least_literal`` of their words are no placeholders. An item without such a window has one
     window, its whole text: it matches in the same words, and also under other names and numbers
-    if the whole text has ``least_literal`` other words. Each length of such items, up to two
-    windows, takes scans of its own. Null texts match nothing; repeated items are reported under
+    if the whole text has ``least_literal`` other words. Such items take at most two more scans for
+    each power of two up to twice the window, however many there are. Null texts match nothing; repeated items are reported under
     each of their ids.
     """
     literal = F.size(F.filter("theirs", lambda w: (w != "") & ~w.contains("\u0001")))
@@ -128,19 +128,21 @@ def find_benchmark_text(
         .filter(literal >= least_literal)
     )
     found = _shared_text(docs, items, window, True, block_windows)
-    size = F.least(F.size(F.split(F.trim(F.regexp_replace("text", BLANKS, " ")), " ")), F.lit(2 * window))
+    size = F.size(F.split(F.trim(F.regexp_replace("text", BLANKS, " ")), " "))
+    # A short item is found by its first 1, 2, 4, ... words, and then compared as a whole.
+    start = F.least(F.pow(F.lit(2), F.floor(F.log2(size))), F.lit(2 * window)).cast("int")
     whole = (
         benchmark.filter(F.regexp_like("text", F.lit(r"[\p{L}\p{N}]")))
         .join(items.select("item_id").distinct(), "item_id", "left_anti")
-        .withColumn("size", size)
+        .withColumn("start", start)
         .checkpoint()
     )
-    for row in whole.select("size").distinct().collect():
+    for row in whole.select("start").distinct().collect():
         for slots in (False, True):
-            asked = with_template(whole.filter(F.col("size") == row.size), row.size, slots).select(
+            asked = with_template(whole.filter(F.col("start") == row.start), row.start, slots).select(
                 "item_id", F.lit(0).alias("at"), F.get("hashes", F.lit(0)).alias("hash"), F.col("template").alias("theirs"), F.col("raw").alias("asked")
             )
             asked = asked.filter(literal >= least_literal) if slots else asked
             if not asked.isEmpty():
-                found = found.union(_shared_text(docs, asked, row.size, slots, block_windows))
+                found = found.union(_shared_text(docs, asked, row.start, slots, block_windows))
     return found.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.min("first_word").alias("first_word"))

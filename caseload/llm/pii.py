@@ -2,8 +2,9 @@
 
 Addresses and numbers are found by pattern and checked: e-mail and IP addresses, payment cards
 and phone numbers. Removing them is not enough where a text goes on to say who is meant, so the
-corpus tells which terms reveal a protected value: a term that stands beside one value in
-several different places, and hardly anywhere else, narrows its reader down to that value.
+corpus tells which terms reveal a protected value. A name, office or nickname that shares its
+sentence with one value in several places, and is hardly in any document without it, narrows its
+reader down to that value. Such terms are removed wherever they stand, also in other documents.
 
 Only DataFrame functions are used.
 """
@@ -28,8 +29,10 @@ PATTERNS = {
 TERM = "term"
 KINDS = (*PATTERNS, TERM)
 
-# Characters kept on either side of a value, and words of them taken as its context.
-_REACH, _NEAR = 80, 3
+# Words that can be terms: letters, with single marks between them, and no part of an address or number.
+_BEFORE_WORD = r"(?<![\p{L}\p{N}@._%+'-])"
+_AFTER_WORD = r"(?![\p{L}\p{N}@_%+]|['.-]\p{L})"
+WORD = _BEFORE_WORD + r"\p{L}++(?:['-]\p{L}++)*+" + _AFTER_WORD
 
 
 def _luhn(digits: Column) -> Column:
@@ -56,68 +59,70 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find_values(docs: DataFrame) -> DataFrame:
-    """One row per value: ``doc_id``, ``kind``, ``start``, ``stop`` (code points), ``value`` and the text around it.
+def _placed(parts: DataFrame) -> DataFrame:
+    """Position of each match of each row, from the lengths of the text between matches.
 
-    Positions come from the text between matches, summed up in order; only matches are shuffled.
+    ``parts`` has one row per match and its ``gap`` before it, numbered by ``at``; the gap after the
+    last match has no ``value``. Only matches are shuffled, never whole texts.
     """
+    order = Window.partitionBy("doc_id", "copy", "kind").orderBy("at")
+    stop = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(order)
+    return parts.withColumn("stop", stop).withColumn("start", F.col("stop") - F.length("value"))
+
+
+def _parts(pattern) -> Column:
+    return F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("value"))
+
+
+def find_values(docs: DataFrame) -> DataFrame:
+    """One row per value: ``doc_id``, ``kind``, ``start``, ``stop`` (code points), ``value`` and the sentence around it."""
     docs = docs.withColumn("copy", F.monotonically_increasing_id())  # repeated rows are summed up apart
+    sentences = F.regexp_replace("part.gap", r"[.!?]\s", "\n")
     found = []
     for kind, pattern in PATTERNS.items():
-        parts = F.arrays_zip(
-            F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value")
-        )
         found.append(
             docs.filter(F.regexp_like("text", F.lit("@" if kind == "email" else r"[0-9]")))
-            .select("doc_id", "copy", F.lit(kind).alias("kind"), F.posexplode_outer(parts).alias("at", "part"))
-            .select("doc_id", "copy", "kind", "at", F.length("part.gap").alias("gap"), F.right("part.gap", F.lit(_REACH)).alias("before"),
-                    F.left("part.gap", F.lit(_REACH)).alias("head"), "part.value")
+            .select("doc_id", "copy", F.lit(kind).alias("kind"), F.posexplode_outer(_parts(F.lit(pattern))).alias("at", "part"))
+            .select("doc_id", "copy", "kind", "at", F.length("part.gap").alias("gap"), F.substring_index(sentences, "\n", -1).alias("before"),
+                    F.substring_index(sentences, "\n", 1).alias("head"), "part.value")
         )
     order = Window.partitionBy("doc_id", "copy", "kind").orderBy("at")
-    stop = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(order)
-    rows = reduce(DataFrame.union, found).select(
-        "doc_id", "kind", "value", "before", F.lead("head").over(order).alias("after"), stop.alias("stop")
-    ).filter("value is not null")
+    rows = _placed(reduce(DataFrame.union, found)).withColumn("after", F.lead("head").over(order)).filter("value is not null")
     valid = reduce(lambda a, b: a | b, [(F.col("kind") == kind) & _valid(kind, F.col("value")) for kind in PATTERNS])
-    return rows.filter(valid).withColumn("start", F.col("stop") - F.length("value"))
-
-
-def _terms(values: DataFrame) -> DataFrame:
-    """Words beside each value, with their place in the text."""
-    word = r"[^\x20\x09-\x0D]+"
-    blank = r"[\x20\x09-\x0D]"
-    near = []
-    for step in range(_NEAR):
-        tail = F.regexp_extract("before", rf"{blank}({word}(?:{blank}+{word}){{{step}}}{blank}*)$", 1)
-        near.append(F.struct((F.col("start") - F.length(tail)).alias("from"), F.regexp_extract(tail, f"^{word}", 0).alias("word")))
-        lead = F.regexp_extract("after", rf"^((?:{blank}+{word}){{{step}}}{blank}+){word}(?={blank})", 1)
-        rest = F.substring(F.col("after"), F.length(lead) + 1, F.lit(_REACH))
-        near.append(F.struct((F.col("stop") + F.length(lead)).alias("from"), F.when(lead != "", F.regexp_extract(rest, f"^{word}", 0)).otherwise("").alias("word")))
-    context = F.xxhash64("before", "after")
-    return (
-        values.select("doc_id", "value", context.alias("context"), F.explode(F.array(*near)).alias("near"))
-        .select("doc_id", "value", "context", "near.from", "near.word")
-        .filter(r"length(word) > 2 and word rlike '^[\\p{L}]+$'")
-    )
+    return rows.filter(valid).select("doc_id", "kind", "start", "stop", "value", "before", "after")
+
+
+def _words(text: Column | str) -> Column:
+    return F.filter(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.length(w) > 2)
 
 
 def revealing_terms(docs: DataFrame, values: DataFrame, threshold: float = 0.5, places: int = 3) -> DataFrame:
-    """Spans of terms that disclose a value beside them.
+    """``word`` of each term that discloses a value.
 
-    A term discloses a value if it stands beside it in ``places`` different contexts or more, and
-    these make up more than ``threshold`` of all its occurrences in the corpus, that is, if one
-    bit or less is missing to know the value from the term. Copies of one context count once.
+    A term discloses a value if it shares a sentence with it in ``places`` different sentences or
+    more, and these hold more than ``threshold`` of all its occurrences in the corpus: one bit or
+    less is then missing to know the value from the term. Copies of a sentence count as one place.
     """
-    terms = _terms(values)
-    pairs = terms.groupBy("word", "value").agg(F.count_distinct("context").alias("places"), F.count("*").alias("beside"))
-    pairs = pairs.filter(F.col("places") >= places)
-    everywhere = (
-        docs.select(F.explode_outer(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).groupBy("word").agg(F.count("*").alias("total"))
+    sentence = F.concat_ws(" | ", "before", "after")
+    around = values.select("doc_id", F.lower("value").alias("value"), sentence.alias("sentence")).distinct()
+    beside = around.select("value", F.xxhash64("sentence").alias("sentence"), F.explode(_words("sentence")).alias("word"))
+    pairs = (
+        beside.groupBy("word", "value", "sentence").agg(F.count("*").alias("n"))
+        .groupBy("word", "value").agg(F.count("*").alias("places"), F.sum("n").alias("beside")).filter(F.col("places") >= places)
     )
+    everywhere = docs.select(F.explode_outer(_words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("total"))
     telling = pairs.join(everywhere, "word").filter(F.col("beside") > threshold * F.col("total"))
-    return terms.join(telling.select("word", "value"), ["word", "value"], "left_semi").select(
-        "doc_id", F.lit(TERM).alias("kind"), F.col("from").alias("start"), (F.col("from") + F.length("word")).alias("stop")
-    ).distinct()
+    return telling.select("word").distinct()
+
+
+def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of each ``word`` of ``terms``: ``doc_id``, ``kind``, ``start`` and ``stop``."""
+    docs = docs.withColumn("copy", F.monotonically_increasing_id())
+    held = docs.select("doc_id", F.explode(F.array_distinct(_words("text"))).alias("word")).join(terms, "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
+    pattern = F.concat(F.lit(_BEFORE_WORD + "(?:"), F.array_join("words", "|"), F.lit(")" + _AFTER_WORD))
+    parts = docs.join(held, "doc_id").select("doc_id", "copy", F.lit(TERM).alias("kind"), F.posexplode(_parts(pattern)).alias("at", "part"))
+    placed = _placed(parts.select("doc_id", "copy", "kind", "at", F.length("part.gap").alias("gap"), "part.value"))
+    return placed.filter("value is not null").select("doc_id", "kind", "start", "stop").distinct()
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.5, places: int = 3) -> DataFrame:
@@ -130,7 +135,10 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, places: int = 3)
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     values = find_values(docs).checkpoint()
-    spans = values.select("doc_id", "kind", "start", "stop").union(revealing_terms(docs, values, threshold, places))
+    spans = values.select("doc_id", "kind", "start", "stop")
+    terms = revealing_terms(docs, values, threshold, places).checkpoint()
+    if not terms.isEmpty():
+        spans = spans.union(find_terms(docs, terms))
     place = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
     return spans.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", place.alias("order"), "stop", "kind"))).alias("spans")

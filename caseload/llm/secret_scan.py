@@ -1,7 +1,7 @@
 """Secrets left in texts: candidates by shape, told from look-alikes by a random forest.
 
-Long runs of key-like characters are candidates. Checksums, identifiers and long words look the
-same, so a forest trained on labelled findings weighs length, changes between kinds of
+Long runs of key-like characters are candidates, and so is whatever is assigned to a key-like
+name, however short. Checksums, identifiers, placeholders and long words look the same, so a forest trained on labelled findings weighs length, changes between kinds of
 characters, how much of the candidate is made of words that the corpus uses, its source and the
 words beside it. Only DataFrame functions and Spark's own learners are used.
 """
@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# Names that secrets are assigned to.
+NAMES = "passwords?|passwd|pwd|passphrase|secrets?|tokens?|api[_-]?keys?|access[_-]?keys?|private[_-]?keys?|credentials?"
+# A value of six characters or more after such a name, or a run of 16 or more with a digit. An
+# equals sign belongs to a run only at its end.
+CANDIDATE = (
+    rf"(?<=(?i:{NAMES})[\"']?\s{{0,3}}(?::=|=>|[:=])\s{{0,3}}[\"']?)[^\s\"'<>,;:=][^\s\"'<>,;]{{5,}}+"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+)
 NUMBERS = ("size", "digit_share", "upper_share", "changes", "word_share", "kinds")
 
 
@@ -25,13 +32,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     parts = F.arrays_zip(
         F.split("text", CANDIDATE, -1).alias("gap"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("candidate")
     )
-    order = Window.partitionBy("doc_id", "text_hash").orderBy("at")
+    order = Window.partitionBy("doc_id", "copy").orderBy("at")
     word = r"(\p{L}+)[^\p{L}]*$"
     return (
-        docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string"))
-        .filter(F.regexp_like("text", F.lit("[A-Za-z0-9+/_=-]{16}")))
-        .select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.posexplode_outer(parts).alias("at", "part"))
-        .select("doc_id", "source", "text_hash", "at", F.length("part.gap").alias("gap"), F.right("part.gap", F.lit(40)).alias("before"),
+        docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("copy"))
+        .filter(F.regexp_like("text", F.lit(rf"[A-Za-z0-9+/_-]{{16}}|(?i:{NAMES})[\"'\s]{{0,4}}[:=]")))
+        .select("doc_id", "source", "copy", F.posexplode_outer(parts).alias("at", "part"))
+        .select("doc_id", "source", "copy", "at", F.length("part.gap").alias("gap"), F.right("part.gap", F.lit(40)).alias("before"),
                 F.left("part.gap", F.lit(40)).alias("head"), "part.candidate")
         .withColumn("after", F.lead("head").over(order))
         .withColumn("stop", F.sum(F.col("gap") + F.coalesce(F.length("candidate"), F.lit(0))).over(order))
@@ -72,7 +79,7 @@ def _features(found: DataFrame, words: DataFrame) -> DataFrame:
         (count("[A-Z]") / size).alias("upper_share"),
         (count("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])") / size).alias("changes"),
         (F.coalesce("covered", F.lit(0)) / size).alias("word_share"),
-        ((count("[a-z]") > 0).cast("int") + (count("[A-Z]") > 0).cast("int") + (count("[+/_=-]") > 0).cast("int")).cast("double").alias("kinds"),
+        ((count("[a-z]") > 0).cast("int") + (count("[A-Z]") > 0).cast("int") + (count("[^A-Za-z0-9]") > 0).cast("int")).cast("double").alias("kinds"),
     )
 
 

@@ -288,12 +288,20 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per document: word counts, the words left over, and their SHA-256.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Ids must be unique. A null
-    or blank text has no words, and a row without an id keeps all of its words and is compared
-    with none. Texts shorter than ``window`` words are kept whole. ``with_text=False`` leaves
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Rows that share an id count
+    as texts that follow each other, so the first of two equal ones keeps its words. A null or
+    blank text has no words, and a row without an id keeps all of its words and is compared with
+    none. Texts shorter than ``window`` words are kept whole. ``with_text=False`` leaves
     ``kept_text`` null where only the counts and the digest are wanted.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("binary"))
+    known = F.col("doc_id") != _NO_ID
+    shared = docs.filter(known).groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1")
+    own = None
+    if not shared.isEmpty():  # number the rows in the order of their ids
+        order = docs.withColumnRenamed("doc_id", "own_id").orderBy("own_id", F.monotonically_increasing_id())
+        docs = order.withColumn("doc_id", F.when(F.col("own_id") == _NO_ID, _NO_ID).otherwise(F.monotonically_increasing_id())).checkpoint()
+        own, docs = docs.filter(known).select("doc_id", "own_id"), docs.drop("own_id")
     dealt = _meeting_passages(docs, window, shard_words).repartition("anchor").sortWithinPartitions("anchor")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -316,4 +324,6 @@ def remove_repeated_passages(
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
     kept = docs.join(repeats, "doc_id", "left").mapInArrow(_cut(window, with_text), _KEPT)
+    if own is not None:
+        kept = kept.join(own, "doc_id", "left").withColumn("doc_id", F.col("own_id")).drop("own_id")
     return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
