@@ -232,6 +232,21 @@ def test_terms_that_stand_beside_one_value_only_are_found(spark):
     assert terms == {"zanzibar"}
 
 
+def test_revealing_terms_are_found_wherever_they_stand(spark):
+    """Forty made-up people; each is named beside one address in a few texts, with marks, and alone in others."""
+    rng, letters = random.Random(3), "abdeiklmnorstu"
+    common = ["please", "the", "office", "mail", "today", "about", "letter", "soon", "write"]
+    people = ["".join(rng.choices(letters, k=8)).title() for _ in range(40)]
+    texts = [f"{' '.join(rng.sample(common, 5))}." for _ in range(400)]
+    for name in people:
+        texts += [f"{' '.join(rng.sample(common, 6))} {name}, {' '.join(rng.sample(common, 4))}: {name.lower()}@x.org soon. The end" for _ in range(4)]
+        texts += [f"Nobody saw ({name}) {rng.choice(common)}.\n{name}'s letter" for _ in range(2)]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms = [texts[r.doc_id][s.start : s.stop] for r in found.collect() for s in r.spans if s.kind == "term"]
+    assert set(terms) <= set(people) | {f"{p}'s" for p in people}  # common words stay
+    assert sum(t in people for t in terms) >= 0.9 * 40 * 6
+
+
 def test_rates_meet_targets(spark):
     rng = np.random.default_rng(0)
     rows = [(i, float(rng.integers(1, 900)), [float(p), float(1 - p)]) for i, p in enumerate(rng.random(400))] + [(999, 0.0, [0.5, 0.5])]
@@ -268,6 +283,36 @@ def test_licence_families_are_told_apart(spark):
     assert {(r.doc_id, r.line, r.family) for r in got} == {(150, 1, "mit"), (151, 0, "apache")}
 
 
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    "gpl": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:""",
+    "apache": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "mpl": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at""",
+}
+
+
+def test_wrapped_notices_are_found_and_other_legal_text_is_not(spark):
+    rng = random.Random(6)
+    other = """The parties agree that the terms of this contract are subject to the law of the
+land, and that no party may distribute copies of these documents without permission."""
+    texts = [prose(rng, 40) for _ in range(200)] + [f"{prose(rng, 9)}\n{prose(rng, 5)}\n{notice}\n{prose(rng, 30)}" for notice in WRAPPED.values()]
+    texts += [other, f"{WRAPPED['mit']}\n\n{prose(rng, 9)}\n\n{WRAPPED['mit']}"]
+    docs = spark.createDataFrame([(i, t, 0, "clash") for i, t in enumerate(texts)] * 2, "doc_id long, text string, line int, words string")
+    got = sorted((r.doc_id, r.family) for r in license_scan.scan_licenses(docs).collect())
+    assert got == [(200 + i, family) for i, family in enumerate(WRAPPED)] + [(206, "mit")] * 2
+
+
 def test_secrets_are_told_from_checksums(spark):
     # Keys and checksums made up for the test.
     def key(i):
@@ -281,6 +326,23 @@ def test_secrets_are_told_from_checksums(spark):
     assert all(texts[r.doc_id][r.start :].startswith(r.candidate) for r in got)
 
 
+def test_short_and_plain_secrets_are_candidates_at_their_place(spark):
+    # Secrets made up for the test.
+    texts = {
+        'password = "Tr0ub4dor&3"': "Tr0ub4dor&3", "x password: hunter2hunter2 y": "hunter2hunter2", 'secret = "kQzWmPxTrBvNcLdFgHjK"': "kQzWmPxTrBvNcLdFgHjK",
+        "API_KEY=04dbebab91ab85687d33": "04dbebab91ab85687d33", "id QUJDREVGR0hJSktMTU5PUDE= end": "QUJDREVGR0hJSktMTU5PUDE=", "the token was lost": None,
+        "é token => 'abcdef' " * 2: "abcdef", "1234,5678," * 20_000: None, "": None,
+    }
+    rows = [(i, t, None, 0, "clash") for i, t in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, at int, candidate string")
+    got = secret_scan.find_candidates(docs).collect()
+    places = {r.doc_id: [] for r in got}
+    for r in got:
+        places[r.doc_id].append(r.start)
+    want = {i: [m.start() for m in re.finditer(re.escape(v), t)] * 2 for i, (t, v) in enumerate(texts.items()) if v}
+    assert {i: sorted(p) for i, p in places.items()} == {i: sorted(p) for i, p in want.items()}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def row(number, url, day, kind, **headers):
         return number, url, f"2024-01-{day} 10:00:00", kind, {k.replace("_", "-"): v for k, v in headers.items()}, f"b{number}" if kind == "response" else None
