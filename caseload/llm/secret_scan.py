@@ -19,11 +19,15 @@ from pyspark.sql.window import Window
 # Names that secrets are assigned to.
 NAMES = "passwords?|passwd|pwd|passphrase|secrets?|tokens?|api[_-]?keys?|access[_-]?keys?|private[_-]?keys?|credentials?"
 # A value of six characters or more after such a name, or a run of 16 or more with a digit. An
-# equals sign belongs to a run only at its end.
+# equals sign belongs to a run only at its end. Looking back for a name is slow, so the two short
+# looks before it first rule out every place that doesn't follow an assignment.
 CANDIDATE = (
+    r"(?<=[:=>\s\"'])(?<=[:=]>?\s{0,3}[\"']?)"
     rf"(?<=(?i:{NAMES})[\"']?\s{{0,3}}(?::=|=>|[:=])\s{{0,3}}[\"']?)[^\s\"'<>,;:=][^\s\"'<>,;]{{5,}}+"
     r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 )
+# What every text with a candidate holds: a long run, or an assignment to a name.
+HINT = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16}}|[:=](?<=(?i:{NAMES})[\"'\s]{{0,4}}[:=])"
 NUMBERS = ("size", "digit_share", "upper_share", "changes", "word_share", "kinds")
 
 
@@ -36,7 +40,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     word = r"(\p{L}+)[^\p{L}]*$"
     return (
         docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("copy"))
-        .filter(F.regexp_like("text", F.lit(rf"[A-Za-z0-9+/_-]{{16}}|(?i:{NAMES})[\"'\s]{{0,4}}[:=]")))
+        .filter(F.regexp_like("text", F.lit(HINT)))
         .select("doc_id", "source", "copy", F.posexplode_outer(parts).alias("at", "part"))
         .select("doc_id", "source", "copy", "at", F.length("part.gap").alias("gap"), F.right("part.gap", F.lit(40)).alias("before"),
                 F.left("part.gap", F.lit(40)).alias("head"), "part.candidate")
@@ -93,10 +97,11 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, sample: int = 20_000, thr
     secret, with a null probability.
     """
     words = corpus_words(docs).checkpoint()
+    findings = findings.checkpoint()
     step = max(1, findings.count() // sample)
     chosen = findings.filter(F.pmod(F.xxhash64("doc_id", "start"), F.lit(step)) == 0)
     labelled = _features(chosen, words).withColumn("label", F.col("is_secret").cast("double")).fillna("").repartition(8).checkpoint()
-    scored = _features(find_candidates(docs), words).fillna("", ["source", "word_before", "word_after", "mark_before"])
+    scored = _features(find_candidates(docs).checkpoint(), words).fillna("", ["source", "word_before", "word_after", "mark_before"])
     if labelled.select("label").distinct().count() < 2:
         return scored.select("doc_id", "start", "candidate", F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     model = Pipeline(

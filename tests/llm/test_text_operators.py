@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -326,6 +327,21 @@ def test_secrets_are_told_from_checksums(spark):
     assert all(texts[r.doc_id][r.start :].startswith(r.candidate) for r in got)
 
 
+def test_looking_for_secrets_reads_prose_about_as_fast_as_looking_for_long_runs(spark):
+    text = " ".join(["the river ran past a stone house, and nobody had seen it before."] * 20_000)
+    docs = spark.createDataFrame([(text,)], "text string").cache()
+
+    def seconds(pattern):
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert docs.select(F.regexp_count("text", F.lit(pattern))).first()[0] == 0
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(secret_scan.CANDIDATE) < 8 * seconds(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
+
+
 def test_short_and_plain_secrets_are_candidates_at_their_place(spark):
     # Secrets made up for the test.
     texts = {
