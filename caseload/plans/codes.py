@@ -21,6 +21,8 @@ from caseload.plans.stations import split_code_text
 from caseload.sources import incident_reports, read_table
 
 _READ = ["dr_no", "area_name", "mocodes"]
+# Up to this many pairs of codes, about 50 MB, are broadcast.
+_BROADCAST_PAIRS = 500_000
 
 
 def code_mentions(reports: DataFrame, *keys) -> DataFrame:
@@ -44,19 +46,34 @@ def frequent_combinations(reports: DataFrame, min_share: float = 0.00005, least:
     """Sets of two or more codes that at least ``least`` reports and ``min_share`` of them cite together.
 
     ``mo_codes`` lists a set in ascending order, ``reports`` counts the report numbers whose codes,
-    over all their rows, include it, and ``share`` is taken of all reports with a code. Found by
-    frequent-pattern growth, which never builds a set that is too rare.
+    over all their rows, include it, and ``share`` is taken of all reports with a code. Pairs are
+    counted first. A larger set holds only frequent pairs, so frequent-pattern growth looks for it
+    among the codes that each report has in at least two of them.
     """
     cited = reports.select("dr_no", F.explode(tokens("mocodes")).alias("code"))
-    lists = cited.groupBy("dr_no").agg(F.collect_set("code").alias("items")).checkpoint()  # as long as the code list at most
+    lists = cited.groupBy("dr_no").agg(F.array_sort(F.collect_set("code")).alias("items")).checkpoint()  # as long as the code list at most
     total = lists.count()
     needed = max(least, math.ceil(min_share * total))
     if needed > least and (needed - 1) / total >= min_share:  # rounding
         needed -= 1
-    found = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(lists).freqItemsets
-    return found.filter((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.array_sort("items"), " ").alias("mo_codes"), F.col("freq").alias("reports"), (F.col("freq") / total).alias("share")
+    one = lists.select("dr_no", "items", F.posexplode("items").alias("at", "a"))
+    cited_pairs = one.select("dr_no", "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    pairs = cited_pairs.groupBy("a", "b").agg(F.count("*").alias("freq")).filter(F.col("freq") >= needed).checkpoint()
+    frequent = pairs.select("a", "b")
+    if pairs.count() <= _BROADCAST_PAIRS:
+        frequent = F.broadcast(frequent)
+    shared = cited_pairs.join(frequent, ["a", "b"]).select("dr_no", F.explode(F.array("a", "b")).alias("code"))
+    left = (
+        shared.groupBy("dr_no", "code").agg(F.count("*").alias("n")).filter("n > 1")
+        .groupBy("dr_no").agg(F.collect_list("code").alias("items")).filter(F.size("items") > 2)
+        .checkpoint()
     )
+    found = pairs.select(F.array("a", "b").alias("items"), "freq")
+    n = left.count()
+    if n >= needed:
+        larger = FPGrowth(minSupport=(needed - 0.5) / n).fit(left).freqItemsets
+        found = found.union(larger.filter((F.size("items") > 2) & (F.col("freq") >= needed)))
+    return found.select(F.array_join(F.array_sort("items"), " ").alias("mo_codes"), F.col("freq").alias("reports"), (F.col("freq") / total).alias("share"))
 
 
 def frequent_mo_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:

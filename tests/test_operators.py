@@ -21,6 +21,7 @@ from caseload.operators import (
     top_k,
 )
 from caseload.functions import tokens
+from caseload.plans import codes
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +160,10 @@ def test_add_counts_fills_missing_sides_with_zero(spark):
     left = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long")
     right = spark.createDataFrame([("b", 4), ("c", 3)], "k string, n long")
     assert normalized(add_counts(left, right, ["k"], "n").collect()) == [("a", 2), ("b", 5), ("c", 3)]
+
+
+def test_pairs_of_codes_need_no_search_for_larger_sets(spark, monkeypatch):
+    monkeypatch.setattr(codes, "FPGrowth", None)
+    rows = [(i, f"a{i % 9} b{i % 9} c{i}") for i in range(90)]
+    got = codes.frequent_combinations(spark.createDataFrame(rows, "dr_no long, mocodes string")).collect()
+    assert sorted((r.mo_codes, r.reports) for r in got) == [(f"a{i} b{i}", 10) for i in range(9)]
