@@ -60,8 +60,9 @@ def _start(
 
 
 def _write_totals(totals: DataFrame, out_dir: str, batch_id: int) -> None:
-    # One file, since a file appears whole or not at all; totals have one row per group.
-    totals.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/result/batch={batch_id}")
+    # One file, since a file appears whole or not at all; totals have one row per group. They are
+    # gathered after grouping: coalesce would make a single task group all rows.
+    totals.repartition(1).write.mode("overwrite").parquet(f"{out_dir}/result/batch={batch_id}")
 
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from caseload.operators import (
 )
 from caseload.functions import tokens
 from caseload.plans import codes
+from caseload.streaming import incidents
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +163,14 @@ def test_add_counts_fills_missing_sides_with_zero(spark):
     assert normalized(add_counts(left, right, ["k"], "n").collect()) == [("a", 2), ("b", 5), ("c", 3)]
 
 
+def test_totals_are_grouped_by_many_tasks_and_written_as_one_file(spark, tmp_path):
+    rows = spark.range(100).repartition(4, "id").groupBy("id").count()
+    incidents._write_totals(rows.withColumn("task", F.spark_partition_id()), str(tmp_path), 0)
+    assert len(list(tmp_path.glob("result/batch=0/*.parquet"))) == 1
+    got = spark.read.parquet(str(tmp_path / "result"))
+    assert got.count() == 100 and got.select("task").distinct().count() == 4
+
+
 def test_pairs_of_codes_need_no_search_for_larger_sets(spark, monkeypatch):
     monkeypatch.setattr(codes, "FPGrowth", None)
     rows = [(i, f"a{i % 9} b{i % 9} c{i}") for i in range(90)]
