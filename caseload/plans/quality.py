@@ -7,6 +7,8 @@ or precinct holding a large share of the rows is handled by map-side combining.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,19 +79,30 @@ def incident_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expected.join(counts, ["source", "check"], "left").select("source", "check", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+def shared_numbers(tables: Sequence[DataFrame], task_rows: int = 1_000_000) -> DataFrame:
+    """Each ``dr_no`` that more than one of ``tables`` holds, once.
+
+    Tasks group about ``task_rows`` rows each. Numbers shuffle to so few bytes that Spark, which
+    goes by bytes, would put very many of them into one task.
+    """
+    rows = stack([t.select("dr_no", F.lit(side).alias("side")) for side, t in enumerate(tables)])
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = rows.repartition(max(least, -(-rows.count() // task_rows)), "dr_no").groupBy("dr_no")
+    return held.agg(F.min("side").alias("first"), F.max("side").alias("last")).filter("first < last and dr_no is not null").select("dr_no")
+
+
 def revised_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report numbers present in both period tables, with row counts and which fields changed.
 
     A field changed when the set of its trimmed values (null included) differs between
     the two tables: some value appears on one side only. Only the report numbers of
-    both tables are examined in detail: the distinct numbers of each table are joined
-    first (a shuffle of one bigint column, deduplicated map-side), and only the rows of
-    shared numbers, usually a small share, are kept (checkpointed once) and go on to the
-    per-value comparison.
+    both tables are examined in detail: numbers are first grouped to see which tables hold
+    them, and only the rows of shared numbers, usually a small share, are kept
+    (checkpointed once) and go on to the per-value comparison.
     """
     fields = ["status_desc", "area_name", "date_occ"]
     tables = [read_table(spark, tables_dir, t).select("dr_no", *fields) for t in PERIOD_TABLES.values()]
-    shared = tables[0].select("dr_no").distinct().join(tables[1].select("dr_no").distinct(), on="dr_no")
+    shared = shared_numbers(tables)
     # The rows of shared numbers feed two aggregations; writing them once to the shared
     # checkpoint folder computes the key join once and cuts lineage for both.
     rows = stack(

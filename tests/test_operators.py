@@ -21,7 +21,7 @@ from caseload.operators import (
     top_k,
 )
 from caseload.functions import tokens
-from caseload.plans import codes
+from caseload.plans import codes, quality
 from caseload.streaming import incidents
 
 
@@ -171,6 +171,14 @@ def test_totals_are_grouped_by_many_tasks_and_written_as_one_file(spark, tmp_pat
     assert got.count() == 100 and got.select("task").distinct().count() == 4
 
 
+def test_numbers_of_two_tables_are_grouped_in_tasks_of_bounded_size(spark):
+    early = spark.createDataFrame([(i,) for i in [*range(300), 5, None]], "dr_no long")
+    late = spark.createDataFrame([(i,) for i in [*range(290, 600), 295, None]], "dr_no long")
+    shared = quality.shared_numbers([early, late], task_rows=20)
+    assert shared.rdd.getNumPartitions() == 31
+    assert sorted(r.dr_no for r in shared.collect()) == list(range(290, 300))
+
+
 def test_pairs_of_codes_need_no_search_for_larger_sets(spark, monkeypatch):
     monkeypatch.setattr(codes, "FPGrowth", None)
     rows = [(i, f"a{i % 9} b{i % 9} c{i}") for i in range(90)]
