@@ -27,8 +27,9 @@ def incident_time(day: Column | str, clock: Column | str) -> Column:
     digits = F.trim(F.col(clock) if isinstance(clock, str) else clock)
     hhmm = F.when(digits.rlike("^[0-9]{1,4}$"), F.lpad(digits, 4, "0"))
     hour, minute = (F.substring(hhmm, at, 2).try_cast("int") for at in (1, 3))
-    parts = [part(date) for part in (F.year, F.month, F.day)]
-    return F.when((hour < 24) & (minute < 60), F.try_make_timestamp_ntz(*parts, hour, minute, F.lit(0)))
+    # The day stands here once, as Spark parses it anew for each mention.
+    midnight = date.cast("date").cast("timestamp_ntz")
+    return F.when((hour < 24) & (minute < 60), midnight + F.make_dt_interval(hours=hour, mins=minute))
 
 
 def _month(at: str) -> Column:
@@ -68,7 +69,8 @@ def start_bursts(stream: DataFrame, out_dir: str, gap_minutes: int = 120, proces
         rows = batch.select(F.trim("area").alias("area"), incident_time("date_occ", "time_occ").alias("at"), "dr_no")
         new = rows.filter("area is not null and at is not null").distinct().withColumn("month", _month("at"))
         path = f"{out_dir}/incidents/batch={number}"
-        new.write.mode("overwrite").partitionBy("month").parquet(path)
+        # Each month goes to one task; otherwise every task would write a small file for every month.
+        new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
         stored = spark.read.schema(_STORED).parquet(f"{out_dir}/incidents")
         times = stored.filter(F.col("batch") == number).select("area", "at").distinct()
         spans = times.select("area", F.col("at").alias("first_at"), F.col("at").alias("last_at"), F.lit(None).cast("long").alias("reports"))

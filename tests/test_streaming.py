@@ -113,3 +113,16 @@ def test_late_reports_join_bursts(spark, tmp_path, first):
     deliver(first, files.pop(first))
     ((other, rows),) = files.items()
     assert normalized(deliver(other, rows)) == [("01", "2020-12-31 22:00:00", "2021-01-01 01:30:00", 3)]
+
+
+def test_a_batch_stores_each_month_in_one_file(spark, tmp_path):
+    """However many tasks bring the incidents; all made up."""
+    rows = [(i, "01", f"{i % 12 + 1:02d}/05/2020", "5") for i in range(240)]
+    spark.createDataFrame(rows, "dr_no long, area string, date_occ string, time_occ string").write.parquet(str(tmp_path / f"{EARLY}.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = bursts.streaming_incident_bursts(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.reports for r in got] == [20] * 12
+    assert len(list(tmp_path.glob("out/incidents/batch=0/month=*/*.parquet"))) == 12
