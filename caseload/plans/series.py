@@ -2,15 +2,15 @@
 
 Reports are never compared all with all. Space and time are cut into small cells within which
 any two reports of an offence are close enough; each report is linked to the first of its cell.
-Only different places of neighbouring cells are then compared, once each however many reports
-they have.
+Only different places of one block, a larger cell, are then compared, once each however many
+reports they have.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import event_timestamp, haversine_km, is_closed, is_located, number
@@ -21,6 +21,30 @@ from caseload.sources import incident_reports, read_table
 _AXES = ("x", "y", "z")
 
 
+def _with_blocks(places: DataFrame, reach: float, max_days: int) -> DataFrame:
+    """Each place once for every ``block`` of the globe and of time that lies near it.
+
+    Blocks are four times as wide as the ``reach``, in degrees, and places go to all within half of
+    it. Bands of latitude are cut into columns, fewer towards the poles, where one column is left.
+    """
+    width, half = 4 * reach, 0.501 * reach  # a little more than half, for rounding
+    band = F.explode(F.sequence(F.floor((F.col("lat") - half) / width), F.floor((F.col("lat") + half) / width)))
+    edge = F.least(F.greatest(F.abs(F.col("band")), F.abs(F.col("band") + 1)) * width, F.lit(90.0))
+    columns = F.greatest(F.floor(360 / width * F.cos(F.radians(edge))), F.lit(1))
+    # How far the half reach goes in longitude; all the way round if it touches a pole.
+    aside = F.when(F.abs("lat") + half < 90, F.degrees(F.asin(F.least(F.sin(F.radians(F.lit(half))) / F.cos(F.radians("lat")), F.lit(1.0))))).otherwise(180.0)
+    west, east = (F.floor((F.col("lon") + side * F.col("aside")) / 360 * F.col("columns")) for side in (-1, 1))
+    column = F.transform(F.sequence(west, F.least(east, west + F.col("columns") - 1)), lambda c: F.pmod(c, F.col("columns")))
+    days = 4 * (max_days + 1)
+    return (
+        places.withColumn("band", band)
+        .withColumns({"columns": columns, "aside": aside})
+        .withColumn("column", F.explode(column))
+        .withColumn("days", F.explode(F.sequence(F.floor(F.col("day") / days), F.floor((F.col("day") + max_days) / days))))
+        .select(*places.columns, F.xxhash64("band", "column", "days").alias("block"))
+    )
+
+
 def link_series(reports: DataFrame, max_days: int = 7, max_km: float = 0.5) -> DataFrame:
     """``dr_no``, ``series_id`` (the smallest number of its series) and ``series_size`` of linked reports.
 
@@ -41,22 +65,17 @@ def link_series(reports: DataFrame, max_days: int = 7, max_km: float = 0.5) -> D
         .withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
     )
     # The diagonal of a cell is 0.87 of the reach, so all rows inside are close.
-    cell = F.struct("offence", *[F.floor(F.col(c) / (reach / 2)) for c in _AXES], F.floor(F.col("day") / (max_days + 1)))
-    rows = rows.withColumn("cell", cell)
-    first = rows.groupBy("cell").agg(F.min("dr_no").alias("first"))
-    rows = rows.join(first, "cell").drop("cell").distinct().checkpoint()
+    cell = [F.floor(F.col(c) / (reach / 2)) for c in _AXES] + [F.floor(F.col("day") / (max_days + 1))]
+    cell = [c.cast("int").alias(f"cell_{i}") for i, c in enumerate(cell)]
+    cells = Window.partitionBy("offence", *[f"cell_{i}" for i in range(len(cell))])
+    rows = rows.select("dr_no", "offence", "lat", "lon", "day", *cell).withColumn("first", F.min("dr_no").over(cells))
+    rows = rows.select("dr_no", "offence", "lat", "lon", "day", "first").checkpoint()
 
-    # Larger blocks bring neighbours together: a place meets those of every block within its reach.
-    width, days = 2 * reach, 2 * (max_days + 1)
+    # Two close places meet in the block halfway between them, so each goes to the blocks within half the reach.
     places = rows.drop("dr_no").distinct()
-    near = places.withColumns({f"{c}_block": F.floor(F.col(c) / width) for c in _AXES} | {"day_block": F.floor(F.col("day") / days)})
-    other = places
-    for c in _AXES:
-        span = F.sequence(F.floor((F.col(c) - 1.001 * reach) / width), F.floor((F.col(c) + 1.001 * reach) / width))
-        other = other.withColumn(f"{c}_block", F.explode(span))
-    other = other.withColumn("day_block", F.explode(F.sequence(F.floor(F.col("day") / days), F.floor((F.col("day") + max_days) / days))))
-    a, b = near.drop(*_AXES).alias("a"), other.drop(*_AXES).alias("b")
-    together = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("offence", "x_block", "y_block", "z_block", "day_block")]
+    blocks = _with_blocks(places, math.degrees(max_km / EARTH_RADIUS_KM), max_days)
+    a, b = blocks.alias("a"), blocks.alias("b")
+    together = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("offence", "block")]
     close = haversine_km(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon")) <= max_km
     later = (F.col("a.day") - F.col("b.day")).between(0, max_days)
     links = a.join(b, [*together, F.col("a.first") != F.col("b.first"), later, close]).select("a.first", F.col("b.first").alias("other"))

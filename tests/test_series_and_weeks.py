@@ -58,6 +58,13 @@ def test_series_equal_a_comparison_of_all_pairs(spark, south, west, max_days, ma
     assert want and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_places_are_copied_to_few_blocks(spark):
+    rng = random.Random(8)
+    rows = [(rng.uniform(33.7, 34.3), rng.uniform(-118.6, -118.1), rng.randrange(5000)) for _ in range(4000)]
+    places = spark.createDataFrame(rows, "lat double, lon double, day int")
+    assert 4000 <= series._with_blocks(places, 0.0045, 7).count() < 2.2 * 4000
+
+
 def _weekly(spark, counts):
     return spark.createDataFrame([(a, 2000 + w, n) for a, ns in counts.items() for w, n in enumerate(ns) if n], "area string, week int, incidents long")
 
