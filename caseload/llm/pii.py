@@ -29,6 +29,9 @@ PATTERNS = {
 TERM = "term"
 KINDS = (*PATTERNS, TERM)
 
+# Terms broadcast at once, about 50 MB. More terms mean more scans of the texts, not a larger broadcast.
+BLOCK_TERMS = 500_000
+
 # Words that can be terms: letters, with single marks between them, and no part of an address or number.
 _BEFORE_WORD = r"(?<![\p{L}\p{N}@._%+'-])"
 _AFTER_WORD = r"(?![\p{L}\p{N}@_%+]|['.-]\p{L})"
@@ -115,10 +118,17 @@ def revealing_terms(docs: DataFrame, values: DataFrame, threshold: float = 0.5,
     return telling.select("word").distinct()
 
 
-def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every place of each ``word`` of ``terms``: ``doc_id``, ``kind``, ``start`` and ``stop``."""
+def find_terms(docs: DataFrame, terms: DataFrame, block_terms: int = BLOCK_TERMS) -> DataFrame:
+    """Every place of each ``word`` of ``terms``: ``doc_id``, ``kind``, ``start`` and ``stop``.
+
+    Words are compared with the terms in the task that reads them, so only terms are shuffled.
+    """
     docs = docs.withColumn("copy", F.monotonically_increasing_id())
-    held = docs.select("doc_id", F.explode(F.array_distinct(_words("text"))).alias("word")).join(terms, "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
+    words = docs.select("doc_id", F.explode(F.array_distinct(_words("text"))).alias("word"))
+    blocks = max(1, -(-terms.count() // block_terms))
+    block = F.pmod(F.hash("word"), F.lit(blocks))
+    met = reduce(DataFrame.union, [words.join(F.broadcast(terms.filter(block == number)), "word") for number in range(blocks)])
+    held = met.groupBy("doc_id").agg(F.collect_set("word").alias("words"))
     pattern = F.concat(F.lit(_BEFORE_WORD + "(?:"), F.array_join("words", "|"), F.lit(")" + _AFTER_WORD))
     parts = docs.join(held, "doc_id").select("doc_id", "copy", F.lit(TERM).alias("kind"), F.posexplode(_parts(pattern)).alias("at", "part"))
     placed = _placed(parts.select("doc_id", "copy", "kind", "at", F.length("part.gap").alias("gap"), "part.value"))

@@ -248,6 +248,16 @@ def test_revealing_terms_are_found_wherever_they_stand(spark):
     assert sum(t in people for t in terms) >= 0.9 * 40 * 6
 
 
+def test_words_are_compared_with_terms_where_they_are_read(spark):
+    docs = spark.createDataFrame([(1, "Ask Zoe or Zoe's aunt."), (2, "zoe and Ada, Ada"), (3, None), (4, "nobody")], "doc_id long, text string")
+    terms = spark.createDataFrame([("Zoe",), ("Ada",), ("Kim",)], "word string").checkpoint()
+    for block_terms in (1, 100):
+        found = pii.find_terms(docs, terms, block_terms)
+        assert sorted((r.doc_id, r.start, r.stop) for r in found.collect()) == [(1, 4, 7), (2, 8, 11), (2, 13, 16)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [word" in plan and "SortMergeJoin [word" not in plan
+
+
 def test_rates_meet_targets(spark):
     rng = np.random.default_rng(0)
     rows = [(i, float(rng.integers(1, 900)), [float(p), float(1 - p)]) for i, p in enumerate(rng.random(400))] + [(999, 0.0, [0.5, 0.5])]
