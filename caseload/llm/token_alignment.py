@@ -32,9 +32,11 @@ from caseload.sources.workspace import work_path
 
 # Pairs of token ids whose counts every task may hold, 16 bytes each. Counts of rarer pairs are joined.
 HELD_PAIRS = 1_000_000
+# Bytes of text handled together: their tokens and links take about a hundred times as much memory.
+_TEXT_BYTES = 2_000_000
 # Stretches encoded at once, and characters of different stretches that a task remembers.
 _ENCODED = 10_000
-_REMEMBERED = 8_000_000
+_REMEMBERED = 2_000_000
 _CUT = re.compile(r"(?<=\S)(?= +\S)")
 
 _GROUPED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
@@ -206,7 +208,7 @@ class _Stretches:
 def _grouped(tokenizers: Tokenizers):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Stretches(tokenizers)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=_TEXT_BYTES):
             texts = [_CUT.split(" " + t) if t else [] for t in batch["text"].to_pylist()]
             numbers = known.numbers(texts)
             groups = [[known.groups[i] for i in text] for text in numbers]

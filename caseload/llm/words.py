@@ -16,14 +16,14 @@ import pyarrow as pa
 BLOCK_BYTES = 8_000_000
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches where their texts pass ``BLOCK_BYTES``, so that memory follows bytes, not rows."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their texts pass ``size`` bytes, so that memory follows bytes, not rows."""
     for batch in batches:
         sizes = np.cumsum(np.fromiter((len(x) if (x := v.as_buffer()) else 0 for v in batch[text]), np.int64, len(batch)))
         start = 0
         while start < len(batch):
             before = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES)))
+            stop = max(start + 1, int(np.searchsorted(sizes, before + size)))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseload.llm import spelling, token_alignment
@@ -76,6 +77,13 @@ def test_alignment_of_no_rows_and_of_stretches_across_cuts(spark, tokenizers):
         assert (row.n_a, row.n_b) == (len(tokenizers.a.encode(" " + text, add_special_tokens=False).ids), len(tokenizers.b.encode(text)))
 
 
+def test_texts_are_aligned_in_small_portions(tokenizers):
+    texts = [f"part {i} " * 120_000 for i in range(6)]  # about a megabyte each
+    batch = pa.RecordBatch.from_pydict({"row": range(6), "doc_id": range(6), "text": texts})
+    portions = list(token_alignment._grouped(tokenizers)(iter([batch])))
+    assert max(map(len, portions)) <= 2 and sum(map(len, portions)) == 6
+
+
 def test_pointers_end_at_the_last_token_of_each_group():
     rng = np.random.default_rng(2)
     for _ in range(200):
