@@ -84,22 +84,18 @@ def _shared_text(docs: DataFrame, items: DataFrame, window: int, slots: bool, bl
     """Documents that hold what ``items`` ask for, found by the hash of its first ``window`` words."""
     blocks = max(1, -(-items.count() // block_windows))
     # The outer form keeps Spark from testing the list in a filter that would compute it all again.
-    texts = docs.select("doc_id", "text")
-    starts = with_template(texts, window, slots).select("doc_id", F.posexplode_outer("hashes").alias("start", "hash"))
+    texts = with_template(docs.filter("doc_id is not null").select("doc_id", "text"), window, slots)
+    starts = texts.select("doc_id", "raw", "template", F.posexplode_outer("hashes").alias("start", "hash"))
+    # Each match takes its own words along as it is found, so no text is shuffled, sorted or read again.
+    ours, written = (F.slice(words, F.col("start") + 1, F.size("theirs")) for words in ("template", "raw"))
     found = []
     for number in range(blocks):
         block = items.filter(F.pmod("hash", F.lit(blocks)) == number) if blocks > 1 else items
-        found.append(starts.join(F.broadcast(block), "hash").drop("hash"))
+        met = starts.join(F.broadcast(block), "hash")
+        found.append(met.select("doc_id", "item_id", "at", "start", "theirs", "asked", ours.alias("ours"), written.alias("written")))
     matches = reduce(DataFrame.union, found).checkpoint()
-    hits = matches.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at", "start", "theirs", "asked")).alias("hits"))
-    if matches.count() <= block_windows:  # few enough for their ids, 8 bytes each, to go to the texts; only texts with hits are shuffled then
-        texts = texts.join(F.broadcast(matches.select("doc_id").distinct()), "doc_id", "left_semi")
-    met = with_template(texts.join(hits, "doc_id"), window, slots).select("doc_id", "raw", "template", F.inline_outer("hits"))
-    ours = F.slice("template", F.col("start") + 1, F.size("theirs"))
-    written = F.slice("raw", F.col("start") + 1, F.size("theirs"))
-    # A plain comparison would be tested for nulls at the scan, which computes every template again.
     return (
-        met.filter(ours.eqNullSafe(F.col("theirs")) & _consistent(written, F.col("asked"), ours))
+        matches.filter((F.col("ours") == F.col("theirs")) & _consistent(F.col("written"), F.col("asked"), F.col("ours")))
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("at").alias("n_windows"), F.min("start").alias("first_word"))
     )

@@ -185,6 +185,14 @@ def test_short_and_slot_dense_benchmark_items_are_found_whole(spark):
     assert {(r.doc_id, r.item_id, r.n_windows, r.first_word) for r in got} == {(1, 1, 1, 2), (2, 2, 1, 2), (3, 1, 1, 0)}
 
 
+def test_benchmark_search_moves_no_texts(spark):
+    item = "Yesterday Anna bought 12 red apples and gave 5 of these apples to her brother Tom before lunch"
+    docs = spark.createDataFrame([(1, "Intro text. " + item), (1, "another text with this id"), (None, item)], "doc_id long, text string")
+    got = find_benchmark_text(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()  # matches bring their words along
+    assert [(r.doc_id, r.item_id, r.first_word) for r in got.collect()] == [(1, 7, 2)]
+
+
 def _spans(text):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
