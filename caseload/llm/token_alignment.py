@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -55,7 +55,8 @@ def _unescaped() -> dict[str, int]:
 class Tokenizers:
     """A byte-level BPE (A) and a sentence-piece BPE (B), loaded in each process on first use.
 
-    They travel as the contents of their files, so executors need no copies of these.
+    They travel as the contents of their files, so executors need no copies of these. All tasks of
+    a process share one object: loading takes over a hundred megabytes that are not all given back.
     """
 
     def __init__(self, byte_level_file: str, piece_file: str):
@@ -64,8 +65,8 @@ class Tokenizers:
         with open(piece_file, "rb") as file:
             self.pieces = file.read()
 
-    def __getstate__(self):
-        return {"byte_level": self.byte_level, "pieces": self.pieces}
+    def __reduce__(self):
+        return _of_process, (self.byte_level, self.pieces)
 
     @cached_property
     def a(self):
@@ -98,6 +99,13 @@ class Tokenizers:
         return [x.ids for x in a], self.b.encode([s[1:] for s in stretches], num_threads=1)
 
 
+@lru_cache(maxsize=1)
+def _of_process(byte_level: str, pieces: bytes) -> Tokenizers:
+    tokenizers = Tokenizers.__new__(Tokenizers)
+    tokenizers.byte_level, tokenizers.pieces = byte_level, pieces
+    return tokenizers
+
+
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token of A and of B, the number of the B token that ends its group.
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from caseload.llm import spelling, token_alignment
 from caseload.llm.toxicity import _Pieces, score_toxicity, text_features
@@ -77,6 +78,12 @@ def test_alignment_of_no_rows_and_of_stretches_across_cuts(spark, tokenizers):
         assert (row.n_a, row.n_b) == (len(tokenizers.a.encode(" " + text, add_special_tokens=False).ids), len(tokenizers.b.encode(text)))
 
 
+def test_tasks_of_a_process_share_the_loaded_tokenizers(tokenizers):
+    sent = cloudpickle.dumps(tokenizers)
+    first, second = cloudpickle.loads(sent), cloudpickle.loads(sent)
+    assert first.a is second.a and first.b is second.b and first.bytes_a is second.bytes_a
+
+
 def test_texts_are_aligned_in_small_portions(tokenizers):
     texts = [f"part {i} " * 120_000 for i in range(6)]  # about a megabyte each
     batch = pa.RecordBatch.from_pydict({"row": range(6), "doc_id": range(6), "text": texts})
