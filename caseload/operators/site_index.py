@@ -1,9 +1,13 @@
 """The nearest of any number of sites, by an index of nested cells.
 
 Places are points on a globe of radius 1, and space is cut into cubes whose sides shrink fourfold
-from level to level. The search starts with the few cells that hold all sites of a group. In each
-step a place looks into the cells it still has and keeps those that can hold a site as near as the
-nearest one met so far, until so few sites share a cell that they can be compared one by one.
+from level to level. Most places find their site close by: each first looks at the sites of its own
+cell, and then only into those cells around it that are nearer than the best of these.
+
+Places without a site in their cell, or with a crowded cell in reach, search from the top. They
+start with the few cells that hold all sites of a group. In each step a place looks into the cells
+it still has and keeps those that can hold a site as near as the nearest one met so far, until so
+few sites share a cell that they can be compared one by one.
 Straight distances through the globe keep their order at the poles and the date line.
 
 Neither the sites nor the index are broadcast or collected, and equal places are searched once.
@@ -11,18 +15,22 @@ Neither the sites nor the index are broadcast or collected, and equal places are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.functions.geo import haversine_km
+from caseload.functions.geo import EARTH_RADIUS_KM, haversine_km
+from caseload.sources.workspace import work_path
 
 # A cell with at most this many sites is searched one by one.
 CELL_SITES = 64
 # The search starts at the deepest level where a group has about this many cells at most.
 _FIRST_CELLS = 64
+# A cell with this many times more sites than usual is crowded.
+_CROWDED = 32
 _DEEPEST = 24  # cells of less than a thousandth of a millimetre
 _AXES = ("x", "y", "z")
 
@@ -32,7 +40,7 @@ def _on_globe(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
-def _cell(axis: str, level: int) -> Column:
+def _cell(axis: str, level: float) -> Column:
     """Number of the cell along one axis; a quarter of it, rounded down, is the cell one level up."""
     return F.floor((F.col(axis) + 1) * (4.0**level / 2))
 
@@ -72,6 +80,48 @@ def _same(group: Sequence[str]) -> list[Column]:
     return [F.col(g) == F.col(f"_{g}") for g in group]
 
 
+def _close_by(places: DataFrame, sites: DataFrame, group: Sequence[str], level: float, cell_sites: int) -> tuple[DataFrame, DataFrame]:
+    """Places with their ``best`` site, found in their own cell and those around it, and the places left over."""
+    spark = places.sparkSession
+    cell, place = [f"c{a}" for a in _AXES], [*group, "lat", "lon"]
+    at = {f"c{a}": _cell(a, level) for a in _AXES}
+    own = Window.partitionBy(*group, *cell)
+    # One row per cell, with its sites; one site stands for all of a crowded cell.
+    held = (
+        sites.withColumns(at)
+        .withColumns({"crowded": F.count("*").over(own) > _CROWDED * cell_sites, "one": F.min(F.struct("lat", "lon")).over(own)})
+        .filter(~F.col("crowded") | (F.struct("lat", "lon") == F.col("one")))
+        .groupBy(*[F.col(c).alias(f"_{c}") for c in (*group, *cell)])
+        .agg(F.collect_list(F.struct("lat", "lon", "key")).alias("held"), F.max("crowded").alias("crowded"))
+    )
+    same = [F.col(c) == F.col(f"_{c}") for c in (*group, *cell)]
+    best = F.array_min(F.transform("held", lambda s: F.struct(haversine_km("lat", "lon", s["lat"], s["lon"]).alias("distance_km"), s["key"].alias("key")))).alias("best")
+    crowded = F.coalesce("crowded", F.lit(False)).alias("crowded")
+
+    path = work_path(spark, "nearest")
+    places.withColumns(at).join(held, same, "left").select(*place, best, crowded).write.option("compression", "zstd").parquet(path)
+    first = _on_globe(spark.read.parquet(path)).withColumns(at)
+    # Straight through the globe, with room for rounding.
+    first = first.withColumn("reach", F.sin(F.col("best.distance_km") / (2 * EARTH_RADIUS_KM)) * 2.000002 + 1e-9)
+    ends = {a: [F.floor((F.col(a) + side * F.col("reach") + 1) * (4.0**level / 2)) for side in (-1, 1)] for a in _AXES}
+    inside = reduce(lambda a, b: a & b, [ends[a][0] == ends[a][1] for a in _AXES])
+    found = first.filter("best is not null and not crowded")
+
+    around = found.filter(~inside).select(*place, *_AXES, "reach", F.col("best").alias("own"), F.struct(*cell).alias("home"), *[F.struct(*ends[a]).alias(f"to_{a}") for a in _AXES])
+    for a in _AXES:
+        around = around.withColumn(f"c{a}", F.explode(F.sequence(f"to_{a}.col1", f"to_{a}.col2")))
+    side = 2 / 4.0**level
+    gaps = [F.greatest(F.lit(0.0), F.col(f"c{a}") * side - 1 - F.col(a), F.col(a) + 1 - (F.col(f"c{a}") + 1) * side) for a in _AXES]
+    around = around.filter((F.struct(*cell) == F.col("home")) | (_squared(gaps) <= F.col("reach") * F.col("reach")))
+    # The own cell stays in the list, without its sites, so that no place is lost.
+    looked = around.withColumn("cx", F.when(F.struct(*cell) != F.col("home"), F.col("cx"))).select(*place, *cell, "own").join(held, same, "left")
+    looked = looked.select(*place, "own", best, crowded).groupBy(*place).agg(*[f(c).alias(c) for f, c in ((F.min, "own"), (F.min, "best"), (F.max, "crowded"))]).checkpoint()
+
+    done = found.filter(inside).select(*place, "best").union(looked.filter("not crowded").select(*place, F.least("own", "best")))
+    left = first.filter("best is null or crowded").select(*place).union(looked.filter("crowded").select(*place))
+    return done.select(*place, "best.key", "best.distance_km"), left
+
+
 def nearest_in_group(places: DataFrame, sites: DataFrame, group: Sequence[str] = (), cell_sites: int = CELL_SITES) -> DataFrame:
     """Each different place with the ``key`` of its nearest site and ``distance_km`` to it.
 
@@ -87,10 +137,18 @@ def nearest_in_group(places: DataFrame, sites: DataFrame, group: Sequence[str] =
     sites = _on_globe(sites).checkpoint()
     places = _on_globe(places.filter(whole).select(*group, "lat", "lon").distinct())
 
-    # Estimates only choose where the search starts; any level gives the same answer.
-    counted = [F.approx_count_distinct(F.struct(*[_cell(a, level) for a in _AXES])).alias(f"n{level}") for level in range(1, _DEEPEST)]
-    widest = sites.groupBy(*group).agg(*counted).agg(*[F.max(f"n{level}") for level in range(1, _DEEPEST)]).first()
+    # Estimates only choose where the searches start; any level gives the same answer.
+    levels = range(1, _DEEPEST)
+    counted = [F.approx_count_distinct(F.struct(*[_cell(a, level) for a in _AXES])).alias(f"n{level}") for level in levels]
+    counts = sites.groupBy(*group).agg(F.count("*").alias("n0"), *counted)
+    total, *cells = counts.agg(F.sum("n0"), *[F.sum(f"n{level}") for level in levels], *[F.max(f"n{level}") for level in levels]).first()
+    cells, widest = cells[: len(levels)], cells[len(levels) :]
     level = sum(1 for n in widest if n is not None and n <= _FIRST_CELLS)
+    # Where cells hold an eighth of ``cell_sites`` on average, as most places lie in fuller ones; a level deeper, they hold about a sixteenth.
+    few = max(1, cell_sites // 8)
+    usual = max([deep + math.log(total / n / few, 16) for deep, n in zip(levels, cells) if n and total / n >= few], default=0)
+    close, places = _close_by(places, sites, group, usual, few)
+    places = _on_globe(places)
     # With the globe as one cell, every cell of the first level is met.
     cells = _cells(sites, group, level).drop(*[f"up_{a}" for a in _AXES])
     met = places.withColumn("reach", F.lit(float("inf"))).join(cells, _same(group) or F.lit(True))
@@ -106,4 +164,4 @@ def nearest_in_group(places: DataFrame, sites: DataFrame, group: Sequence[str] =
     )
     near = found.join(last, [*_same(group), *[F.col(f"c{a}") == F.col(f"s{a}") for a in _AXES]])
     best = F.min(F.struct(haversine_km("lat", "lon", "s_lat", "s_lon").alias("distance_km"), "key")).alias("best")
-    return near.groupBy(*group, "lat", "lon").agg(best).select(*group, "lat", "lon", "best.key", "best.distance_km")
+    return close.union(near.groupBy(*group, "lat", "lon").agg(best).select(*group, "lat", "lon", "best.key", "best.distance_km"))

@@ -18,7 +18,7 @@ from helpers import normalized
 from pyspark.sql import functions as F
 
 from caseload.functions.geo import EARTH_RADIUS_KM
-from caseload.operators import flatten_lists, latest_before, nearest_in_group, next_in_group, sorted_lists, top_k
+from caseload.operators import flatten_lists, latest_before, nearest_in_group, next_in_group, site_index, sorted_lists, top_k
 from caseload.plans import codes, estimates, series
 
 
@@ -64,6 +64,16 @@ def test_nearest_sites_equal_a_plain_search_everywhere_on_the_globe(spark, cell_
     assert [got[tuple(p)].distance_km for p in places] == pytest.approx(list(_least_km(places, sites[group == 1])), abs=1e-9)
 
 
+def test_most_places_find_their_site_in_the_cells_around_them(spark):
+    rng = np.random.default_rng(5)
+    sites, places = (spark.createDataFrame(pd.DataFrame({"lat": rng.uniform(34, 34.3, n), "lon": rng.uniform(-118.3, -118, n)})) for n in (3000, 300))
+    sites, places = site_index._on_globe(sites.withColumn("key", F.monotonically_increasing_id())), site_index._on_globe(places)
+    close, left = site_index._close_by(places, sites, [], 6, 16)
+    assert (close.count() + left.count(), left.count() < 30) == (300, True)
+    close, left = site_index._close_by(places, sites, [], 6, 0)  # every cell with a site counts as crowded
+    assert (close.count(), left.count()) == (0, 300)
+
+
 def test_nearest_sites_with_ties_copies_and_missing_values(spark):
     sites = spark.createDataFrame([(9, 1.0, 1.0), (4, 1.0, 1.0), (1, None, 1.0), (0, float("nan"), 1.0)] * 50, "key int, lat double, lon double")
     places = spark.createDataFrame([(1.0, 1.0), (1.0, 1.0), (None, 2.0), (3.0, 1.0)], "lat double, lon double")
