@@ -58,6 +58,17 @@ def test_series_equal_a_comparison_of_all_pairs(spark, south, west, max_days, ma
     assert want and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_crowded_places_leave_few_links(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(n, "230", f"03/{rng.randrange(1, 29):02}/2020", f"{34 + rng.randrange(200) / 10_000}", f"{-118 - rng.randrange(200) / 10_000}") for n in range(2000)]
+    links = []
+    joined = series.connected_components
+    monkeypatch.setattr(series, "connected_components", lambda edges: links.append(edges.count()) or joined(edges))
+    got = series.link_series(spark.createDataFrame(rows, "dr_no long, crm_cd string, date_occ string, lat string, lon string"))
+    assert got.filter("series_id = 0 and series_size = 2000").count() == 2000
+    assert links[0] < 2000
+
+
 def test_places_are_copied_to_few_blocks(spark):
     rng = random.Random(8)
     rows = [(rng.uniform(33.7, 34.3), rng.uniform(-118.6, -118.1), rng.randrange(5000)) for _ in range(4000)]
