@@ -103,6 +103,9 @@ def ingest_code_list(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(ingest_codes(read_table(spark, tables_dir, "mo_code_lines"), out_dir))
 
 
+TASK_BYTES = "64m"  # of small files that one task reads together
+
+
 def convert_files(spark: SparkSession, csv_files: Mapping[str, str], code_files: Mapping[str, str], out_dir: str) -> dict[str, str]:
     """Convert CSV files and code-list text files to stored tables of text columns; return the path of each.
 
@@ -110,7 +113,14 @@ def convert_files(spark: SparkSession, csv_files: Mapping[str, str], code_files:
     """
     tables = {name: trim_values(clean_names(read_csv(spark, path, multi_line=True))) for name, path in csv_files.items()}
     tables |= {name: split_code_text(read_lines(spark, path)) for name, path in code_files.items()}
-    return {name: write_table(df, out_dir, name) for name, df in tables.items()}
+    # One task reads whole files, and the session may let it take many; large ones get a task each.
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, TASK_BYTES)
+    try:
+        return {name: write_table(df, out_dir, name) for name, df in tables.items()}
+    finally:
+        spark.conf.set(size, before)
 
 
 def profile_columns(table: DataFrame, name: str) -> DataFrame:

@@ -141,3 +141,22 @@ def test_period_files_may_lack_any_column_but_the_number(spark, tmp_path):
     spark.createDataFrame([("01",)], "area string").write.parquet(str(tmp_path / "c"))
     with pytest.raises(ValueError, match="dr_no"):
         ingest.ingest_period_files(spark, {"c": str(tmp_path / "c")}, str(tmp_path / "out"))
+
+
+def test_a_task_reads_few_csv_files_whatever_the_session_allows(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    for i in range(6):
+        (tmp_path / f"in/{i}.csv").write_text("a,b\n" + f'{i},"x\ny"\n' * 200)
+    allowed = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    before = {k: spark.conf.get(k, None) for k in allowed}
+    monkeypatch.setattr(ingest, "TASK_BYTES", "1k", raising=False)
+    try:
+        for k, v in allowed.items():
+            spark.conf.set(k, v)
+        stored = ingest.convert_files(spark, {"t": str(tmp_path / "in")}, {}, str(tmp_path / "out"))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert spark.read.parquet(stored["t"]).count() == 1200
+    assert len(spark.read.parquet(stored["t"]).inputFiles()) == 6
